@@ -9,3 +9,4 @@ module states the expected result independently of the Spark plan.
 from recordsync.jobs.changes import *
 from recordsync.jobs.columns import *
 from recordsync.jobs.enrichment import *
+from recordsync.jobs.exports import *

@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
