@@ -10,3 +10,5 @@ from recordsync.jobs.changes import *
 from recordsync.jobs.columns import *
 from recordsync.jobs.enrichment import *
 from recordsync.jobs.exports import *
+from recordsync.jobs.dimensions import *
+from recordsync.jobs.bootstrap import *
