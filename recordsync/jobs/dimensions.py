@@ -119,3 +119,48 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_
 
 __all__ = ["sync_persons", "sync_venues", "sync_organisations", "high_water_mark",
            "created_since_scan", "created_since_count", "keyed_upsert"]
+
+
+# Expected dimension rows, stated in DuckDB SQL over the landed tables.  The
+# run-time ``ingest_ts`` stamp is left out because it is the clock's value.
+PERSON_DIMENSION_SQL = """
+SELECT uuid, systemId AS system_id, name.firstName AS first_name, name.lastName AS last_name,
+       staffOrganizationAssociations[1].emails[1].value AS email,
+       list_filter(identifiers, lambda i: i.typeDiscriminator = 'PrimaryId')[-1].value AS primary_id,
+       list_filter(identifiers, lambda i: i.typeDiscriminator = 'ClassifiedId'
+                   AND i.type.term['en_GB'] = 'Scopus Author ID')[-1].id AS scopus_author_id,
+       list_filter(identifiers, lambda i: i.typeDiscriminator = 'ClassifiedId'
+                   AND i.type.term['en_GB'] = 'Employee ID')[-1].id AS employee_id
+FROM persons
+"""
+
+VENUE_DIMENSION_SQL = """
+SELECT uuid, systemId AS system_id, kind,
+       CASE WHEN kind = 'publisher' THEN name END AS name,
+       CASE WHEN kind = 'publisher'
+            THEN nullif(array_to_string(list_filter(list_transform(countries, lambda t: t.term['en_GB']),
+                                                    lambda v: v IS NOT NULL), '; '), '')
+            WHEN kind = 'event' THEN country.term['en_GB'] END AS country,
+       CASE WHEN kind = 'event' THEN type.term['en_GB'] END AS type,
+       CASE WHEN kind = 'event' THEN title['en_GB'] END AS title,
+       CASE WHEN kind = 'event' THEN city END AS city,
+       CASE WHEN kind = 'event' THEN lifecycle.startDate END AS start_date,
+       CASE WHEN kind = 'event' THEN lifecycle.endDate END AS end_date
+FROM venues WHERE kind IN ('publisher', 'event')
+"""
+
+ORGANISATION_DIMENSION_SQL = """
+SELECT DISTINCT uuid, kind, systemId AS system_id, name['en_GB'] AS name
+FROM organisations WHERE kind IN ('internal', 'external')
+"""
+
+KEYED_UPSERT_SQL = """
+WITH p AS (SELECT uuid, systemId AS system_id, name.firstName AS first_name, name.lastName AS last_name,
+                  staffOrganizationAssociations[1].emails[1].value AS email, createdDate FROM persons)
+SELECT uuid, system_id, first_name, last_name, email, false AS from_batch FROM p
+WHERE createdDate < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND uuid NOT IN (SELECT uuid FROM p WHERE createdDate >= TIMESTAMPTZ '2026-06-15 00:00:00+00')
+UNION ALL
+SELECT uuid, system_id, first_name, last_name, email, true FROM p
+WHERE createdDate >= TIMESTAMPTZ '2026-06-15 00:00:00+00'
+"""
