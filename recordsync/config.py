@@ -107,7 +107,7 @@ class Tenant:
     default_currency: str = "QAR"
     # Sponsor -> funding type recode; unmapped sponsors keep their value.
     funding_type_map: dict = field(default_factory=dict)
-    abstract_uri: str = "/dk/atira/pure/researchoutput/abstract"
+    abstract_uri: str = "/vocab/project/descriptions/layabstract"
 
 
 DEFAULT_TENANT = Tenant()

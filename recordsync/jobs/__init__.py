@@ -12,3 +12,4 @@ from recordsync.jobs.enrichment import *
 from recordsync.jobs.exports import *
 from recordsync.jobs.dimensions import *
 from recordsync.jobs.bootstrap import *
+from recordsync.jobs.grants import *

@@ -234,3 +234,30 @@ def review_sample(rows: DataFrame, per_type: int = 50, type_col: str = "export_t
     h = F.xxhash64(*[F.col(c) for c in key_cols])
     w = Window.partitionBy(type_col).orderBy(h, *[F.col(c) for c in key_cols])
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_type).drop("_rn")
+
+
+def grant_template(tenant: Tenant = DEFAULT_TENANT):
+    """Ordered ``(header, column)`` list of the grant export (co-investigators left out)."""
+    return [
+        ("Record ID", text("uuid")), ("Faculty ID", text("faculty_id")),
+        ("Faculty Percent Contribution", F.lit("")), ("Faculty Role", fm.grant_role_label("role")),
+        ("Status", text("awardStatus")), ("Status Date", text("awardStatusDate")),
+        ("Title", text("title")), ("Sponsor", text("sponsor")),
+        ("Grant ID / Contract ID", text("contractid")), ("Award Date", text("awardDate")),
+        ("Start Date", text("startDate")), ("End Date", text("endDate")),
+        ("Type of Funding", text("fundingType")), ("Total Funding", text("totalAwardAmount")),
+        ("Currency", text("currency")), ("Abstract", text("abstract")),
+        ("Description", text("description")), ("URL", text("url")),
+        ("Type of Grant", text("grantType")), ("uuid_output", text("uuid")),
+        ("Record ID (System_Faculty)", fm.composite_record_id(F.col("uuid"), "faculty_id")),
+        ("changeType", F.col("changeType")), ("Review", F.lit(tenant.review_text)),
+    ]
+
+
+def grant_export(grants: DataFrame, participants: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """Grant rows, one per distinct (grant, resolved internal participant)."""
+    fac = internal_resolved(participants).select(
+        F.col("grant_uuid").alias("uuid"), F.col("award_uuid").alias("_award"), "faculty_id", "role")
+    g = grants.join(fac, (grants["uuid"] == fac["uuid"])
+                    & grants["award_uuid"].eqNullSafe(fac["_award"]), "inner").drop(fac["uuid"]).drop("_award")
+    return render(g, grant_template(tenant))
