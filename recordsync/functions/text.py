@@ -58,9 +58,13 @@ def missing_text(c, tokens=("", "nan")) -> Column:
     return col(c).isNull() | F.lower(strip(col(c).cast("string"))).isin(*tokens)
 
 
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c) -> Column:
-    """Stripped text read as a finite double, else null."""
-    d = strip(col(c).cast("string")).try_cast("double")
+    """Stripped decimal text (``12``, ``7.0``, ``1e3``) read as a double, else null."""
+    s = strip(col(c).cast("string"))
+    d = F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

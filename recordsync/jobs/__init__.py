@@ -13,3 +13,6 @@ from recordsync.jobs.exports import *
 from recordsync.jobs.dimensions import *
 from recordsync.jobs.bootstrap import *
 from recordsync.jobs.grants import *
+from recordsync.jobs.metrics import *
+from recordsync.jobs.records import *
+from recordsync.jobs.delivery import *
