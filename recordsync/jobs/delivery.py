@@ -60,7 +60,7 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
         templates = ex.research_templates(tenant)
         keys = []
         for export_type, tpl in templates.items():
-            rows = ex.render(joined.where(F.col("export_type") == export_type), tpl)
+            rows = ex.render(joined.where(F.col("export_type") == export_type), tpl, distinct=False)
             saved = deliver(spark, rows, tpl, run_dir, type_slug(export_type))
             summaries.append(_status_counts(saved, scope, F.lit(export_type)))
             keys.append(saved.select(F.lit(export_type).alias("export_type"), "uuid_output", "faculty_id",

@@ -161,61 +161,109 @@ def _join_list(arr: Column, elem, action: dict) -> Column:
     return F.nullif(F.array_join(values, sep), F.lit(""))
 
 
+class _Record:
+    """Column expressions of a record under construction, flushed into one select.
+
+    Actions only compose ``Column`` expressions; the DataFrame is re-projected
+    when a join is needed and once at the end, so a long spec costs one
+    analysis instead of one per action.
+    """
+
+    def __init__(self, df: DataFrame):
+        self._reset(df)
+
+    def _reset(self, df: DataFrame):
+        self.df = df
+        self.exprs = {c: q(c) for c in df.columns}
+        self.types = {f.name: f.dataType for f in df.schema.fields}
+
+    def has(self, name: str) -> bool:
+        return name in self.exprs
+
+    def get(self, name: str) -> Column:
+        return self.exprs[name]
+
+    def dtype(self, name: str):
+        if name not in self.types:
+            self.types[name] = self.df.select(self.exprs[name].alias("_t")).schema["_t"].dataType
+        return self.types[name]
+
+    def put(self, name: str, expr: Column, dtype=None):
+        self.exprs[name] = expr
+        self.types.pop(name, None)
+        if dtype is not None:
+            self.types[name] = dtype
+
+    def drop(self, name: str):
+        self.exprs.pop(name, None)
+        self.types.pop(name, None)
+
+    def rename(self, old: str, new: str):
+        expr, dtype = self.exprs.pop(old), self.types.pop(old, None)
+        self.drop(new)
+        self.put(new, expr, dtype)
+
+    def flush(self) -> DataFrame:
+        self._reset(self.df.select(*[e.alias(n) for n, e in self.exprs.items()]))
+        return self.df
+
+
 def apply_spec(df: DataFrame, spec, context: dict | None = None) -> DataFrame:
     """Apply an ordered spec of field actions; raises on unknown actions or fields."""
     context = context or {}
+    rec = _Record(df)
     for field, actions in spec:
         name = field
         for action in actions:
             kind = action["type"]
-            if kind != "add" and name not in df.columns:
+            if kind != "add" and not rec.has(name):
                 raise ValueError(f"{kind}: field {name!r} is not in the record")
             target = action.get("to", name)
             if kind == "add":
-                if name not in df.columns:
-                    df = df.withColumn(name, F.lit(None).cast(action.get("data_type", "string")))
+                if not rec.has(name):
+                    t = action.get("data_type", "string")
+                    rec.put(name, F.lit(None).cast(t))
             elif kind == "drop":
-                df = df.drop(name)
+                rec.drop(name)
                 break
             elif kind == "lowercase":
-                df = df.withColumn(name, F.lower(q(name)))
+                rec.put(name, F.lower(rec.get(name)))
             elif kind == "strip":
-                df = df.withColumn(name, strip(q(name)))
+                rec.put(name, strip(rec.get(name)))
             elif kind == "fill_from":
                 src = action["source"]
-                if src in df.columns:
-                    dtype = df.schema[name].dataType
-                    df = df.withColumn(name, F.coalesce(q(name), q(src).cast(dtype)))
+                if rec.has(src):
+                    dtype = rec.dtype(name)
+                    rec.put(name, F.coalesce(rec.get(name), rec.get(src).cast(dtype)), dtype)
             elif kind == "cast":
                 to_type = action["to_type"]
                 out = name if to_type == "datetime" else target
-                df = df.withColumn(out, _cast(q(name), to_type))
+                rec.put(out, _cast(rec.get(name), to_type))
             elif kind == "fill_null":
-                c = q(name)
-                df = df.withColumn(name, F.when(c.isNull() | (c.cast("string") == ""),
-                                                F.lit(action["value"])).otherwise(c))
+                c = rec.get(name)
+                rec.put(name, F.when(c.isNull() | (c.cast("string") == ""),
+                                     F.lit(action["value"])).otherwise(c))
             elif kind == "extract_from_list":
-                dtype = df.schema[name].dataType
+                dtype = rec.dtype(name)
                 if isinstance(dtype, T.ArrayType):
-                    val = _extract(q(name), dtype.elementType, action)
+                    val = _extract(rec.get(name), dtype.elementType, action)
                 else:
                     val = F.lit(action.get("default"))
-                df = df.withColumn(target, val)
+                rec.put(target, val)
             elif kind == "concat_fields":
                 fields = action["fields"]
-                missing = [f for f in fields if f not in df.columns]
+                missing = [f for f in fields if not rec.has(f)]
                 if missing:
                     raise ValueError(f"concat_fields: fields {missing} are not in the record")
-                parts = [F.when(~blank(q(f)), q(f).cast("string")) for f in fields]
-                df = df.withColumn(target, F.nullif(F.concat_ws(action.get("separator", " "), *parts),
-                                                    F.lit("")))
+                parts = [F.when(~blank(rec.get(f)), rec.get(f).cast("string")) for f in fields]
+                rec.put(target, F.nullif(F.concat_ws(action.get("separator", " "), *parts), F.lit("")))
             elif kind == "join_from_list":
-                dtype = df.schema[name].dataType
+                dtype = rec.dtype(name)
                 if isinstance(dtype, T.ArrayType):
-                    val = _join_list(q(name), dtype.elementType, action)
+                    val = _join_list(rec.get(name), dtype.elementType, action)
                 else:
                     val = F.lit(None).cast("string")
-                df = df.withColumn(target, val)
+                rec.put(target, val)
             elif kind == "lookup_from_dataframe":
                 ref_name = action["reference"]
                 if ref_name not in context:
@@ -225,14 +273,16 @@ def apply_spec(df: DataFrame, spec, context: dict | None = None) -> DataFrame:
                 if key not in ref.columns or value not in ref.columns:
                     raise ValueError(f"lookup_from_dataframe: {key!r}/{value!r} not in {ref_name!r}")
                 lk = ref.groupBy(q(key).alias("_lk")).agg(F.max(q(value)).alias("_lv"))
-                df = df.join(lk, q(name) == F.col("_lk"), "left")
+                base = rec.flush()
+                joined = base.join(lk, q(name) == F.col("_lk"), "left")
                 val = F.col("_lv")
                 if action.get("default") is not None:
                     val = F.coalesce(val, F.lit(action["default"]))
-                df = df.withColumn(target, val).drop("_lk", "_lv")
+                rec._reset(joined.withColumn(target, val)
+                           .drop("_lk", "_lv"))
             elif kind == "map_values":
                 mapping, default = action["mapping"], action.get("default")
-                c = q(name)
+                c = rec.get(name)
                 if mapping:
                     items = []
                     for k, v in mapping.items():
@@ -246,21 +296,19 @@ def apply_spec(df: DataFrame, spec, context: dict | None = None) -> DataFrame:
                     val = F.coalesce(looked, F.lit(default))
                 else:
                     val = looked
-                df = df.withColumn(name, val)
+                rec.put(name, val)
             elif kind == "if_null_else":
-                c = q(name)
+                c = rec.get(name)
                 isnull = c.isNull()
                 if action.get("treat_empty_string_as_null"):
                     isnull = isnull | (c.cast("string") == "")
-                df = df.withColumn(target, F.when(isnull, F.lit(action["null_value"]))
-                                   .otherwise(F.lit(action["else_value"])))
+                rec.put(target, F.when(isnull, F.lit(action["null_value"]))
+                        .otherwise(F.lit(action["else_value"])))
             elif kind == "rename":
                 new = action["to"]
                 if new != name:
-                    if new in df.columns:
-                        df = df.drop(new)
-                    df = df.withColumnRenamed(name, new)
+                    rec.rename(name, new)
                     name = new
             else:
                 raise ValueError(f"unknown transform action {kind!r}")
-    return df
+    return rec.flush()

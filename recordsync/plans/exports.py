@@ -153,10 +153,11 @@ def custom_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
     }
 
 
-def render(rows: DataFrame, template) -> DataFrame:
-    """One select of the template; result-table column names; distinct rows."""
+def render(rows: DataFrame, template, distinct: bool = True) -> DataFrame:
+    """One select of the template with result-table column names (distinct rows by default)."""
     cols = [c.alias(table_column(h)) for h, c in template]
-    return rows.select(*cols).distinct()
+    out = rows.select(*cols)
+    return out.distinct() if distinct else out
 
 
 def csv_headers(template) -> list[str]:
@@ -175,14 +176,18 @@ def research_export_input(main: DataFrame, authors: DataFrame) -> DataFrame:
     faculty = internal_resolved(authors).select("uuid", "sort_order", "role", "first_name",
                                                 "last_name", "faculty_id")
     co = author_string(faculty)
+    # Every template cell depends on the record, the faculty id and the role
+    # label only, so one narrow distinct here makes the rows unique before the
+    # wide record columns are joined on.
+    keys = faculty.select("uuid", "faculty_id", fm.research_role_label("role").alias("role")).distinct()
     rec = main.withColumn("export_type", export_type_of()).where(F.col("export_type").isNotNull())
-    return rec.join(faculty, "uuid", "inner").join(co, "uuid", "left")
+    return rec.join(keys, "uuid", "inner").join(co, "uuid", "left")
 
 
 def research_export(joined: DataFrame, export_type: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Rows of one research-output export type from ``research_export_input``."""
     tpl = research_templates(tenant)[export_type]
-    return render(joined.where(F.col("export_type") == export_type), tpl)
+    return render(joined.where(F.col("export_type") == export_type), tpl, distinct=False)
 
 
 def all_research_exports(joined: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
