@@ -45,10 +45,11 @@ def _grant_run(spark: SparkSession, cat: Catalogue, tenant: Tenant):
     return grants, people
 
 
-def delivery_metric_rows(spark: SparkSession, cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def delivery_metric_rows(spark: SparkSession, cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
+                         grant_run=None) -> DataFrame:
     last = ch.last_events(ch.with_scope(cat.change_log))
     grants_last = ch.apply_allow_lists(last.where(F.col("scope") == GRANTS), tenant.allow_lists)
-    grants, people = _grant_run(spark, cat, tenant)
+    grants, people = grant_run or _grant_run(spark, cat, tenant)
     rows = ex.grant_export(grants, people, tenant)
     routed = rows.withColumn("route", F.when(F.col("changetype") == "CREATE", "new")
                              .when(F.col("changetype") == "UPDATE", "updates")).where(F.col("route").isNotNull())
@@ -117,12 +118,13 @@ def _report_row(df: DataFrame, section: str, item=None, change_type=None, count=
 def grants_report_table(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Grants run report as rows: received by type with percent of max, totals, warnings, dropped titles."""
     cat = Catalogue(spark, tables_dir)
-    metrics = mt.pivot_metrics(delivery_metric_rows(spark, cat, tenant), mt.metrics_grid(spark, expected_metric_keys()))
+    grants, people = _grant_run(spark, cat, tenant)
+    metrics = mt.pivot_metrics(delivery_metric_rows(spark, cat, tenant, (grants, people)),
+                               mt.metrics_grid(spark, expected_metric_keys()))
     metrics = metrics.where(F.col("scope") == GRANTS)
     received = metrics.where(F.col("metric") == "received").withColumn("count", F.col("value").cast("long"))
     received = mt.percent_of_max(received, "count")
     total = received.agg(F.sum("count").alias("count"))
-    grants, people = _grant_run(spark, cat, tenant)
     delivered = ex.grant_export(grants, people, tenant).select(F.col("uuid_output").alias("uuid")).distinct()
     dropped = grants.join(delivered, "uuid", "left_anti").groupBy("uuid").agg(
         F.min_by(F.struct("changeType", "title"), "award_uuid").alias("r"))
