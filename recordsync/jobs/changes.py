@@ -14,6 +14,7 @@ import uuid as uuidlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordsync.config import SCOPES
 from recordsync.operators import changes as ch
 from recordsync.session import output_path
 from recordsync.sources.csv_files import write_deletes_csv
@@ -61,10 +62,15 @@ def tombstones(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame
     """The deletes table of the run: records whose last change is a deletion."""
     ev = Catalogue(spark, tables_dir).change_log
     result = ch.tombstones(ch.last_events(ch.with_scope(ev)))
-    run_date = run_date or dt.date.today()
-    path = os.path.join(new_run_dir(spark, "deletes"), "table")
-    write_run_table(result, path, run_date, "0")
-    return spark.read.parquet(path).select("uuid", "changeType", "version", "scope")
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
+    root = new_run_dir(spark, "tombstones")
+    out = None
+    for scope in SCOPES:
+        path = os.path.join(root, ing.scope_slug(scope), "deletes")
+        write_run_table(result.where(F.col("scope") == scope), path, run_date, "0")
+        part = spark.read.parquet(path).select("uuid", "changeType", "version", "scope")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def export_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,8 +139,7 @@ def ingest_changes(spark: SparkSession, tables_dir: str, run_date=None,
     """
     ev = Catalogue(spark, tables_dir).change_log
     state_dir = state_dir or new_run_dir(spark, "ingest_changes")
-    if run_date is None:
-        run_date = ev.agg(F.max(utc_date("ts"))).first()[0] or dt.date.today()
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     ing.ingest_batch(spark, ev, state_dir, run_date, allow_lists)
     return ing.read_ingested(spark, state_dir, run_date).select(*OUT_EVENT)
 

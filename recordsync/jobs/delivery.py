@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, GRANTS, SCHOLARLY, SCOPES,
+from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, SCHOLARLY, SCOPES,
                                Tenant)
 from recordsync.jobs.changes import new_run_dir
 from recordsync.jobs.enrichment import (activity_rows, grant_participant_rows, research_output_author_rows,

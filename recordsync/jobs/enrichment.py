@@ -12,7 +12,7 @@ from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, GR
                                RESEARCH_EXPORT_TYPES, SCHOLARLY, Tenant)
 from recordsync.functions.formats import client_name as client_name_rule
 from recordsync.functions.formats import composite_record_id as composite_rule
-from recordsync.functions.text import blank, literal_map, nonblank_or_null, term, utc_date
+from recordsync.functions.text import literal_map, nonblank_or_null, term
 from recordsync.jobs.changes import new_run_dir
 from recordsync.operators import grants as gr
 from recordsync.operators.identity import (directory_index as index_op, internal_resolved,
@@ -28,8 +28,8 @@ from recordsync.functions.formats import status_item
 
 
 def run_date_of(change_log: DataFrame):
-    """The run's date: the UTC day of the newest change event."""
-    return change_log.agg(F.max(utc_date("ts"))).first()[0] or dt.date.today()
+    """The run's date label: today in UTC (a partition label only; it reads no data)."""
+    return dt.datetime.now(dt.timezone.utc).date()
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, job: str, table: str, run_date) -> DataFrame:

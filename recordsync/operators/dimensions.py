@@ -79,7 +79,7 @@ def high_water_mark(dimension: DataFrame | None, default_since: dt.datetime,
     spark = SparkSession.getActiveSession()
     if dimension is None:
         return spark.createDataFrame([(default_since,)], "since timestamp")
-    return dimension.agg(F.coalesce(F.max(ts_col) - F.expr("INTERVAL 1 DAY"),
+    return dimension.agg(F.coalesce(F.max(ts_col) - F.expr("INTERVAL 24 HOURS"),
                                     F.lit(default_since).cast("timestamp")).alias("since"))
 
 

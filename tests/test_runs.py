@@ -138,3 +138,19 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf0001):
     for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not any(b in plan for b in bad), plan[:2000]
+
+
+def test_day_boundaries_do_not_depend_on_session_time_zone(spark, sf001):
+    from recordsync.jobs.reference_sql import statements
+    from tests.compare import assert_same
+    sql = statements()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for name in ("latest_run_scan", "retention_clamped_scan", "high_water_mark"):
+            assert_same(getattr(jobs, name)(spark, sf001), sf001, sql[name])
+        a = jobs.changed_records_per_day_approx(spark, sf001).select("day", "events").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    b = jobs.changed_records_per_day_approx(spark, sf001).select("day", "events").collect()
+    assert sorted(a) == sorted(b)
