@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from recordsync.jobs.reference_sql import TABLES
+from recordsync.jobs.expected_sql import TABLES
 
 
 def norm(v):

@@ -3,7 +3,7 @@
 import pytest
 
 import recordsync.jobs as jobs
-from recordsync.jobs.reference_sql import statements
+from recordsync.jobs.expected_sql import statements
 from tests.compare import assert_same
 
 SQL = statements()

@@ -141,7 +141,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf0001):
 
 
 def test_day_boundaries_do_not_depend_on_session_time_zone(spark, sf001):
-    from recordsync.jobs.reference_sql import statements
+    from recordsync.jobs.expected_sql import statements
     from tests.compare import assert_same
     sql = statements()
     old = spark.conf.get("spark.sql.session.timeZone")
