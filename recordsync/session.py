@@ -21,6 +21,18 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+# Suggested additions for a large cluster reading tens of terabytes: larger
+# scan splits and shuffle targets, and adaptive execution deciding the final
+# partition counts and splitting skewed join partitions.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
 }
 
 
