@@ -266,3 +266,16 @@ def grant_export(grants: DataFrame, participants: DataFrame, tenant: Tenant = DE
     g = grants.join(fac, (grants["uuid"] == fac["uuid"])
                     & grants["award_uuid"].eqNullSafe(fac["_award"]), "inner").drop(fac["uuid"]).drop("_award")
     return render(g, grant_template(tenant))
+
+
+def grant_collaborators(participants: DataFrame, delivered_keys: DataFrame, grants: DataFrame) -> DataFrame:
+    """Every participant, external included, of grants with at least one export row."""
+    rec = grants.select(F.col("uuid").alias("grant_uuid"), "award_uuid",
+                        F.col("systemId").cast("string").alias("record_id")).distinct()
+    keys = delivered_keys.select(F.col("uuid_output").alias("grant_uuid")).distinct()
+    p = participants.join(keys, "grant_uuid", "left_semi").join(rec, ["grant_uuid", "award_uuid"], "inner")
+    null = F.lit(None).cast("string")
+    return p.select("record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
+                    "role", null.alias("percent_effort"), "sort_order",
+                    null.alias("custom_coauthor_classifications"), F.col("record_id").alias("system_id"),
+                    F.col("grant_uuid").alias("uuid"), F.col("changeType").alias("changetype")).distinct()

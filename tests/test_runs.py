@@ -154,3 +154,13 @@ def test_day_boundaries_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     b = jobs.changed_records_per_day_approx(spark, sf001).select("day", "events").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_grant_collaborators_cover_delivered_grants(spark, sf001):
+    collab = jobs.export_grant_collaborators(spark, sf001)
+    delivered = {r.uuid_output for r in jobs.export_grants(spark, sf001).select("uuid_output").collect()}
+    assert {r.uuid for r in collab.select("uuid").collect()} == delivered
+    sample = jobs.grants_review_sample(spark, sf001)
+    assert sample.count() == min(50, len({tuple(r) for r in jobs.export_grants(spark, sf001).select(
+        "uuid_output", "faculty_id", "faculty_role").collect()}))
+    assert sorted(sample.collect()) == sorted(jobs.grants_review_sample(spark, sf001).collect())
