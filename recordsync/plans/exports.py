@@ -270,10 +270,11 @@ def grant_export(grants: DataFrame, participants: DataFrame, tenant: Tenant = DE
 
 def grant_collaborators(participants: DataFrame, delivered_keys: DataFrame, grants: DataFrame) -> DataFrame:
     """Every participant, external included, of grants with at least one export row."""
-    rec = grants.select(F.col("uuid").alias("grant_uuid"), "award_uuid",
+    rec = grants.select(F.col("uuid").alias("_g"), F.col("award_uuid").alias("_a"),
                         F.col("systemId").cast("string").alias("record_id")).distinct()
     keys = delivered_keys.select(F.col("uuid_output").alias("grant_uuid")).distinct()
-    p = participants.join(keys, "grant_uuid", "left_semi").join(rec, ["grant_uuid", "award_uuid"], "inner")
+    p = participants.join(keys, "grant_uuid", "left_semi")
+    p = p.join(rec, (p["grant_uuid"] == rec["_g"]) & p["award_uuid"].eqNullSafe(rec["_a"]), "inner")
     null = F.lit(None).cast("string")
     return p.select("record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
                     "role", null.alias("percent_effort"), "sort_order",
