@@ -46,16 +46,23 @@ AUTHOR_COLUMNS = ["uuid", "changeType", "sort_order", "internal", "person_uuid",
                   "last_name", "role", "email", "faculty_id"]
 
 
-def research_output_main(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def changed_research_outputs(cat: Catalogue) -> DataFrame:
+    """Changed, non-deleted research outputs that exist, with their change type."""
     keys = en.changed_keys(cat.change_log, ["ResearchOutput"])
-    recs = en.fetch_records(keys, cat.research_outputs)
-    return en.enrich_research_outputs(recs, cat.venues, cat.journal_metrics, tenant)
+    return en.fetch_records(keys, cat.research_outputs)
 
 
-def research_output_author_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    keys = en.changed_keys(cat.change_log, ["ResearchOutput"])
-    recs = en.fetch_records(keys, cat.research_outputs).select("uuid", "changeType", "contributors")
-    return en.research_output_authors(recs, cat.persons, cat.directory_users, tenant)
+def research_output_main(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
+                         recs: DataFrame | None = None) -> DataFrame:
+    recs = changed_research_outputs(cat) if recs is None else recs
+    return en.enrich_research_outputs(recs.drop("contributors"), cat.venues, cat.journal_metrics, tenant)
+
+
+def research_output_author_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
+                                recs: DataFrame | None = None) -> DataFrame:
+    recs = changed_research_outputs(cat) if recs is None else recs
+    return en.research_output_authors(recs.select("uuid", "changeType", "contributors"), cat.persons,
+                                      cat.directory_users, tenant)
 
 
 def enrich_research_output(spark: SparkSession, tables_dir: str,

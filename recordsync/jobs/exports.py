@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT,
                                RESEARCH_EXPORT_TYPES, SCHOLARLY, Tenant)
 from recordsync.jobs.changes import new_run_dir
-from recordsync.jobs.enrichment import activity_rows, research_output_author_rows, research_output_main
+from recordsync.jobs.enrichment import (activity_rows, changed_research_outputs, research_output_author_rows,
+                                        research_output_main)
 from recordsync.operators import changes as ch
 from recordsync.plans import exports as ex
 from recordsync.sources.csv_files import write_routed_csv
@@ -35,8 +36,10 @@ def deliver(spark: SparkSession, rows: DataFrame, template, run_dir: str, slug:
 
 
 def research_input(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    return ex.research_export_input(research_output_main(cat, tenant),
-                                    research_output_author_rows(cat, tenant))
+    """Export input of the changed research outputs; both branches share one record fetch."""
+    recs = changed_research_outputs(cat)
+    return ex.research_export_input(research_output_main(cat, tenant, recs),
+                                    research_output_author_rows(cat, tenant, recs))
 
 
 def _research_job(export_type: str):

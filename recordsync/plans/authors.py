@@ -9,6 +9,22 @@ from recordsync.functions.formats import person_name, research_role_label
 from recordsync.functions.text import blank
 
 
+def author_items(label_fn=research_role_label) -> F.Column:
+    """Sortable struct of one author row whose ``text`` is ``Last, First |Role|`` (null if nameless)."""
+    name = person_name("first_name", F.lit(None).cast("string"), "last_name")
+    item = F.concat(name, F.lit(" |"), label_fn(F.col("role")), F.lit("|"))
+    return F.struct(F.col("sort_order").isNull().alias("a"), F.col("sort_order").alias("b"),
+                    F.col("last_name").isNull().alias("c"), F.col("last_name").alias("d"),
+                    F.col("first_name").isNull().alias("e"), F.col("first_name").alias("f"),
+                    item.alias("text"))
+
+
+def coauthor_cell(items: F.Column) -> F.Column:
+    """Join sorted author items: nameless skipped, repeated (name, role) kept once; null if none."""
+    texts = F.filter(F.transform(F.array_sort(items), lambda s: s.getField("text")), lambda t: t.isNotNull())
+    return F.nullif(F.array_join(F.array_distinct(texts), "; "), F.lit(""))
+
+
 def author_string(authors: DataFrame, key: str = "uuid", label_fn=research_role_label) -> DataFrame:
     """Per record, ``Last, First |Role|`` items joined with ``'; '``.
 
@@ -18,16 +34,8 @@ def author_string(authors: DataFrame, key: str = "uuid", label_fn=research_role_
     gathers one record's authors, which the record itself already held in a
     single row.
     """
-    name = person_name("first_name", F.lit(None).cast("string"), "last_name")
-    item = F.concat(name, F.lit(" |"), label_fn(F.col("role")), F.lit("|"))
-    order = F.struct(F.col("sort_order").isNull().alias("a"), F.col("sort_order").alias("b"),
-                     F.col("last_name").isNull().alias("c"), F.col("last_name").alias("d"),
-                     F.col("first_name").isNull().alias("e"), F.col("first_name").alias("f"),
-                     item.alias("text"))
-    grouped = authors.groupBy(key).agg(F.array_sort(F.collect_list(order)).alias("_items"))
-    texts = F.filter(F.transform("_items", lambda s: s.getField("text")), lambda t: t.isNotNull())
-    return grouped.select(key, F.nullif(F.array_join(F.array_distinct(texts), "; "),
-                                        F.lit("")).alias("coauthor"))
+    grouped = authors.groupBy(key).agg(F.collect_list(author_items(label_fn)).alias("_items"))
+    return grouped.select(key, coauthor_cell(F.col("_items")).alias("coauthor"))
 
 
 def match_rate(rows: DataFrame, group: str = "scope") -> DataFrame:

@@ -19,7 +19,7 @@ from recordsync.config import (ACTIVITY_EXPORT_TYPES, DEFAULT_TENANT, PUBLICATIO
 from recordsync.functions import formats as fm
 from recordsync.functions.text import literal_map
 from recordsync.operators.identity import internal_resolved
-from recordsync.plans.authors import author_string
+from recordsync.plans.authors import author_items, coauthor_cell
 
 
 def csv_header(header: str) -> str:
@@ -171,17 +171,20 @@ def export_type_of(subtype_col: str = "subtype") -> Column:
 def research_export_input(main: DataFrame, authors: DataFrame) -> DataFrame:
     """Enriched records joined to their resolved internal authors, with the co-author cell.
 
-    Records without such an author vanish (inner join).
+    One aggregation per record yields both the co-author cell and the record's
+    distinct (faculty id, role label) pairs; every template cell depends on
+    the record and that pair only, so the joined rows are already unique.
+    Records without a resolved internal author vanish (inner join).
     """
-    faculty = internal_resolved(authors).select("uuid", "sort_order", "role", "first_name",
-                                                "last_name", "faculty_id")
-    co = author_string(faculty)
-    # Every template cell depends on the record, the faculty id and the role
-    # label only, so one narrow distinct here makes the rows unique before the
-    # wide record columns are joined on.
-    keys = faculty.select("uuid", "faculty_id", fm.research_role_label("role").alias("role")).distinct()
+    faculty = internal_resolved(authors)
+    label = fm.research_role_label("role")
+    per_record = faculty.groupBy("uuid").agg(
+        F.collect_list(author_items()).alias("_items"),
+        F.collect_set(F.struct(F.col("faculty_id").alias("faculty_id"), label.alias("role"))).alias("_keys"))
+    keys = per_record.select("uuid", coauthor_cell(F.col("_items")).alias("coauthor"),
+                             F.explode("_keys").alias("_k")).select("uuid", "coauthor", "_k.faculty_id", "_k.role")
     rec = main.withColumn("export_type", export_type_of()).where(F.col("export_type").isNotNull())
-    return rec.join(keys, "uuid", "inner").join(co, "uuid", "left")
+    return rec.join(keys, "uuid", "inner")
 
 
 def research_export(joined: DataFrame, export_type: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
