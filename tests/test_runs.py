@@ -123,6 +123,12 @@ def test_routed_csv_round_trip(spark):
     path = os.path.join(base, "out")
     write_routed_csv(df, path, "changetype")
     assert sorted(n for n in os.listdir(path) if not n.startswith(("_", "."))) == ["route=new", "route=updates"]
+    raw = ""
+    for root, _, files in os.walk(os.path.join(path, "route=new")):
+        for f in files:
+            if f.endswith(".csv"):
+                raw += open(os.path.join(root, f), encoding="utf-8").read()
+    assert raw == 'k,v\na,"say ""hi"", then"\n'
     back = spark.read.options(**CSV_OPTIONS).csv(path).collect()
     got = sorted((r.k, r.v, r.route) for r in back)
     assert got == [("a", 'say "hi", then', "new"), ("b", "  padded  ", "updates"), ("c", None, "updates")]
