@@ -55,7 +55,7 @@ def delivery_metric_rows(spark: SparkSession, cat: Catalogue, tenant: Tenant = D
                              .when(F.col("changetype") == "UPDATE", "updates")).where(F.col("route").isNotNull())
     delivered_keys = rows.select(F.col("uuid_output").alias("uuid")).distinct()
     dropped = grants.select("uuid").distinct().join(delivered_keys, "uuid", "left_anti")
-    collab = people.join(delivered_keys.withColumnRenamed("uuid", "grant_uuid"), "grant_uuid", "left_semi").distinct()
+    collab = ex.grant_collaborators(people, rows.select("uuid_output"), grants)
     deletes = ch.tombstones(last)
     rate = match_rate(people.withColumn("scope", F.lit(GRANTS)))
     parts = [
