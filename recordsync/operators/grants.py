@@ -24,19 +24,29 @@ def link_project_to_award(projects: DataFrame) -> DataFrame:
                            first_linked_award().alias("award_uuid"))
 
 
-def cluster_owner(projects: DataFrame) -> DataFrame:
-    """``cluster_uuid, project_uuid``: the project holding a cluster, lowest systemId first."""
-    ex = projects.select("uuid", "systemId", F.explode("awardClusters").alias("c"))
-    return ex.where(F.col("c").getField("uuid").isNotNull()).groupBy(
-        F.col("c").getField("uuid").alias("cluster_uuid")).agg(
-        F.min_by("uuid", "systemId").alias("project_uuid"))
+def cluster_owner(projects: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
+    """``cluster_uuid, project_uuid``: the project holding a cluster, lowest systemId first.
+
+    With ``clusters`` (a ``cluster_uuid`` column) only those clusters are resolved.
+    """
+    ex = projects.select("uuid", "systemId", F.explode("awardClusters").alias("c")).select(
+        "uuid", "systemId", F.col("c").getField("uuid").alias("cluster_uuid")).where(
+        F.col("cluster_uuid").isNotNull())
+    if clusters is not None:
+        ex = ex.join(clusters.select("cluster_uuid"), "cluster_uuid", "left_semi")
+    return ex.groupBy("cluster_uuid").agg(F.min_by("uuid", "systemId").alias("project_uuid"))
 
 
-def link_award_to_project(awards: DataFrame, projects: DataFrame) -> DataFrame:
-    """``award_uuid, project_uuid`` for every award (null without a cluster or holder)."""
-    owners = cluster_owner(projects)
+def link_award_to_project(awards: DataFrame, projects: DataFrame, only_own_clusters: bool = False) -> DataFrame:
+    """``award_uuid, project_uuid`` for every award (null without a cluster or holder).
+
+    With ``only_own_clusters`` the cluster owners are resolved for these
+    awards' clusters only, which keeps a small award batch from aggregating
+    every project's clusters.
+    """
     a = awards.select(F.col("uuid").alias("award_uuid"),
                       F.col("cluster").getField("uuid").alias("cluster_uuid"))
+    owners = cluster_owner(projects, a if only_own_clusters else None)
     return a.join(owners, "cluster_uuid", "left").select("award_uuid", "project_uuid")
 
 
@@ -60,12 +70,13 @@ def pair_grants(changed: DataFrame, projects: DataFrame, awards: DataFrame) -> D
         projects.select("uuid"), "uuid", "left_semi")
     ca = changed.where(F.col("familySystemName") == "Award").join(
         awards.select("uuid"), "uuid", "left_semi")
-    links = project_awards(projects, awards)
+    links = project_awards(projects.join(cp.select("uuid"), "uuid", "left_semi"), awards)
     p_rows = (cp.select(F.col("uuid").alias("project_uuid"), "changeType")
                 .join(links, "project_uuid", "left")
                 .select("project_uuid", "award_uuid", "changeType",
                         F.lit("Project").alias("trigger_family"), F.lit(0).alias("_rank")))
-    a_links = link_award_to_project(awards, projects)
+    a_links = link_award_to_project(awards.join(ca.select("uuid"), "uuid", "left_semi"), projects,
+                                    only_own_clusters=True)
     a_rows = (ca.select(F.col("uuid").alias("award_uuid"), "changeType")
                 .join(a_links, "award_uuid", "left")
                 .select("project_uuid", "award_uuid", "changeType",
