@@ -22,6 +22,12 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Broadcasts happen only behind a size check: at planning time when the
+    # estimated size (an upper bound for scans, filters and aggregates) is at
+    # most 10 MB, or at run time when adaptive execution has measured the
+    # shuffle output of a side at most 32 MB.  Larger sides sort-merge join.
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 
 # Suggested additions for a large cluster reading tens of terabytes: larger
@@ -32,7 +38,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
     "spark.sql.shuffle.partitions": "4000",
-    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
 }
 
 
