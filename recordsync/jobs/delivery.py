@@ -86,6 +86,12 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
         tpl = ex.grant_template(tenant)
         saved = deliver(spark, ex.grant_export(grants, people, tenant), tpl, run_dir, "grants")
         summaries.append(_status_counts(saved, scope, F.lit("Award")))
+        keys = saved.select("uuid_output", "faculty_id", "faculty_role").distinct()
+        _save(spark, ex.review_sample(keys.withColumn("export_type", F.lit("Award")), per_type_sample),
+              os.path.join(run_dir, "samples"), partition_by="export_type")
+        collab = ex.grant_collaborators(people, saved.select("uuid_output"), grants)
+        write_routed_csv(_save(spark, collab, os.path.join(run_dir, "results", "grant_collaborators")),
+                         os.path.join(run_dir, "csv", "grant_collaborators"), "changetype")
     deletes = ch.tombstones(ch.last_events(ch.with_scope(cat.change_log, scope)))
     write_deletes_csv(deletes, os.path.join(run_dir, "deletes"))
     summaries.append(deletes.groupBy("scope").agg(F.count(F.lit(1)).alias("count")).select(
