@@ -125,7 +125,7 @@ def latest_run_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = Catalogue(spark, tables_dir).change_log
     path = os.path.join(new_run_dir(spark, "latest_run_scan"), "change_runs")
     (ev.select("seq", "uuid", "changeType", "familySystemName", utc_date("ts").alias("run_date"))
-       .write.mode("overwrite").partitionBy("run_date").parquet(path))
+       .write.mode("errorifexists").partitionBy("run_date").parquet(path))
     schema = "seq BIGINT, uuid STRING, changeType STRING, familySystemName STRING"
     return latest_run(spark, path, schema).select("run_date", "seq", "uuid", "changeType",
                                                    "familySystemName")

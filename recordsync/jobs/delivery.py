@@ -24,7 +24,7 @@ SUMMARY_SCHEMA = "scope string, status string, type string, count bigint"
 
 
 def _save(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -28,7 +28,7 @@ def type_slug(type_name: str) -> str:
 def deliver(spark: SparkSession, rows: DataFrame, template, run_dir: str, slug: str) -> DataFrame:
     """Write the result table, then the routed CSV with delivered headers; return the table."""
     table = os.path.join(run_dir, "results", slug)
-    rows.write.mode("overwrite").parquet(table)
+    rows.write.mode("errorifexists").parquet(table)
     saved = spark.read.parquet(table)
     headers = ex.csv_headers(template)
     write_routed_csv(saved.toDF(*headers), os.path.join(run_dir, "csv", slug), "changetype")
@@ -92,7 +92,7 @@ def export_collaborators(spark: SparkSession, tables_dir: str, tenant: Tenant =
     rows = ex.collaborators(authors, delivered, main)
     run_dir = new_run_dir(spark, "export_collaborators")
     table = os.path.join(run_dir, "results", "collaborators")
-    rows.write.mode("overwrite").parquet(table)
+    rows.write.mode("errorifexists").parquet(table)
     saved = spark.read.parquet(table)
     write_routed_csv(saved, os.path.join(run_dir, "csv", "collaborators"), "changetype")
     return saved
@@ -106,7 +106,7 @@ def review_sample(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT
     sample = ex.review_sample(rows, per_type).select("export_type", "uuid_output", "faculty_id",
                                                      "faculty_role")
     path = os.path.join(new_run_dir(spark, "review_sample"), "samples")
-    sample.write.mode("overwrite").partitionBy("export_type").parquet(path)
+    sample.write.mode("errorifexists").partitionBy("export_type").parquet(path)
     return spark.read.parquet(path).select("export_type", "uuid_output", "faculty_id", "faculty_role")
 
 

@@ -3,7 +3,8 @@
 Options mirror a pandas-style CSV: quotes doubled inside quoted cells, nulls
 and empty strings written as nothing, and white space kept as it is.  Routing
 and per-scope splitting use ``partitionBy``, so each delivery is one
-distributed write and empty halves produce no folder.
+distributed write and empty halves produce no folder.  Deliveries go to new
+folders; writing into an existing one is refused rather than replacing it.
 """
 
 from __future__ import annotations
@@ -45,15 +46,15 @@ def write_routed_csv(df: DataFrame, path: str, change_type: str = "changetype")
     an empty half creates no folder.
     """
     routed = df.withColumn("route", route_of(change_type)).where(F.col("route").isNotNull())
-    (csv_cells(routed.drop(change_type)).write.mode("overwrite")
+    (csv_cells(routed.drop(change_type)).write.mode("errorifexists")
         .options(**CSV_OPTIONS).partitionBy("route").csv(path))
 
 
 def write_deletes_csv(deletes: DataFrame, path: str) -> None:
     """One CSV folder per scope with ``uuid, changeType, version``; no scope column."""
-    (csv_cells(deletes.select("scope", "uuid", "changeType", "version")).write.mode("overwrite")
+    (csv_cells(deletes.select("scope", "uuid", "changeType", "version")).write.mode("errorifexists")
         .options(**CSV_OPTIONS).partitionBy("scope").csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    csv_cells(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_cells(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

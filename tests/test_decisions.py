@@ -23,6 +23,7 @@ def frame(spark, schema, rows):
 
 
 def grant_tables(spark, sf001):
+    # Made-up projects and awards for the test.
     ps, aws = schema_of(spark, sf001, "projects"), schema_of(spark, sf001, "awards")
     projects = frame(spark, ps, [
         {"uuid": "P1", "systemId": 1, "title": {"en_GB": "Linked project"}, "typeDiscriminator": "Project",
@@ -83,6 +84,7 @@ def test_delta_wins_and_deleted_records_are_not_delivered(spark):
 
 
 def test_external_only_record_is_not_exported(spark):
+    # Made-up records and author names for the test.
     main = spark.createDataFrame([("r1", "Article", "UPDATE"), ("r2", "Article", "UPDATE")],
                                  "uuid string, subtype string, changeType string")
     authors = spark.createDataFrame(

@@ -131,6 +131,7 @@ def test_first_linked_award_skips_empty_clusters(spark):
 
 
 def test_author_string_dedupes_pairs_and_orders(spark):
+    # Made-up author names for the test.
     rows = [("r", 3, "Ann", "Lee", "author"), ("r", 1, "Ann", "Lee", "Author"), ("r", 2, None, " ", "editor"),
             ("r", None, "Bo", "Kim", "GUEST_EDITOR"), ("s", 1, None, None, "Author")]
     df = spark.createDataFrame(rows, "uuid string, sort_order int, first_name string, last_name string, role string")
