@@ -12,10 +12,10 @@ from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, GR
                                RESEARCH_EXPORT_TYPES, SCHOLARLY, Tenant)
 from recordsync.functions.formats import client_name as client_name_rule
 from recordsync.functions.formats import composite_record_id as composite_rule
-from recordsync.functions.text import literal_map, nonblank_or_null, term
+from recordsync.functions.text import blank, literal_map, nonblank_or_null, term
 from recordsync.jobs.changes import new_run_dir
 from recordsync.operators import grants as gr
-from recordsync.operators.identity import (directory_index as index_op, internal_resolved,
+from recordsync.operators.identity import (directory_index as index_op, email_key, internal_resolved,
                                            resolve_persons)
 from recordsync.operators.lookups import event_lookup, org_names, publisher_lookup, yearly_metric
 from recordsync.operators.participants import explode_participants as explode_op
@@ -279,10 +279,43 @@ def identity_match_rate(spark: SparkSession, tables_dir: str, tenant: Tenant = D
         F.coalesce("resolved_rows", F.lit(0)).cast("long").alias("resolved_rows"), "rate")
 
 
+
+
+def directory_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory emails that carry more than one user id over time.
+
+    One row per normalised email with several distinct ids: the ids in
+    ascending order, how many directory rows carry the email, and the id that
+    resolution uses (the highest ``seq``).  Monitoring for identity drift.
+    """
+    d = Catalogue(spark, tables_dir).directory_users.where(~blank("email") & ~blank("userid"))
+    agg = d.groupBy(email_key(F.col("email")).alias("email_key")).agg(
+        F.sort_array(F.collect_set("userid")).alias("userids"),
+        F.count(F.lit(1)).alias("rows"), F.max_by("userid", "seq").alias("faculty_id"))
+    return agg.where(F.size("userids") > 1)
+
+
+def unresolved_internal_authors(spark: SparkSession, tables_dir: str,
+                                tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """Internal contributors of changed research outputs left without a target-system id.
+
+    ``reason`` is ``no_person`` (the person is not in the catalogue),
+    ``no_email`` (the person has no email) or ``no_directory_match``.
+    """
+    cat = Catalogue(spark, tables_dir)
+    rows = research_output_author_rows(cat, tenant).where((F.col("internal") == 1) & blank("faculty_id"))
+    known = cat.persons.select(F.col("uuid").alias("person_uuid"), F.lit(True).alias("_known"))
+    rows = rows.join(known, "person_uuid", "left")
+    reason = (F.when(F.col("_known").isNull(), "no_person").when(blank("email"), "no_email")
+               .otherwise("no_directory_match"))
+    return rows.select("uuid", "sort_order", "person_uuid", "email", reason.alias("reason"))
+
+
 __all__ = [
     "enrich_research_output", "enrich_research_output_authors", "enrich_activities",
     "explode_participants", "directory_index", "resolve_identity", "composite_record_id",
     "internal_faculty_filter", "author_string", "attach_dimensions", "yearly_metric_lookup",
     "resolve_org_names", "client_name", "classify_subtype", "link_project_to_award",
     "link_award_to_project", "pair_grants", "enrich_grant_participants", "identity_match_rate",
+    "directory_conflicts", "unresolved_internal_authors",
 ]

@@ -21,7 +21,8 @@ Actions (``type`` key):
 * ``join_from_list`` {value_path | value_paths, item_separator, separator,
   dedupe, to} - join a value of every item.
 * ``lookup_from_dataframe`` {reference, lookup_key, value_column, default, to}
-  - left join to a named context table.
+  - left join to a named context table, reduced first to one row per key
+  (a repeated key takes its greatest value).
 * ``map_values`` {mapping, default} - exact recode; ``__SELF__`` keeps unmapped.
 * ``if_null_else`` {null_value, else_value, treat_empty_string_as_null, to}.
 * ``rename`` {to} - later actions follow the new name; an existing target is replaced.

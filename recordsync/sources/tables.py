@@ -1,8 +1,9 @@
 """Readers for the landed catalogue tables.
 
 Every table is one Parquet dataset named after the table inside a folder.
-The change feed is read with a declared schema so that a drifting file fails
-the scan instead of silently changing column types.
+The change feed, directory and run summaries are read with declared schemas,
+so their column types are fixed by the code: a file whose column has another
+type fails the scan instead of changing the plan's types.
 """
 
 from __future__ import annotations
