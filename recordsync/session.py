@@ -24,9 +24,9 @@ SESSION_DEFAULTS = {
     # Broadcasts happen only behind a size check: at planning time when the
     # estimated size (an upper bound for scans, filters and aggregates) is at
     # most 10 MB, or at run time when adaptive execution has measured the
-    # shuffle output of a side at most 32 MB.  Larger sides sort-merge join.
+    # shuffle output of a side at most 10 MB.  Larger sides sort-merge join.
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
 }
 
 # Suggested additions for a large cluster reading tens of terabytes: larger
