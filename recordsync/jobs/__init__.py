@@ -16,3 +16,4 @@ from recordsync.jobs.grants import *
 from recordsync.jobs.metrics import *
 from recordsync.jobs.records import *
 from recordsync.jobs.delivery import *
+from recordsync.jobs.exports import write_enriched_research_outputs

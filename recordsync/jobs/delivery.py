@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, SCHOLARLY, SCOPES,
                                Tenant)
 from recordsync.jobs.changes import new_run_dir
-from recordsync.jobs.enrichment import (activity_rows, grant_participant_rows, research_output_author_rows,
-                                        research_output_main)
-from recordsync.jobs.exports import deliver, type_slug
+from recordsync.jobs.enrichment import activity_rows, grant_participant_rows
+from recordsync.jobs.exports import deliver, type_slug, write_enriched_research_outputs
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators import changes as ch
 from recordsync.plans import exports as ex
@@ -53,8 +52,9 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
     run_dir = new_run_dir(spark, "deliver_scope")
     summaries = []
     if scope == SCHOLARLY:
-        main = _save(spark, storage_ready(research_output_main(cat, tenant)), os.path.join(run_dir, "main"))
-        authors = _save(spark, research_output_author_rows(cat, tenant), os.path.join(run_dir, "authors"))
+        write_enriched_research_outputs(spark, tables_dir, run_dir, tenant)
+        main = spark.read.parquet(os.path.join(run_dir, "main"))
+        authors = spark.read.parquet(os.path.join(run_dir, "authors"))
         joined = _save(spark, ex.research_export_input(main, authors), os.path.join(run_dir, "export_input"),
                        partition_by="export_type")
         templates = ex.research_templates(tenant)

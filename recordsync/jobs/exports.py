@@ -35,23 +35,49 @@ def deliver(spark: SparkSession, rows: DataFrame, template, run_dir: str, slug:
     return saved
 
 
-def research_input(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Export input of the changed research outputs; both branches share one record fetch."""
+def write_enriched_research_outputs(spark: SparkSession, tables_dir: str, out_dir: str,
+                                    tenant: Tenant = DEFAULT_TENANT) -> str:
+    """Write the run's enriched research outputs (``main``) and their authors (``authors``).
+
+    Export jobs given ``enriched_dir=out_dir`` read these tables instead of
+    enriching again, so a run enriches once however many types it delivers.
+    """
+    from recordsync.plans.enrich import storage_ready
+    cat = Catalogue(spark, tables_dir)
+    recs = changed_research_outputs(cat)
+    storage_ready(research_output_main(cat, tenant, recs)).write.mode("errorifexists").parquet(
+        os.path.join(out_dir, "main"))
+    research_output_author_rows(cat, tenant, recs).write.mode("errorifexists").parquet(
+        os.path.join(out_dir, "authors"))
+    return out_dir
+
+
+def research_input(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT, enriched_dir: str | None = None) -> DataFrame:
+    """Export input of the changed research outputs; both branches share one record fetch.
+
+    With ``enriched_dir`` the enriched tables written for the run are read instead.
+    """
+    if enriched_dir is not None:
+        spark = cat.spark
+        return ex.research_export_input(spark.read.parquet(os.path.join(enriched_dir, "main")),
+                                        spark.read.parquet(os.path.join(enriched_dir, "authors")))
     recs = changed_research_outputs(cat)
     return ex.research_export_input(research_output_main(cat, tenant, recs),
                                     research_output_author_rows(cat, tenant, recs))
 
 
 def _research_job(export_type: str):
-    def job(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    def job(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT,
+            enriched_dir: str | None = None) -> DataFrame:
         cat = Catalogue(spark, tables_dir)
-        rows = ex.research_export(research_input(cat, tenant), export_type, tenant)
+        rows = ex.research_export(research_input(cat, tenant, enriched_dir), export_type, tenant)
         tpl = ex.research_templates(tenant)[export_type]
         return deliver(spark, rows, tpl, new_run_dir(spark, f"export_{type_slug(export_type)}"),
                        type_slug(export_type))
     job.__name__ = f"export_{type_slug(export_type)}"
     job.__doc__ = (f"{export_type} rows of changed research outputs, one per resolved internal "
-                   "faculty author; writes the result table and the routed CSV files.")
+                   "faculty author; writes the result table and the routed CSV files.  With "
+                   "``enriched_dir`` it reads the run's enriched tables instead of enriching again.")
     return job
 
 

@@ -170,3 +170,12 @@ def test_grant_collaborators_cover_delivered_grants(spark, sf001):
     assert sample.count() == min(50, len({tuple(r) for r in jobs.export_grants(spark, sf001).select(
         "uuid_output", "faculty_id", "faculty_role").collect()}))
     assert sorted(sample.collect()) == sorted(jobs.grants_review_sample(spark, sf001).collect())
+
+
+def test_exports_from_written_enrichment_match(spark, sf001):
+    out = os.path.join(fresh("enriched-"), "run")
+    jobs.write_enriched_research_outputs(spark, sf001, out)
+    for job in (jobs.export_books, jobs.export_journal_articles):
+        a = job(spark, sf001)
+        b = job(spark, sf001, enriched_dir=out)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
