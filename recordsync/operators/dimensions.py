@@ -50,7 +50,10 @@ def normalize_person(persons: DataFrame, locale: str) -> DataFrame:
 
 
 def normalize_venue(venues: DataFrame, locale: str) -> DataFrame:
-    """Publisher and event dimension rows; fields of the other kind are null."""
+    """Publisher and event dimension rows; fields of the other kind are null.
+
+    Event sponsors are kept as JSON text of their organisation references.
+    """
     pub = F.col("kind") == "publisher"
     ev = F.col("kind") == "event"
     countries = F.filter(F.transform("countries", lambda t: term(t, locale)), lambda v: v.isNotNull())
@@ -64,6 +67,7 @@ def normalize_venue(venues: DataFrame, locale: str) -> DataFrame:
         F.when(ev, F.col("city")).alias("city"),
         F.when(ev, F.col("lifecycle").getField("startDate")).alias("start_date"),
         F.when(ev, F.col("lifecycle").getField("endDate")).alias("end_date"),
+        F.when(ev, F.to_json("sponsorOrganizations")).alias("sponsors"),
         F.col("createdDate"))
 
 
