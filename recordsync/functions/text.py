@@ -94,16 +94,6 @@ def literal_map(mapping: dict) -> Column:
     return F.create_map(*items)
 
 
-def recode(c, mapping: dict, default=None, keep_unmapped: bool = False) -> Column:
-    """Exact, case-sensitive recode through a literal map."""
-    looked = F.try_element_at(literal_map(mapping), col(c)) if mapping else F.lit(None).cast("string")
-    if keep_unmapped:
-        return F.coalesce(looked, col(c))
-    if default is not None:
-        return F.coalesce(looked, F.lit(default))
-    return looked
-
-
 def first_item(arr) -> Column:
     """Item 0 of an array, null for a null or empty array."""
     return F.get(col(arr), 0)

@@ -123,7 +123,7 @@ def grants_report_table(spark: SparkSession, tables_dir: str, tenant: Tenant = D
                                mt.metrics_grid(spark, expected_metric_keys()))
     metrics = metrics.where(F.col("scope") == GRANTS)
     received = metrics.where(F.col("metric") == "received").withColumn("count", F.col("value").cast("long"))
-    received = mt.percent_of_max(received, "count")
+    received = ch.percent_of_max(received)
     total = received.agg(F.sum("count").alias("count"))
     delivered = ex.grant_export(grants, people, tenant).select(F.col("uuid_output").alias("uuid")).distinct()
     dropped = grants.join(delivered, "uuid", "left_anti").groupBy("uuid").agg(
@@ -159,7 +159,7 @@ def deletions_report_table(spark: SparkSession, tables_dir: str, scope: str = SC
     deletes = ch.tombstones(ch.last_events(ch.with_scope(cat.change_log)))
     per_scope = deletes.where(F.col("scope").isin(SCHOLARLY, CUSTOM)).groupBy("scope").agg(
         F.count(F.lit(1)).alias("count"))
-    per_scope = mt.percent_of_max(per_scope, "count")
+    per_scope = ch.percent_of_max(per_scope)
     available = F.col("n_rows") > 0
     warn = (~available) | (F.col("no_facultyid_skipped") > 0)
     parts = [

@@ -102,10 +102,14 @@ def family_change_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("familySystemName", "changeType").agg(F.count(F.lit(1)).alias("events"))
 
 
-def percent_of_max(counts: DataFrame, group: str, count_col: str = "count",
+def percent_of_max(counts: DataFrame, group: str | None = None, count_col: str = "count",
                    out: str = "pct") -> DataFrame:
-    """Each count as a share of its group's largest, rounded half to even."""
-    mx = F.max(count_col).over(Window.partitionBy(group))
+    """Each count as a share of its group's (or the table's) largest, rounded half to even; 0 if that is 0.
+
+    Meant for aggregated counts (a row per group and category); without a
+    group the window spans the whole, already small, table.
+    """
+    mx = F.max(count_col).over(Window.partitionBy(group) if group else Window.partitionBy())
     pct = F.when(mx > 0, F.bround(F.col(count_col) * 100.0 / mx, 0)).otherwise(F.lit(0.0))
     return counts.withColumn(out, pct.cast("long"))
 

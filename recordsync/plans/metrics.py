@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recordsync.functions.text import strip, to_number
 from recordsync.sources.tables import RUN_SUMMARY_COUNTERS
@@ -72,12 +71,3 @@ def match_summary_totals(rows: DataFrame, with_row_count: bool = False) -> DataF
     rate = F.try_divide(F.col("matched").cast("double"), F.nullif(F.col("total_source"), F.lit(0)))
     return agg.select(*RUN_SUMMARY_COUNTERS, rate.alias("match_rate"), "threshold_used",
                       *(["n_rows"] if with_row_count else []))
-
-
-def percent_of_max(df: DataFrame, count_col: str = "count", group: str | None = None,
-                   out: str = "pct") -> DataFrame:
-    """Each count as a rounded share of the (group's) largest; 0 when the largest is 0."""
-    w = Window.partitionBy(group) if group else Window.partitionBy()
-    mx = F.max(count_col).over(w)
-    return df.withColumn(out, F.when(mx > 0, F.bround(F.col(count_col) * 100.0 / mx, 0))
-                         .otherwise(F.lit(0.0)).cast("long"))

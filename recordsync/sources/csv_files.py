@@ -54,7 +54,3 @@ def write_deletes_csv(deletes: DataFrame, path: str) -> None:
     """One CSV folder per scope with ``uuid, changeType, version``; no scope column."""
     (csv_cells(deletes.select("scope", "uuid", "changeType", "version")).write.mode("errorifexists")
         .options(**CSV_OPTIONS).partitionBy("scope").csv(path))
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    csv_cells(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
