@@ -127,7 +127,7 @@ def grants_report_table(spark: SparkSession, tables_dir: str, tenant: Tenant = D
     total = received.agg(F.sum("count").alias("count"))
     delivered = ex.grant_export(grants, people, tenant).select(F.col("uuid_output").alias("uuid")).distinct()
     dropped = grants.join(delivered, "uuid", "left_anti").groupBy("uuid").agg(
-        F.min_by(F.struct("changeType", "title"), "award_uuid").alias("r"))
+        F.min_by(F.struct("changeType", "title"), F.coalesce("award_uuid", F.lit(""))).alias("r"))
     title = F.col("r.title")
     real_title = F.when(~F.lower(strip(title)).isin("", "none", "nan") & title.isNotNull(), title)
     status = dropped.agg(F.count(F.lit(1)).alias("n")).select(
