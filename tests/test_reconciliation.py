@@ -57,8 +57,11 @@ def test_grants_report_agrees_with_metrics(spark, sf001):
     assert total == [sum(counts.values())]
     dropped = [r for r in rep if r.section == "undelivered"]
     assert len(dropped) == m[(GRANTS, "silently_dropped", "(n/a)")]
-    grants = {r.uuid: r.changeType for r in jobs.enrich_grants(spark, sf001).collect()}
-    assert all(r.change_type == grants[r.item] for r in dropped)
+    types = {}
+    for r in jobs.enrich_grants(spark, sf001).collect():
+        types.setdefault(r.uuid, set()).add(r.changeType)
+    assert all(r.change_type in types[r.item] for r in dropped)
+    assert any(r.change_type is not None for r in dropped) or not dropped
     status = [r.item for r in rep if r.section == "status"]
     assert status == (["Completed with warnings"] if dropped else ["Completed"])
 
