@@ -8,11 +8,16 @@ frame of the declared schema, and every other error propagates.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+RUN_DATE_DIR = re.compile(r"/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
+
+
 def write_run_table(df: DataFrame, path: str, run_date, batch_id: str) -> None:
     """Replace the (run_date, batch_id) partition of a run table with ``df``."""
     (df.withColumn("run_date", F.lit(run_date).cast("date"))
@@ -52,9 +57,12 @@ def read_run_table(spark: SparkSession, path: str, schema: str, run_date=None,
 def latest_run(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of the newest ``run_date`` of a run table.
 
-    The newest date comes from a scalar subquery over the partition column,
-    which Spark evaluates before listing files, so older runs are pruned.
+    The newest date is read from the table's file listing (``run_date=...``
+    folders), which involves no scan, and then becomes a literal partition
+    filter, so older runs are pruned before any file is opened.
     """
     df = read_table_or_empty(spark, path, schema + ", run_date DATE")
-    newest = df.agg(F.max("run_date"))
-    return df.where(F.col("run_date") == newest.scalar())
+    dates = {m.group(1) for f in df.inputFiles() for m in [RUN_DATE_DIR.search(f)] if m}
+    if not dates:
+        return df.where(F.lit(False))
+    return df.where(F.col("run_date") == F.lit(max(dates)).cast("date"))
