@@ -39,13 +39,19 @@ def _status_counts(rows: DataFrame, scope: str, type_col) -> DataFrame:
 
 def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
                   tenant: Tenant = DEFAULT_TENANT, per_type_sample: int = 50) -> DataFrame:
-    """Deliver one scope and return its run summary (scope, status, type, count).
+    """Deliver one scope (or ``ALL``) and return its run summary (scope, status, type, count).
 
     The enriched tables are written once and every template reads them back,
     so the change compaction, record joins and identity resolution run once
     per scope however many export types there are.  The export input is
     partitioned by export type, so each template scans only its own rows.
     """
+    if scope == "ALL":
+        parts = [deliver_scope(spark, tables_dir, s, tenant, per_type_sample) for s in SCOPES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.orderBy("scope", "status", "type")
     if scope not in SCOPES:
         raise ValueError(f"unknown scope {scope!r}")
     cat = Catalogue(spark, tables_dir)

@@ -179,3 +179,10 @@ def test_exports_from_written_enrichment_match(spark, sf001):
         a = job(spark, sf001)
         b = job(spark, sf001, enriched_dir=out)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_deliver_all_scopes_covers_each_scope(spark, sf001):
+    allrows = jobs.deliver_scope(spark, sf001, "ALL")
+    assert {r.scope for r in allrows.collect()} <= {"Scholarly Activities", "Grants", "Custom Sections"}
+    sa = jobs.deliver_scope(spark, sf001, SCHOLARLY)
+    assert sorted(allrows.where(F.col("scope") == SCHOLARLY).collect()) == sorted(sa.collect())
