@@ -108,6 +108,12 @@ class Tenant:
     # Sponsor -> funding type recode; unmapped sponsors keep their value.
     funding_type_map: dict = field(default_factory=dict)
     abstract_uri: str = "/vocab/project/descriptions/layabstract"
+    # Export types this tenant receives (research types and activity subtypes);
+    # None delivers every type that has a template.
+    export_types: tuple | None = None
+
+    def delivers(self, export_type: str) -> bool:
+        return self.export_types is None or export_type in self.export_types
 
 
 DEFAULT_TENANT = Tenant()

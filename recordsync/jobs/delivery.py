@@ -66,23 +66,28 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
         templates = ex.research_templates(tenant)
         keys = []
         for export_type, tpl in templates.items():
+            if not tenant.delivers(export_type):
+                continue
             rows = ex.render(joined.where(F.col("export_type") == export_type), tpl, distinct=False)
             saved = deliver(spark, rows, tpl, run_dir, type_slug(export_type))
             summaries.append(_status_counts(saved, scope, F.lit(export_type)))
             keys.append(saved.select(F.lit(export_type).alias("export_type"), "uuid_output", "faculty_id",
                                      "faculty_role"))
-        all_keys = keys[0]
-        for k in keys[1:]:
-            all_keys = all_keys.unionByName(k)
-        _save(spark, ex.review_sample(all_keys, per_type_sample), os.path.join(run_dir, "samples"),
-              partition_by="export_type")
-        collab = ex.collaborators(authors, all_keys, main)
-        write_routed_csv(_save(spark, collab, os.path.join(run_dir, "results", "collaborators")),
-                         os.path.join(run_dir, "csv", "collaborators"), "changetype")
+        if keys:
+            all_keys = keys[0]
+            for k in keys[1:]:
+                all_keys = all_keys.unionByName(k)
+            _save(spark, ex.review_sample(all_keys, per_type_sample), os.path.join(run_dir, "samples"),
+                  partition_by="export_type")
+            collab = ex.collaborators(authors, all_keys, main)
+            write_routed_csv(_save(spark, collab, os.path.join(run_dir, "results", "collaborators")),
+                             os.path.join(run_dir, "csv", "collaborators"), "changetype")
     elif scope == CUSTOM:
         rows = _save(spark, ex.custom_export_input(activity_rows(cat, tenant)),
                      os.path.join(run_dir, "custom_sections"))
         for subtype, tpl in ex.custom_templates(tenant).items():
+            if not tenant.delivers(subtype):
+                continue
             saved = deliver(spark, ex.custom_export(rows, subtype, tenant), tpl, run_dir,
                             ACTIVITY_EXPORT_TYPES[subtype])
             summaries.append(_status_counts(saved, scope, F.lit(subtype)))

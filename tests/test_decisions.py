@@ -136,3 +136,25 @@ def test_strip_and_ids_match_python(spark, s):
         except ValueError:
             want = t
     assert row.b == want
+
+
+def test_other_locale_and_keep_all_allow_lists(spark, sf001):
+    import pyarrow.parquet as pq
+
+    import recordsync.jobs as jobs
+    from recordsync.config import GRANTS, SCHOLARLY, Tenant
+    tenant = Tenant(locale="en_US", allow_lists={SCHOLARLY: None, GRANTS: None})
+    out = {r.uuid: r.subtype for r in jobs.enrich_research_output(spark, sf001, tenant=tenant).collect()}
+    raw = pq.read_table(os.path.join(sf001, "research_outputs.parquet"), columns=["uuid", "type"]).to_pylist()
+    us = {r["uuid"]: dict(r["type"]["term"] or []).get("en_US") if r["type"] else None for r in raw}
+    assert out and all(out[u] == us[u] for u in out)
+    kept = jobs.change_type_filter(spark, sf001, allow_lists=tenant.allow_lists)
+    last = jobs.last_event_per_key(spark, sf001).where(F.col("scope").isin(SCHOLARLY, GRANTS))
+    assert kept.count() == last.count()
+
+
+def test_tenant_can_limit_delivered_types(spark, sf001):
+    import recordsync.jobs as jobs
+    from recordsync.config import SCHOLARLY, Tenant
+    summary = jobs.deliver_scope(spark, sf001, SCHOLARLY, tenant=Tenant(export_types=("Book",)))
+    assert {r.type for r in summary.collect()} <= {"Book", "(n/a)"}
