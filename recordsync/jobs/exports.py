@@ -70,8 +70,8 @@ def _research_job(export_type: str):
     def job(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT,
             enriched_dir: str | None = None) -> DataFrame:
         cat = Catalogue(spark, tables_dir)
-        rows = ex.research_export(research_input(cat, tenant, enriched_dir), export_type, tenant)
-        tpl = ex.research_templates(tenant)[export_type]
+        tpl = ex.research_templates(tenant, export_type)[export_type]
+        rows = ex.research_export(research_input(cat, tenant, enriched_dir), export_type, tenant, tpl)
         return deliver(spark, rows, tpl, new_run_dir(spark, f"export_{type_slug(export_type)}"),
                        type_slug(export_type))
     job.__name__ = f"export_{type_slug(export_type)}"

@@ -60,8 +60,11 @@ def _research_tail(tenant: Tenant):
             ("Review", F.lit(tenant.review_text))]
 
 
-def research_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
-    """Ordered ``(header, column)`` lists of the seven research-output export types."""
+def research_templates(tenant: Tenant = DEFAULT_TENANT, only: str | None = None) -> dict:
+    """Ordered ``(header, column)`` lists of the seven research-output export types.
+
+    ``only`` builds just that type's list (column objects are built on demand).
+    """
     head, tail = _research_head(), _research_tail(tenant)
     EMPTY = F.lit("")
     PUBLISHER = [("Publisher", text("publisher_name")),
@@ -71,8 +74,8 @@ def research_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
     PAGES = fm.page_field("numberOfPages", "pages")
     DOI = text(fm.canonical_doi("doi"))
     COAUTHOR = text("coauthor")
-    return {
-        "Journal": head + [
+    builders = {
+        "Journal": lambda: head + [
             ("Semester", fm.semester("statusMonth", "statusDay")), ("Title", text("title")),
             ("Journal Title", text("journal_title")), ("Series Title", text("publicationSeries")),
             ("Month / Season", text("statusMonth")), ("Year", text("statusYear")),
@@ -80,7 +83,7 @@ def research_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
             ("Volume", text("volume")), ("Issue Number / Edition", text("journalNumber")),
             ("Page Number", PAGES), ("ISSN", text("issn")), ("DOI", DOI), ("CoAuthor", COAUTHOR)]
             + WEB + [("Impact Factor", text("journal_impact_factor"))] + tail,
-        "Book": head + [
+        "Book": lambda: head + [
             ("Title", text("title")), ("Series Title", text("publicationSeries")),
             ("Year", text("statusYear")), ("Date Publication", EMPTY)] + PUBLISHER + [
             ("Volume", text("volume")), ("Edition", text("edition")),
@@ -88,14 +91,14 @@ def research_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
             ("ISBN", text(fm.isbn_list("isbn_electronic", "isbn_print", case_insensitive_nan=True))),
             ("DOI", DOI), ("CoAuthor", COAUTHOR), ("CoEditor", text("hostPublicationEditors"))]
             + WEB + CLS + tail,
-        "Chapter": head + [
+        "Chapter": lambda: head + [
             ("Chapter Title", text("title")), ("Book Title", text("host_title")),
             ("Series Title", text("publicationSeries")), ("Year", text("statusYear")),
             ("Date Published", EMPTY)] + PUBLISHER + [
             ("Edition", text("edition")), ("Page Number", PAGES), ("ISSN", text("issn")),
             ("DOI", DOI), ("CoAuthor", COAUTHOR), ("CoEditor", text("hostPublicationEditors"))]
             + WEB + CLS + tail,
-        "Proceeding": head + [
+        "Proceeding": lambda: head + [
             ("Title of Paper", text("title")), ("Title of Published Proceedings", text("host_title")),
             ("Title of Conference", text("event_title")),
             ("Conference Location", text(fm.event_location("event_city", "event_country"))),
@@ -103,25 +106,27 @@ def research_templates(tenant: Tenant = DEFAULT_TENANT) -> dict:
             ("Volume", text("volume")), ("Issue Number / Edition", text("journalNumber")),
             ("Page Number", PAGES), ("DOI", DOI), ("CoAuthor", COAUTHOR),
             ("CoEditor", text("hostPublicationEditors"))] + WEB + CLS + tail,
-        "Other": head + [
+        "Other": lambda: head + [
             ("Title", text("title")), ("Journal Title", EMPTY),
             ("Series Title", text("publicationSeries")), ("Month", text("statusMonth")),
             ("Year", text("statusYear"))] + PUBLISHER + [
             ("Volume", text("volume")), ("Issue Number / Edition", text("journalNumber")),
             ("Page Number", PAGES), ("ISSN", text("issn")), ("Co-Contributor", COAUTHOR)]
             + WEB + CLS + tail,
-        "Patent": head + [
+        "Patent": lambda: head + [
             ("Title", text("title")), ("Year", text("statusYear")),
             ("Patent ID", text("patent_number")), ("Patent Type", EMPTY),
             ("Patent Nationality", text("country")),
             ("If Patent Cooperation Treaty, List Nations", EMPTY),
             ("Co-Contributor", COAUTHOR)] + WEB + CLS + tail,
-        "Editorial": head + [
+        "Editorial": lambda: head + [
             ("Title", text("title")), ("Year", text("statusYear")),
             ("Journal", text("journal_title")), ("Page Numbers", PAGES),
             ("Publisher", text("publisher_name"))] + WEB + [
             ("Impact Factor", text("journal_impact_factor")), ("CoAuthor", COAUTHOR)] + tail,
     }
+    names = [only] if only is not None else list(builders)
+    return {n: builders[n]() for n in names}
 
 
 def _custom_head():
@@ -187,9 +192,10 @@ def research_export_input(main: DataFrame, authors: DataFrame) -> DataFrame:
     return rec.join(keys, "uuid", "inner")
 
 
-def research_export(joined: DataFrame, export_type: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def research_export(joined: DataFrame, export_type: str, tenant: Tenant = DEFAULT_TENANT,
+                    template=None) -> DataFrame:
     """Rows of one research-output export type from ``research_export_input``."""
-    tpl = research_templates(tenant)[export_type]
+    tpl = template or research_templates(tenant, export_type)[export_type]
     return render(joined.where(F.col("export_type") == export_type), tpl, distinct=False)
 
 
