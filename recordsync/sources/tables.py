@@ -48,13 +48,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Catalogue:
-    """Lazy access to the landed tables of one folder."""
+    """Lazy access to the landed tables of one folder.
+
+    A table is read (listed and its schema taken) once per catalogue; every
+    later access returns the same DataFrame, so one job's plans share one
+    relation per table.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
