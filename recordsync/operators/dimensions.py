@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.text import first_item, localized, term
 from recordsync.sources.run_tables import read_table_or_empty
 
-COMMIT_SCHEMA = "version BIGINT, rows BIGINT, committed_at TIMESTAMP"
+COMMIT_SCHEMA = "version BIGINT, path STRING, rows BIGINT, committed_at TIMESTAMP"
 
 
 def normalize_person(persons: DataFrame, locale: str) -> DataFrame:
@@ -113,25 +114,34 @@ class VersionedTable:
         self.root = root
         self.log_path = os.path.join(root, "_commits")
 
-    def current_version(self):
+    def _newest(self):
         log = read_table_or_empty(self.spark, self.log_path, COMMIT_SCHEMA)
-        return log.agg(F.max("version")).first()[0]
+        row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("n")).first()
+        return None if row is None or row["n"] is None else row["n"]
+
+    def current_version(self):
+        newest = self._newest()
+        return None if newest is None else newest["version"]
 
     def read(self) -> DataFrame | None:
         """The newest committed version, or None when nothing was committed."""
-        v = self.current_version()
-        if v is None:
+        newest = self._newest()
+        if newest is None:
             return None
-        return self.spark.read.parquet(os.path.join(self.root, f"version={v}"))
+        return self.spark.read.parquet(newest["path"])
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, then record the commit."""
+        """Write ``df`` as the next version, then record the commit.
+
+        Each attempt writes to its own folder, so a retry after a failed write
+        never collides with the leftovers; only the committed folder is read.
+        """
         v = (self.current_version() or 0) + 1
-        path = os.path.join(self.root, f"version={v}")
+        path = os.path.join(self.root, f"version={v}-{uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
         now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(v, rows, now)], COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(v, path, rows, now)], COMMIT_SCHEMA)
             .coalesce(1).write.mode("append").parquet(self.log_path))
         return v
 
