@@ -77,3 +77,16 @@ def test_high_water_mark_default_when_empty(spark):
     assert dm.high_water_mark(empty, default).first()["since"] == default
     one = spark.createDataFrame([(dt.datetime(2026, 3, 5, 12),)], "ingest_ts timestamp")
     assert dm.high_water_mark(one, default).first()["since"] == dt.datetime(2026, 3, 4, 12)
+
+
+def test_commit_survives_leftovers_of_a_failed_attempt(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="dim-"), "t")
+    # A folder left behind by an attempt that failed before committing.
+    os.makedirs(os.path.join(root, "version=1-failed"))
+    with open(os.path.join(root, "version=1-failed", "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")
+    table = dm.VersionedTable(spark, root)
+    assert table.read() is None
+    df = spark.createDataFrame([("a", 1)], "uuid string, v int")
+    assert table.commit(df) == 1
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
