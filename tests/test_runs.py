@@ -186,3 +186,21 @@ def test_deliver_all_scopes_covers_each_scope(spark, sf001):
     assert {r.scope for r in allrows.collect()} <= {"Scholarly Activities", "Grants", "Custom Sections"}
     sa = jobs.deliver_scope(spark, sf001, SCHOLARLY)
     assert sorted(allrows.where(F.col("scope") == SCHOLARLY).collect()) == sorted(sa.collect())
+
+
+def test_missing_run_table_reads_empty_but_other_errors_raise(spark):
+    from pyspark.errors import AnalysisException
+
+    from recordsync.sources.run_tables import read_run_table, read_table_or_empty
+    base = fresh("tables-")
+    empty = read_run_table(spark, os.path.join(base, "absent"), "uuid STRING", run_date="2026-07-01")
+    assert empty.count() == 0 and "uuid" in empty.columns
+    bad = os.path.join(base, "bad")
+    os.makedirs(bad)
+    # A deliberately corrupt file, made up for the test.
+    with open(os.path.join(bad, "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")
+    import pytest
+    with pytest.raises(Exception) as err:
+        read_table_or_empty(spark, bad, "uuid STRING").count()
+    assert not isinstance(err.value, AnalysisException) or "PATH_NOT_FOUND" not in str(err.value)
