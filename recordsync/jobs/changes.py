@@ -14,11 +14,10 @@ import uuid as uuidlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.config import SCOPES
 from recordsync.operators import changes as ch
 from recordsync.session import output_path
 from recordsync.sources.csv_files import write_deletes_csv
-from recordsync.sources.run_tables import latest_run, write_run_table
+from recordsync.sources.run_tables import latest_run
 from recordsync.sources.tables import Catalogue
 from recordsync.functions.text import utc_date
 from recordsync.streaming import ingest as ing
@@ -59,18 +58,17 @@ def split_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tombstones(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """The deletes table of the run: records whose last change is a deletion."""
+    """The run's deletes tables: records whose last change is a deletion, one folder per scope.
+
+    One write, partitioned by scope and run, produces every scope's table.
+    """
     ev = Catalogue(spark, tables_dir).change_log
     result = ch.tombstones(ch.last_events(ch.with_scope(ev)))
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    root = new_run_dir(spark, "tombstones")
-    out = None
-    for scope in SCOPES:
-        path = os.path.join(root, ing.scope_slug(scope), "deletes")
-        write_run_table(result.where(F.col("scope") == scope), path, run_date, "0")
-        part = spark.read.parquet(path).select("uuid", "changeType", "version", "scope")
-        out = part if out is None else out.unionByName(part)
-    return out
+    path = os.path.join(new_run_dir(spark, "tombstones"), "deletes")
+    (result.withColumn("run_date", F.lit(run_date).cast("date")).withColumn("batch_id", F.lit("0"))
+        .write.mode("errorifexists").partitionBy("scope", "run_date", "batch_id").parquet(path))
+    return spark.read.parquet(path).select("uuid", "changeType", "version", "scope")
 
 
 def export_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
