@@ -158,3 +158,19 @@ def test_tenant_can_limit_delivered_types(spark, sf001):
     from recordsync.config import SCHOLARLY, Tenant
     summary = jobs.deliver_scope(spark, sf001, SCHOLARLY, tenant=Tenant(export_types=("Book",)))
     assert {r.type for r in summary.collect()} <= {"Book", "(n/a)"}
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from recordsync.jobs.enrichment import all_author_rows
+    from recordsync.operators.identity import internal_resolved
+    from recordsync.plans.authors import author_string
+    from recordsync.sources.tables import Catalogue
+    cat = Catalogue(spark, sf001)
+    ev = cat.change_log
+    for shaped in (ev.repartition(13), ev.repartition(3, "uuid"), ev.coalesce(1)):
+        a = ch.last_events(ch.with_scope(shaped)).collect()
+        b = ch.last_events(ch.with_scope(ev)).collect()
+        assert sorted(a) == sorted(b)
+        assert sorted(ch.ingest_summary(shaped).collect()) == sorted(ch.ingest_summary(ev).collect())
+    rows = internal_resolved(all_author_rows(cat))
+    assert sorted(author_string(rows.repartition(7)).collect()) == sorted(author_string(rows).collect())
