@@ -148,16 +148,18 @@ class VersionedTable:
 
 def sync_dimension(table: VersionedTable, source: DataFrame, normalize, keys,
                    default_since: dt.datetime, run_ts: dt.datetime | None = None,
-                   created_col: str = "createdDate") -> DataFrame:
+                   created_col: str = "createdDate", incremental: bool = True) -> DataFrame:
     """Refresh one dimension from ``source`` and return its newest version.
 
-    Absent dimension: full load.  Otherwise entities created after the
-    high-water mark are normalised, stamped with ``run_ts`` as ``ingest_ts``
-    and upserted.  An empty batch commits nothing.
+    Absent dimension, or an entity without an incremental read
+    (``incremental=False``): every source row is normalised and upserted.
+    Otherwise entities created after the high-water mark are.  Rows are
+    stamped with ``run_ts`` as ``ingest_ts``; nothing is ever deleted, and an
+    empty batch commits nothing.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     current = table.read()
-    if current is None:
+    if current is None or not incremental:
         batch = source
     else:
         since = high_water_mark(current, default_since).first()["since"]

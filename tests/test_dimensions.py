@@ -90,3 +90,14 @@ def test_commit_survives_leftovers_of_a_failed_attempt(spark):
     df = spark.createDataFrame([("a", 1)], "uuid string, v int")
     assert table.commit(df) == 1
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+
+
+def test_full_reload_upserts_and_never_deletes(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="dim-"), "t")
+    table = dm.VersionedTable(spark, root)
+    first = spark.createDataFrame([("a", 1, dt.datetime(2026, 1, 1)), ("b", 2, dt.datetime(2026, 1, 1))],
+                                  "uuid string, v int, createdDate timestamp")
+    dm.sync_dimension(table, first, identity, ["uuid"], dt.datetime(2025, 1, 1))
+    second = spark.createDataFrame([("b", 20, dt.datetime(2020, 1, 1))], "uuid string, v int, createdDate timestamp")
+    out = dm.sync_dimension(table, second, identity, ["uuid"], dt.datetime(2025, 1, 1), incremental=False)
+    assert {r.uuid: r.v for r in out.collect()} == {"a": 1, "b": 20}
