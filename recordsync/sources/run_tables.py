@@ -34,9 +34,13 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table; only a missing path reads as empty."""
+    """Read a Parquet table with its declared schema; only a missing path reads as empty.
+
+    The declared schema (partition columns included) means a table whose run
+    wrote no rows reads as empty instead of failing schema inference.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schema)

@@ -204,3 +204,14 @@ def test_missing_run_table_reads_empty_but_other_errors_raise(spark):
     with pytest.raises(Exception) as err:
         read_table_or_empty(spark, bad, "uuid STRING").count()
     assert not isinstance(err.value, AnalysisException) or "PATH_NOT_FOUND" not in str(err.value)
+
+
+def test_first_ingest_without_events_reads_empty(spark, sf001):
+    ev = Catalogue(spark, sf001).change_log.where(F.lit(False))
+    state = fresh("ingest-empty-")
+    ing.ingest_batch(spark, ev, state, "2026-07-31")
+    assert ing.read_ingested(spark, state).count() == 0
+    assert all(ing.read_cursor(spark, state, s) is None for s in ("Grants", "Custom Sections"))
+    more = Catalogue(spark, sf001).change_log
+    ing.ingest_batch(spark, more, state, "2026-08-01")
+    assert ing.read_ingested(spark, state, "2026-08-01").count() == expected_ingest(more).count()
