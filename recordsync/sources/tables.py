@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordsync.sources.run_tables import read_table_or_empty
+
 CHANGE_LOG_SCHEMA = (
     "seq BIGINT, page_no BIGINT, ts TIMESTAMP, uuid STRING, changeType STRING, "
     "familySystemName STRING, version BIGINT"
@@ -28,10 +30,20 @@ RUN_SUMMARY_SCHEMA = (
     + ", threshold_used DOUBLE"
 )
 
+BASE_SNAPSHOT_SCHEMA = (
+    "uuid STRING, scope STRING, systemId BIGINT, subtype STRING, title STRING, statusYear INT, "
+    "journal_id STRING, journal_impact_factor STRING, sponser STRING, shortTitle STRING, startDate STRING, "
+    "authors ARRAY<STRUCT<seq: BIGINT, primary_id: DOUBLE, internal_flag: INT, first_name: STRING, "
+    "last_name: STRING, role: STRING>>"
+)
+# Tables a tenant may not have; an absent one reads as empty.
+OPTIONAL = {"base_snapshot"}
+
 DECLARED = {
     "change_log": CHANGE_LOG_SCHEMA,
     "directory_users": DIRECTORY_SCHEMA,
     "run_summaries": RUN_SUMMARY_SCHEMA,
+    "base_snapshot": BASE_SNAPSHOT_SCHEMA,
 }
 
 
@@ -40,11 +52,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; declared schemas apply where they exist."""
+    """Read one landed table; declared schemas apply where they exist.
+
+    An optional table that is absent reads as an empty table of its schema.
+    """
+    path = table_path(tables_dir, name)
+    if name in OPTIONAL:
+        return read_table_or_empty(spark, path, DECLARED[name])
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(path)
 
 
 class Catalogue:

@@ -174,3 +174,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert sorted(ch.ingest_summary(shaped).collect()) == sorted(ch.ingest_summary(ev).collect())
     rows = internal_resolved(all_author_rows(cat))
     assert sorted(author_string(rows.repartition(7)).collect()) == sorted(author_string(rows).collect())
+
+
+def test_absent_snapshot_leaves_the_delta_unchanged(spark, sf001):
+    import tempfile
+
+    import recordsync.jobs as jobs
+    d = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(sf001):
+        if name != "base_snapshot.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(d, name))
+    merged = jobs.snapshot_bootstrap_records(spark, d)
+    assert {r.source for r in merged.collect()} == {"delta"}
+    assert merged.count() == jobs.enrich_research_output(spark, sf001).count()
