@@ -187,3 +187,11 @@ def test_absent_snapshot_leaves_the_delta_unchanged(spark, sf001):
     merged = jobs.snapshot_bootstrap_records(spark, d)
     assert {r.source for r in merged.collect()} == {"delta"}
     assert merged.count() == jobs.enrich_research_output(spark, sf001).count()
+
+
+def test_always_suffix_gives_lone_projects_their_title(spark, sf001):
+    projects, awards, orgs = grant_tables(spark, sf001)
+    pairs = pair_grants(changed(spark, [("P2", "CREATE", "Project")]), projects, awards)
+    merged = suffix_merge(grant_records(pairs, projects, awards), suffix="always")
+    g = normalize_grant(merged, orgs).first()
+    assert (g.uuid, g.title, g.typeDisc) == ("P2", "Lone project", "Project")
