@@ -1,7 +1,8 @@
 """Run one job and write its result: ``python -m recordsync JOB TABLES_DIR OUTPUT_DIR``.
 
 Submit it with ``spark-submit`` (or run it with a local Spark): the session
-comes from the submitting environment.  ``--set name=value`` passes a job
+comes from the submitting environment (the web UI stays off unless that
+environment turns it on).  ``--set name=value`` passes a job
 option; values are read with the type of the option's default (dates as
 ``yyyy-MM-dd``, timestamps in ISO form with a zone, booleans and numbers as
 written; anything else stays text).  The result is written as Parquet to
@@ -15,6 +16,7 @@ import datetime as dt
 import inspect
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 import recordsync.jobs as jobs
@@ -57,7 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job, None)
     if fn is None or not callable(fn):
         raise SystemExit(f"unknown job {args.job!r}")
-    spark = SparkSession.builder.appName(f"recordsync {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"recordsync {args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = fn(spark, args.tables_dir, **job_options(fn, args.set))
     result.write.mode("errorifexists").parquet(args.output_dir)
     return 0
