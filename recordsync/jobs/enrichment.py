@@ -59,10 +59,10 @@ def research_output_main(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
 
 
 def research_output_author_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
-                                recs: DataFrame | None = None) -> DataFrame:
+                                recs: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
     recs = changed_research_outputs(cat) if recs is None else recs
     return en.research_output_authors(recs.select("uuid", "changeType", "contributors"), cat.persons,
-                                      cat.directory_users, tenant)
+                                      cat.directory_users, tenant, resolved=resolved)
 
 
 def enrich_research_output(spark: SparkSession, tables_dir: str,
@@ -95,10 +95,10 @@ ACTIVITY_COLUMNS = ["uuid", "changeType", "type", "subtype", "title", "url", "ma
                     "member_of_uuid", "start_year", "sort_order", "person_uuid", "role", "faculty_id"]
 
 
-def activity_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def activity_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT, resolved: DataFrame | None = None) -> DataFrame:
     keys = en.changed_keys(cat.change_log, ["Activity"])
     recs = en.fetch_records(keys, cat.activities)
-    return en.enrich_activities(recs, cat.organisations, cat.persons, cat.directory_users, tenant)
+    return en.enrich_activities(recs, cat.organisations, cat.persons, cat.directory_users, tenant, resolved)
 
 
 def enrich_activities(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -248,11 +248,12 @@ GRANT_AUTHOR_COLUMNS = ["grant_uuid", "award_uuid", "changeType", "sort_order",
                         "person_uuid", "role", "faculty_id"]
 
 
-def grant_participant_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def grant_participant_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
+                           resolved: DataFrame | None = None) -> DataFrame:
     recs = gr.grant_records(grant_pairs(cat), cat.projects, cat.awards)
     lists = gr.grant_participant_list(recs)
     return en.participants(lists, "people", cat.persons, cat.directory_users, tenant,
-                           keep=("grant_uuid", "award_uuid", "changeType"), with_email=False)
+                           keep=("grant_uuid", "award_uuid", "changeType"), with_email=False, resolved=resolved)
 
 
 def enrich_grant_participants(spark: SparkSession, tables_dir: str,
@@ -269,9 +270,11 @@ def identity_match_rate(spark: SparkSession, tables_dir: str, tenant: Tenant = D
     """Per scope, the share of internal participant rows resolved to an id."""
     cat = Catalogue(spark, tables_dir)
     cols = ["internal", "faculty_id"]
-    rows = (research_output_author_rows(cat, tenant).select(*cols).withColumn("scope", F.lit(SCHOLARLY))
-            .unionByName(grant_participant_rows(cat, tenant).select(*cols).withColumn("scope", F.lit(GRANTS)))
-            .unionByName(activity_rows(cat, tenant).select(*cols).withColumn("scope", F.lit(CUSTOM))))
+    resolved = resolve_persons(cat.persons, cat.directory_users)
+    rows = (research_output_author_rows(cat, tenant, resolved=resolved).select(*cols)
+            .withColumn("scope", F.lit(SCHOLARLY))
+            .unionByName(grant_participant_rows(cat, tenant, resolved).select(*cols).withColumn("scope", F.lit(GRANTS)))
+            .unionByName(activity_rows(cat, tenant, resolved).select(*cols).withColumn("scope", F.lit(CUSTOM))))
     scopes = spark.createDataFrame([(s,) for s in (SCHOLARLY, GRANTS, CUSTOM)], "scope string")
     rates = match_rate(rows)
     return scopes.join(rates, "scope", "left").select(

@@ -70,20 +70,26 @@ def enrich_research_outputs(records: DataFrame, venues: DataFrame, metrics: Data
 
 def participants(records: DataFrame, list_col: str, persons: DataFrame, directory: DataFrame,
                  tenant: Tenant = DEFAULT_TENANT, keep=("uuid", "changeType"),
-                 outer: bool = False, with_email: bool = True) -> DataFrame:
-    """Exploded participants of ``records`` with resolved ``email`` and ``faculty_id``."""
+                 outer: bool = False, with_email: bool = True, resolved: DataFrame | None = None) -> DataFrame:
+    """Exploded participants of ``records`` with resolved ``email`` and ``faculty_id``.
+
+    ``resolved`` (from ``resolve_persons``) lets several participant sets share
+    one resolution of the persons against the directory.
+    """
     rows = explode_participants(records, list_col, tenant.locale, keep=keep, outer=outer)
-    return attach_faculty_id(rows, resolve_persons(persons, directory), with_email=with_email)
+    resolved = resolve_persons(persons, directory) if resolved is None else resolved
+    return attach_faculty_id(rows, resolved, with_email=with_email)
 
 
 def research_output_authors(records: DataFrame, persons: DataFrame, directory: DataFrame,
-                            tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+                            tenant: Tenant = DEFAULT_TENANT, resolved: DataFrame | None = None) -> DataFrame:
     """One row per contributor position with its resolved identity."""
-    return participants(records, "contributors", persons, directory, tenant)
+    return participants(records, "contributors", persons, directory, tenant, resolved=resolved)
 
 
 def enrich_activities(records: DataFrame, organisations: DataFrame, persons: DataFrame,
-                      directory: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+                      directory: DataFrame, tenant: Tenant = DEFAULT_TENANT,
+                      resolved: DataFrame | None = None) -> DataFrame:
     """Custom-section rows: normalised activity fields and inline participants.
 
     An activity without participants keeps one row with null participant fields.
@@ -97,5 +103,5 @@ def enrich_activities(records: DataFrame, organisations: DataFrame, persons: Dat
     norm = (norm.join(mo, "managing_organization_uuid", "left").join(mb, "member_of_uuid", "left")
                 .withColumn("type", F.lit("Custom Sections")))
     people = participants(records.select("uuid", "persons"), "persons", persons, directory,
-                          tenant, keep=("uuid",), outer=True, with_email=False)
+                          tenant, keep=("uuid",), outer=True, with_email=False, resolved=resolved)
     return norm.join(people, "uuid", "inner")
