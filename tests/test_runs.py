@@ -215,3 +215,23 @@ def test_first_ingest_without_events_reads_empty(spark, sf001):
     more = Catalogue(spark, sf001).change_log
     ing.ingest_batch(spark, more, state, "2026-08-01")
     assert ing.read_ingested(spark, state, "2026-08-01").count() == expected_ingest(more).count()
+
+
+def test_deletes_delivery_writes_one_folder_per_scope_without_the_scope_column(spark):
+    from recordsync.sources.csv_files import write_deletes_csv
+    path = os.path.join(fresh("deletes-"), "deletes")
+    rows = spark.createDataFrame([("Grants", "a", "DELETE", 3), ("Grants", "b", "DELETE", None),
+                                  ("Custom Sections", "c", "DELETE", 1)],
+                                 "scope string, uuid string, changeType string, version long")
+    write_deletes_csv(rows, path)
+    folders = sorted(n for n in os.listdir(path) if n.startswith("scope="))
+    assert folders == ["scope=Custom Sections", "scope=Grants"]
+    data = []
+    for root, _, files in os.walk(os.path.join(path, "scope=Grants")):
+        for f in files:
+            if f.endswith(".csv"):
+                lines = open(os.path.join(root, f), encoding="utf-8").read().splitlines()
+                if lines:
+                    assert lines[0] == "uuid,changeType,version"
+                    data += lines[1:]
+    assert sorted(data) == ["a,DELETE,3", "b,DELETE,"]
