@@ -235,3 +235,17 @@ def test_deletes_delivery_writes_one_folder_per_scope_without_the_scope_column(s
                     assert lines[0] == "uuid,changeType,version"
                     data += lines[1:]
     assert sorted(data) == ["a,DELETE,3", "b,DELETE,"]
+
+
+def test_changed_keys_either_miss_or_join_exactly_one_record(spark, sf001):
+    from recordsync.operators import changes as chg
+    cat = Catalogue(spark, sf001)
+    tables = {"ResearchOutput": cat.research_outputs, "Activity": cat.activities,
+              "Project": cat.projects, "Award": cat.awards}
+    missing = jobs.records_by_key(spark, sf001)
+    for fam, table in tables.items():
+        keys = chg.changed_records(cat.change_log.where(F.col("familySystemName") == fam), [fam]).select("uuid")
+        found = keys.join(table.select("uuid"), "uuid", "inner")
+        gone = missing.where(F.col("familySystemName") == fam).select("uuid")
+        assert found.count() + gone.count() == keys.count()
+        assert found.groupBy("uuid").count().where(F.col("count") != 1).count() == 0
