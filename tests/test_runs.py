@@ -249,3 +249,11 @@ def test_changed_keys_either_miss_or_join_exactly_one_record(spark, sf001):
         gone = missing.where(F.col("familySystemName") == fam).select("uuid")
         assert found.count() + gone.count() == keys.count()
         assert found.groupBy("uuid").count().where(F.col("count") != 1).count() == 0
+
+
+def test_participant_rows_per_record_equal_the_list_length(spark, sf001):
+    ro = Catalogue(spark, sf001).research_outputs
+    rows = jobs.explode_participants(spark, sf001).groupBy("uuid").count()
+    sizes = ro.select("uuid", F.size("contributors").alias("n")).where(F.col("n") > 0)
+    joined = sizes.join(rows, "uuid", "full_outer")
+    assert joined.where(F.col("n").isNull() | F.col("count").isNull() | (F.col("n") != F.col("count"))).count() == 0
