@@ -257,3 +257,10 @@ def test_participant_rows_per_record_equal_the_list_length(spark, sf001):
     sizes = ro.select("uuid", F.size("contributors").alias("n")).where(F.col("n") > 0)
     joined = sizes.join(rows, "uuid", "full_outer")
     assert joined.where(F.col("n").isNull() | F.col("count").isNull() | (F.col("n") != F.col("count"))).count() == 0
+
+
+def test_directory_index_ignores_email_case_and_padding(spark, sf001):
+    from recordsync.operators.identity import directory_index
+    d = Catalogue(spark, sf001).directory_users
+    shouted = d.withColumn("email", F.concat(F.lit(" \t"), F.upper("email"), F.lit(" ")))
+    assert sorted(directory_index(shouted).collect()) == sorted(directory_index(d).collect())
