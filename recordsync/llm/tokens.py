@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Words whose ids a worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers before it starts anew; bounds its memory to about 200 MB.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -28,10 +29,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        # Where case makes no difference and a closing mark is a token of its own, fewer words need encoding.
+        words = ["The", "etc", "Inc", "com", "MR", "It"]
+        self.ignores_case = self._ids(words) == self._ids([w.lower() for w in words])
+        self.splits_marks = all(self._ids([w + m]) == [b"".join(self._ids([w, m]))] for w in words for m in ".,")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        raw = np.array(list(chain.from_iterable(found)), dtype="<u4").tobytes()
+        ends = list(accumulate(4 * len(ids) for ids in found))
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: list[str]) -> None:
+        parts = {}
+        for word in words:
+            marked = self.splits_marks and word[-1:] in (".", ",") and word[:-1].lower().isalpha()
+            stem, mark = (word[:-1], word[-1]) if marked else (word, "")
+            parts[word] = stem.lower() if self.ignores_case and stem.isascii() and stem.isalpha() else stem, mark
+        new = [part for part in {part for pair in parts.values() for part in pair} if part not in self.known]
+        found = dict(zip(new, self._ids(new)))
+        for word, pair in parts.items():
+            self.known[word] = b"".join(found[part] if part in found else self.known[part] for part in pair)
+        self.known.update(found)
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
@@ -42,7 +61,7 @@ class WordEncoder:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            self.known.update(zip(new, self._ids(new)))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
