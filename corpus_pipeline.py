@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from recordsync.llm import packing, quality_rules, surrogates
-from recordsync.llm.tables import run_folder, spare_name, table, written
+from recordsync.llm import mixing, near_duplicates, packing, quality_rules, surrogates
+from recordsync.llm.tables import run_folder, table, written
 from recordsync.llm.tokens import default_tokenizer
 
+#: Shares of all tokens after mixing; poor documents are gone by then.
+TARGETS = {"clean": 0.98, "toxic": 0.02}
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -23,18 +26,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality_rules.keep_quality(docs, trees)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.drop_duplicates(docs, run_folder(spark, "near_duplicates"))
+
+
 def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
     columns = docs.columns
     return surrogates.replace_personal_data(docs, surrogates.DEFAULT_KEY, run_folder(spark, "personal_data")).select(columns)
 
 
+def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Take documents as often as the target shares ask for."""
+    labelled = mixing.label_domains(table(spark, tables_dir, "labels"))
+    return mixing.take_mixture(docs, labelled, TARGETS, run_folder(spark, "mixed_documents"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut the documents into sequences of power-of-two lengths."""
     return packing.pack_documents(docs, default_tokenizer())
 
 
-STAGES = [("quality rules", keep_good), ("personal data", replace_private), ("packing", pack)]
+STAGES = [("quality rules", keep_good), ("near duplicates", drop_copies), ("personal data", replace_private),
+          ("mixing", mix), ("packing", pack)]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
