@@ -12,6 +12,8 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,9 +25,12 @@ from recordsync.llm.tables import run_folder, spare_name, table, written
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
 N_SKETCHES = 12
+#: Texts of a bucket that are compared at once with as many others.
+BLOCK_ROWS = 256
 #: Shingles in a sketch.
 ORDERED = 3
-SEEDS = np.random.default_rng(5).integers(1, 1 << 63, N_SKETCHES, dtype=np.uint64)
+#: Odd numbers; a product's size orders the shingles anew for each.
+SEEDS = np.random.default_rng(5).integers(0, 1 << 63, N_SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,17 +64,17 @@ def shingles(text: str | None) -> np.ndarray:
 
 def sketches(found: np.ndarray) -> list[int]:
     """One key per hash function: the smallest shingles, combined in text order."""
-    keys = []
-    for k, seed in enumerate(SEEDS) if len(found) else ():
-        if len(found) > ORDERED:
-            least = np.sort(np.argpartition(mix(found ^ seed), ORDERED)[:ORDERED])
-        else:
-            least = np.arange(len(found))
-        key = np.full(1, k, np.uint64)
-        for shingle in found[least]:
-            key = mix(key + shingle)
-        keys.append(int(key.astype(np.int64)[0]))
-    return keys
+    if not len(found):
+        return []
+    if len(found) > ORDERED:
+        least = np.stack([np.argpartition(found * seed, ORDERED)[:ORDERED] for seed in SEEDS])
+        least.sort(axis=1)
+    else:
+        least = np.broadcast_to(np.arange(len(found)), (N_SKETCHES, len(found)))
+    keys = np.arange(N_SKETCHES, dtype=np.uint64)
+    for shingle in found[least].T:
+        keys = mix(keys + shingle)
+    return keys.astype(np.int64).tolist()
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float) -> float:
@@ -108,17 +113,41 @@ def text_key() -> F.Column:
     return F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def verified(pairs: DataFrame, sequences: DataFrame, at_least: float) -> DataFrame:
-    """Those of the pairs ``a, b`` of texts that align."""
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text on the left has in common with each on the right."""
+    values = np.concatenate(left)
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(left)), [len(x) for x in left])[order]
+    shared = np.zeros((len(right), len(left)), np.int64)
+    for k, text in enumerate(right):
+        low, high = np.searchsorted(values, text, "left"), np.searchsorted(values, text, "right")
+        times = high - low
+        places = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        shared[k] = np.bincount(owner[places], minlength=len(left))
+    return shared.T
+
+
+def link_block(left: list[tuple], right: list[tuple], at_least: float) -> Iterator[tuple]:
+    """Links that connect what the texts ``(node, sequence)`` of two blocks connect; the same block twice is fine.
+
+    Shared shingles bound the alignment from above, so only pairs with enough
+    of them are aligned, and only while other links don't connect them already.
+    """
+    x, y = ([np.frombuffer(r[1], np.uint32) for r in side] for side in (left, right))
+    shared = shared_shingles(x, y)
+    total = np.array([len(t) for t in x])[:, None] + np.array([len(t) for t in y])[None, :]
+    root = {node: node for node, _ in (*left, *right)}
 
-    def align(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, x, y in rows:
-            if aligned_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), at_least) >= at_least:
-                yield a, b
+    def find(node: str) -> str:
+        while root[node] != node:
+            root[node] = node = root[root[node]]
+        return node
 
-    first = sequences.select(F.col("node").alias("a"), F.col("sequence").alias("x"))
-    second = sequences.select(F.col("node").alias("b"), F.col("sequence").alias("y"))
-    return map_rows(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y"), align, "a string, b string")
+    for i, j in np.argwhere(shared >= at_least * (total - shared) - 1e-9).tolist():
+        a, b = find(left[i][0]), find(right[j][0])
+        if a != b and aligned_similarity(x[i], y[j], at_least) >= at_least:
+            root[max(a, b)] = min(a, b)
+            yield left[i][0], right[j][0]
 
 
 def group_duplicates(docs: DataFrame, folder: str, at_least: float = 0.8) -> DataFrame:
@@ -131,10 +160,9 @@ def group_duplicates(docs: DataFrame, folder: str, at_least: float = 0.8) -> Dat
     five words with those of the same words.  Null ids come last in a group.
     Other columns are ignored; an empty table gives an empty one.
 
-    Within a bucket of agreeing sketches, every text is first aligned with one
-    of them.  Only texts that this leaves in different groups are then aligned
-    with each other, so large groups of copies cost one alignment a text and no
-    link is lost.
+    All texts of a bucket are compared, in blocks that spread over tasks, so no
+    link is lost.  A task passes on the links that connect its texts, not one
+    for each pair.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_key().alias("node"))
 
@@ -146,8 +174,8 @@ def group_duplicates(docs: DataFrame, folder: str, at_least: float = 0.8) -> Dat
                    .withColumn("row_id", F.monotonically_increasing_id()), f"{folder}/sketches")
     nodes = rows.groupBy("node").agg(F.min_by("keys", "row_id").alias("keys"), F.min("doc_id").alias("doc_id"))
     members = nodes.select("node", "doc_id", F.explode("keys").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").select("bucket", "lead")
-    members = written(members.join(buckets, "bucket"), f"{folder}/members")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("n"))
+    members = written(members.join(sizes.where("n > 1").drop("n"), "bucket"), f"{folder}/members")
 
     def sequence(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, text in rows:
@@ -158,19 +186,24 @@ def group_duplicates(docs: DataFrame, folder: str, at_least: float = 0.8) -> Dat
     sequences = written(map_rows(one_each, sequence, "node string, sequence binary", lambda row: 100 + len(row[1]))
                         .dropDuplicates(["node"]), f"{folder}/sequences")
 
-    stars = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(verified(stars, sequences, at_least), f"{folder}/links")
+    # Every pair of a bucket's blocks meets once: the row's own block stands on one side, each other block on the other.
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meetings = (members.join(sequences, "node").withColumn("own", own)
+                .select("bucket", "node", "sequence", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+                .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "sequence"))
+    key = ["bucket", "low", "high"]
+
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (_, low, high), block in groupby(rows, itemgetter(0, 1, 2)):
+            sides: dict[int, list[tuple]] = {low: [], high: []}
+            for row in block:
+                sides[row[3]].append(row[4:])
+            if len(sides[low]) + len(sides[high]) > 1 and sides[low] and sides[high]:
+                yield from link_block(sides[low], sides[high], at_least)
+
+    links = map_rows(meetings.repartition(*key).sortWithinPartitions(*key), compare, "a string, b string")
     groups = connected_components(links, f"{folder}/groups")
     part = F.coalesce("component", "node")
-    parts = written(members.join(groups, "node", "left").select("bucket", "node", part.alias("part")), f"{folder}/parts")
-    several = parts.groupBy("bucket", "part").agg(F.lit(1)).select("bucket", "part")
-    apart = (several.join(several.withColumnRenamed("part", "other"), "bucket").where("part < other"))
-    left = parts.join(apart, ["bucket", "part"]).select("bucket", "other", F.col("node").alias("a"))
-    right = parts.select("bucket", F.col("part").alias("other"), F.col("node").alias("b"))
-    rest = (left.join(right, ["bucket", "other"]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = written(verified(rest, sequences, at_least), f"{folder}/more-links")
-    groups = written(connected_components(links.union(more), f"{folder}/all-groups"), f"{folder}/components")
 
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
     grouped = rows.select("doc_id", "node", "row_id").join(groups, "node", "left").withColumn("part", part)
