@@ -1,65 +1,66 @@
-"""Record-shape jobs: flattening profiles and spec application over whole tables."""
+"""Record-shape jobs: nested records as flat rows, and a transform spec over them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.config import DEFAULT_TENANT, Tenant
-from recordsync.jobs.grants import all_grant_pairs
-from recordsync.operators import grants as gr
-from recordsync.operators.spec import apply_spec, flatten_records as flatten_op
-from recordsync.plans import grants as pg
-from recordsync.plans.specs import activity_spec, research_output_spec
+from recordsync.operators.spec import apply_spec, flatten_records as flatten_op, locales_of
+from recordsync.plans.enrich import storage_ready
 from recordsync.sources.tables import Catalogue
 
 RECORD_TABLES = ("research_outputs", "activities", "projects", "awards")
 
 
-def flatten_profile(table: str, df: DataFrame, locales) -> DataFrame:
-    """Per dotted leaf path of a flattened table: its type and how many rows fill it."""
-    flat = flatten_op(df, locales=locales)
-    fields = flat.schema.fields
-    counts = flat.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-    pairs = ", ".join(f"'{f.name.replace(chr(39), chr(39) * 2)}', '{f.dataType.simpleString()}', c{i}"
-                      for i, f in enumerate(fields))
-    long = counts.selectExpr(f"stack({len(fields)}, {pairs}) AS (column_path, data_type, non_null_rows)")
-    return long.select(F.lit(table).alias("table_name"), "column_path", "data_type", "non_null_rows")
-
-
-def flatten_records(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Flatten every record table to dotted leaf columns and profile each column.
+def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the catalogue as one flat row, its table in ``source``.
 
-    One row per (table, dotted path): the column type after flattening (lists
-    stay whole) and the number of records that fill it.
+    Each dotted leaf path is a column, with one for every locale that occurs;
+    lists stay whole, as JSON text.  Paths that a record's table lacks are null.
     """
     cat = Catalogue(spark, tables_dir)
-    out = None
-    for t in RECORD_TABLES:
-        prof = flatten_profile(t, getattr(cat, t), (tenant.locale,))
-        out = prof if out is None else out.unionByName(prof)
-    return out
+    flat = []
+    for name in RECORD_TABLES:
+        records = getattr(cat, name)
+        flat.append(storage_ready(flatten_op(records, locales_of(records))).withColumn("source", F.lit(name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flat)
+
+
+def card_spec(locale: str) -> list:
+    """A short description of any record: what it is, what it is called, who takes part."""
+    people = {"type": "join_from_list", "value_paths": [["name", "firstName"], ["name", "lastName"]], "to": "people"}
+    return [
+        ("kind", [{"type": "add"}, {"type": "fill_from", "source": f"type.term.{locale}"}, {"type": "fill_null", "value": "Unknown"},
+                  {"type": "map_values", "mapping": {"article": "Article"}, "default": "__SELF__"}]),
+        ("title.value", [{"type": "add"}, {"type": "fill_from", "source": f"title.{locale}"}, {"type": "strip"},
+                         {"type": "rename", "to": "name"}]),
+        ("people_list", [{"type": "add"}, people, {"type": "drop"}]),
+    ]
 
 
 def apply_transform_spec(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Normalise every record with its shape's spec: ``source, uuid, fields`` (fields as JSON).
+    """Add a short description to every flattened record with one declarative spec.
 
-    Research outputs and activities use their specs directly; projects and
-    awards are merged into grants first and use the grant spec.
+    Returns ``source, uuid, kind, name, people`` and all flattened fields, lists
+    included, as JSON in ``fields``.
     """
     cat = Catalogue(spark, tables_dir)
-    ro = apply_spec(flatten_op(cat.research_outputs.drop("contributors"), locales=(tenant.locale,)),
-                    research_output_spec(tenant.locale))
-    act = apply_spec(flatten_op(cat.activities.drop("persons"), locales=(tenant.locale,)),
-                     activity_spec(tenant.locale))
-    recs = gr.grant_records(all_grant_pairs(cat.projects, cat.awards), cat.projects, cat.awards)
-    grants = pg.normalize_grant(pg.suffix_merge(recs), cat.organisations, tenant).drop(
-        "changeType", "trigger_family")
-
-    def packed(df: DataFrame, source: str) -> DataFrame:
-        fields = [F.col(f"`{c}`").alias(c) for c in df.columns if c != "uuid"]
-        return df.select(F.lit(source).alias("source"), "uuid", F.to_json(F.struct(*fields)).alias("fields"))
-    return packed(ro, "research_output").unionByName(packed(act, "activity")).unionByName(packed(grants, "grant"))
+    people = {"research_outputs": "contributors", "activities": "persons", "projects": "participants", "awards": "awardHolders"}
+    cards = []
+    for name in RECORD_TABLES:
+        records = getattr(cat, name)
+        flat = flatten_op(records, locales_of(records))
+        flat = flat.withColumn("people_list", F.col(people[name]))
+        for path in (f"title.{tenant.locale}", f"type.term.{tenant.locale}"):
+            if path not in flat.columns:
+                flat = flat.withColumn(path, F.lit(None).cast("string"))
+        out = apply_spec(flat, card_spec(tenant.locale))
+        cards.append(out.select(F.lit(name).alias("source"), "uuid", "kind", "name", "people",
+                                F.to_json(F.struct(*(F.col(f"`{c}`") for c in out.columns))).alias("fields")))
+    return reduce(DataFrame.unionByName, cards)
 
 
 __all__ = ["flatten_records", "apply_transform_spec"]

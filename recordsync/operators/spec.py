@@ -68,6 +68,23 @@ def flatten_records(df: DataFrame, locales=("en_GB", "en_US"), sep: str = ".") -
     return df.select(*cols)
 
 
+def locales_of(df: DataFrame) -> tuple[str, ...]:
+    """Every locale that the locale maps outside of lists use; one small row reaches the driver."""
+    maps = []
+
+    def walk(expr: Column, dtype):
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(expr.getField(f.name), f.dataType)
+        elif isinstance(dtype, T.MapType) and isinstance(dtype.keyType, T.StringType):
+            maps.append(F.collect_set(F.array_sort(F.map_keys(expr))))
+
+    for f in df.schema.fields:
+        walk(q(f.name), f.dataType)
+    found = df.agg(*maps).first() if maps else ()
+    return tuple(sorted({locale for column in found for keys in column for locale in keys}))
+
+
 def path_expr(expr: Column, dtype, path) -> tuple[Column, object]:
     """Follow ``path`` through structs and maps; a broken path gives null."""
     for key in path:

@@ -17,8 +17,7 @@ from recordsync.operators import changes as ch
 from recordsync.operators.identity import attach_faculty_id, resolve_persons
 from recordsync.operators.lookups import event_lookup, org_names, publisher_lookup, yearly_metric
 from recordsync.operators.participants import explode_participants
-from recordsync.operators.spec import apply_spec, flatten_records
-from recordsync.plans.specs import activity_spec, research_output_spec
+from recordsync.plans.fields import activity_fields, research_output_fields
 
 
 def changed_keys(change_log: DataFrame, families) -> DataFrame:
@@ -49,16 +48,10 @@ def storage_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def normalize_research_outputs(records: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Flatten and apply the research-output spec; ``contributors`` stays a list."""
-    flat = flatten_records(records, locales=(tenant.locale,))
-    return apply_spec(flat, research_output_spec(tenant.locale))
-
-
 def enrich_research_outputs(records: DataFrame, venues: DataFrame, metrics: DataFrame,
                             tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Normalised research outputs with venue attributes and the yearly impact factor."""
-    norm = normalize_research_outputs(records, tenant)
+    norm = research_output_fields(records, tenant.locale)
     pub = publisher_lookup(venues, tenant.locale)
     ev = event_lookup(venues, tenant.locale)
     imp = yearly_metric(metrics).select(F.col("journal_id").alias("_jid"), F.col("year").alias("_yr"),
@@ -94,8 +87,7 @@ def enrich_activities(records: DataFrame, organisations: DataFrame, persons: Dat
 
     An activity without participants keeps one row with null participant fields.
     """
-    flat = flatten_records(records.drop("persons"), locales=(tenant.locale,))
-    norm = apply_spec(flat, activity_spec(tenant.locale))
+    norm = activity_fields(records, tenant.locale)
     names = org_names(organisations, tenant.locale)
     mo = names.select(F.col("org_uuid").alias("managing_organization_uuid"),
                       F.col("org_name").alias("managing_organization"))
