@@ -104,9 +104,8 @@ def grant_role_label(role) -> Column:
 def normalize_id(value) -> Column:
     """Stripped id; integral numbers as plain integers ('007' -> 7, '12.0' -> 12); blank -> null."""
     s = strip(col(value).cast("string"))
-    numeric = s.rlike(INTEGRAL_TEXT)
-    d = F.when(numeric, s.try_cast("double"))
-    as_int = F.when(d == F.floor(d), d.try_cast("long").cast("string"))
+    exact = F.when(s.rlike(INTEGRAL_TEXT), s.try_cast("decimal(38,6)"))
+    as_int = F.when(exact % 1 == 0, exact.cast("decimal(38,0)").cast("string"))
     return F.when(s != "", F.coalesce(as_int, s))
 
 
@@ -176,13 +175,13 @@ def rate_text(numerator, denominator) -> Column:
     from recordsync.functions.text import to_int
     num = to_int(numerator).cast("decimal(38,0)")
     den = to_int(denominator).cast("decimal(38,0)")
-    pct = F.when(den != 0, F.bround(num * F.lit(100) / den, 1).cast("decimal(38,1)"))
-    return F.coalesce(F.concat(pct.cast("string"), F.lit("%")), F.lit("n/a"))
-
-
-def rate_fraction_text(rate) -> Column:
-    """A rate in [0, 1] as a percentage with one decimal; 'n/a' when null or NaN."""
-    r = col(rate).cast("double")
-    ok = r.isNotNull() & ~F.isnan(r)
-    pct = F.bround(r.cast("decimal(38,18)") * 100, 1).cast("decimal(38,1)")
-    return F.when(ok, F.concat(pct.cast("string"), F.lit("%"))).otherwise("n/a")
+    # Tenths of a percent in whole numbers; what is left over decides the rounding.
+    size, by = F.abs(num).cast("decimal(22,0)") * 1000, F.abs(den).cast("decimal(20,0)")
+    left = size % by
+    tenths = ((size - left) / by).cast("decimal(30,0)")
+    up = (left * 2 > by) | ((left * 2 == by) & (tenths % 2 == 1))
+    tenths = tenths + F.when(up, 1).otherwise(0)
+    sign = F.when((F.signum(num) * F.signum(den) < 0) & (tenths > 0), "-").otherwise("")
+    whole = ((tenths - tenths % 10) / 10).cast("decimal(30,0)")
+    text = F.concat(sign, whole.cast("string"), F.lit("."), (tenths % 10).cast("int").cast("string"), F.lit("%"))
+    return F.coalesce(F.when(den != 0, text), F.lit("n/a"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,17 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
     elif scope == CUSTOM:
         rows = _save(spark, ex.custom_export_input(activity_rows(cat, tenant)),
                      os.path.join(run_dir, "custom_sections"))
+        keys = []
         for subtype, tpl in ex.custom_templates(tenant).items():
             if not tenant.delivers(subtype):
                 continue
             saved = deliver(spark, ex.custom_export(rows, subtype, tenant), tpl, run_dir,
                             ACTIVITY_EXPORT_TYPES[subtype])
             summaries.append(_status_counts(saved, scope, F.lit(subtype)))
+            keys.append(saved.select(F.lit(subtype).alias("export_type"), "uuid_output", "faculty_id").distinct())
+        if keys:
+            sample = ex.review_sample(reduce(DataFrame.unionByName, keys), per_type_sample, key_cols=("uuid_output", "faculty_id"))
+            _save(spark, sample, os.path.join(run_dir, "samples"), partition_by="export_type")
     else:
         grants = _save(spark, storage_ready(grant_rows(cat, tenant)), os.path.join(run_dir, "grants"))
         people = _save(spark, grant_participant_rows(cat, tenant), os.path.join(run_dir, "grants_authors"))

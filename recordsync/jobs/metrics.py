@@ -175,7 +175,8 @@ def deletions_report_table(spark: SparkSession, tables_dir: str, scope: str = SC
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    place = F.when(F.col("section") == "totals", 0).when(F.col("section") == "deletions", 1).otherwise(2)
+    return out.orderBy(place, F.when(F.col("section") == "deletions", F.col("count")).desc_nulls_last(), "item")  # a few rows
 
 
 __all__ = ["run_summary_filter", "match_summary_totals", "delivery_metrics", "metrics_pivot",

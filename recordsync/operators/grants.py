@@ -100,5 +100,4 @@ def grant_participant_list(with_records: DataFrame) -> DataFrame:
     proj_list = F.col("project").getField("participants")
     return with_records.select(
         F.coalesce("project_uuid", "award_uuid").alias("grant_uuid"), "award_uuid", "changeType",
-        F.when(F.col("project").isNotNull() & proj_list.isNotNull(), proj_list)
-         .otherwise(F.col("award").getField("awardHolders")).alias("people"))
+        F.coalesce(proj_list, F.col("award").getField("awardHolders")).alias("people"))

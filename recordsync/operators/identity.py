@@ -47,8 +47,11 @@ def attach_faculty_id(rows: DataFrame, resolved: DataFrame, with_email: bool = F
     """Add ``faculty_id`` (and ``email``) to participant rows; unmatched rows keep nulls."""
     cols = ["person_uuid", "faculty_id"] + (["email"] if with_email else [])
     r = resolved.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    joined = rows.join(r, rows["person_uuid"] == r["_r_person_uuid"], "left")
-    out = joined.drop("_r_person_uuid")
+    # Many participants have no person.  A key of their own spreads them instead of sending all to one task.
+    plain = [c for c, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    key = F.coalesce("person_uuid", F.concat(F.lit("none "), F.xxhash64(*plain).cast("string")))
+    joined = rows.withColumn("_key", key).join(r, F.col("_key") == F.col("_r_person_uuid"), "left")
+    out = joined.drop("_r_person_uuid", "_key")
     for c in cols[1:]:
         out = out.withColumnRenamed(f"_r_{c}", c)
     return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.functions.formats import status_item
+from recordsync.functions.formats import clean_name, status_item
 from recordsync.functions.text import blank, first_item, join_nn, localized, term
 
 
@@ -25,9 +25,9 @@ def research_output_fields(records: DataFrame, locale: str) -> DataFrame:
     date = status["publicationDate"]
     journal = F.col("journalAssociation")
     scopus = first_item(F.filter("identifiers", lambda i: i["idSource"] == "Scopus"))
-    keys = [c for c in ("uuid", "systemId", "createdDate", "changeType") if c in records.columns]
+    keys = [c for c in ("uuid", "systemId", "createdDate", "changeType", "contributors") if c in records.columns]
     return records.select(
-        *keys, "contributors",
+        *keys,
         F.col("title.value").alias("title"), F.col("subTitle.value").alias("subTitle"),
         term("type", locale).alias("subtype"), localized("abstract", locale).alias("abstract"),
         term("country", locale).alias("country"), localized("visibility.description", locale).alias("visibility"),
@@ -43,7 +43,7 @@ def research_output_fields(records: DataFrame, locale: str) -> DataFrame:
         # Identifiers and lists in one cell
         scopus["value"].alias("scopus_id"),
         joined("electronicVersions", lambda v: v["doi"], distinct=True).alias("doi"),
-        joined("electronicISBNs").alias("isbn_electronic"), joined("printISBNs").alias("isbn_print"),
+        joined("electronicISBNs", clean_name).alias("isbn_electronic"), joined("printISBNs", clean_name).alias("isbn_print"),
         joined("links", lambda v: v["url"]).alias("url"), joined("organizations", lambda v: v["uuid"]).alias("organizations"),
         joined("publicationSeries", lambda v: v["name"]["value"]).alias("publicationSeries"),
         joined("hostPublicationEditors", lambda v: join_nn(" ", unless_blank(v["firstName"]), unless_blank(v["lastName"])))

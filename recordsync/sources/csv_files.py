@@ -40,14 +40,16 @@ def route_of(change_type: str = "changetype"):
 
 
 def write_routed_csv(df: DataFrame, path: str, change_type: str = "changetype") -> None:
-    """Write rows below ``path/route=new`` and ``path/route=updates``.
+    """Write rows to the folders ``path/new`` and ``path/updates``.
 
     Other change types are not written, the change-type column is dropped and
-    an empty half creates no folder.
+    an empty half creates no folder.  Each half reads ``df`` again, so pass a
+    table that is already written.
     """
-    routed = df.withColumn("route", route_of(change_type)).where(F.col("route").isNotNull())
-    (csv_cells(routed.drop(change_type)).write.mode("errorifexists")
-        .options(**CSV_OPTIONS).partitionBy("route").csv(path))
+    for route in ("new", "updates"):
+        half = df.where(route_of(change_type) == route)
+        if not half.isEmpty():
+            csv_cells(half.drop(change_type)).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/{route}")
 
 
 def write_deletes_csv(deletes: DataFrame, path: str) -> None:

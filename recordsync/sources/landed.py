@@ -10,20 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHANGE_PAGE_SCHEMA = ("page_no BIGINT, resumptionToken STRING, moreChanges BOOLEAN, "
-                      "items ARRAY<STRUCT<uuid: STRING, changeType: STRING, familySystemName: STRING, "
+from recordsync.functions.text import strip
+
+CHANGE_PAGE_FIELDS = ("page_no: BIGINT, resumptionToken: STRING, moreChanges: BOOLEAN, "
+                      "items: ARRAY<STRUCT<uuid: STRING, changeType: STRING, familySystemName: STRING, "
                       "version: BIGINT>>")
 # Items per page are far below this bound; the position is packed under it.
 POSITION_BITS = 24
 
 
+def read_page(value, schema: str):
+    """A page parsed strictly: text that is cut off or of another shape fails the job."""
+    return F.from_json(value, schema, {"mode": "FAILFAST"})
+
+
+def items_or_fail(items, page):
+    """A page's items; a page without a list fails the job, because what it held would be lost."""
+    return F.coalesce(items, F.raise_error(F.concat(F.lit("unreadable page: "), F.left(F.coalesce(page, F.lit("null")), F.lit(80)))))
+
+
 def read_change_pages(spark: SparkSession, path: str) -> DataFrame:
     """Change events of landed JSON pages (one page per line) in arrival order.
 
     ``seq`` is ``page_no * 2**24 + position``, so sorting by ``seq`` replays
-    pages in order and items in page order.
+    pages in order and items in page order.  A page that cannot be read raises.
     """
-    pages = spark.read.schema(CHANGE_PAGE_SCHEMA).json(path)
+    pages = spark.read.text(path).where(strip("value") != "")
+    page = read_page(F.col("value"), f"STRUCT<{CHANGE_PAGE_FIELDS}>")
+    pages = pages.select(page.alias("page"), "value").select("page.page_no", items_or_fail(F.col("page.items"), F.col("value")).alias("items"))
     ex = pages.select("page_no", F.posexplode("items").alias("pos", "item"))
     return ex.select(
         (F.col("page_no") * F.lit(1 << POSITION_BITS) + F.col("pos")).cast("long").alias("seq"),
@@ -36,15 +50,14 @@ def read_paged_collection(spark: SparkSession, path: str, item_schema: str,
     """All items of landed pages, one JSON page per file.
 
     A page is an envelope object holding the list under one of ``envelopes``,
-    or a bare array.  Items keep their page file and position.
+    or a bare array, whatever white space stands before it.  Items keep their
+    page file and position.  A page that cannot be read raises.
     """
-    pages = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("page"), "value")
+    pages = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("page"), strip("value").alias("value"))
     arr = f"ARRAY<{item_schema}>"
-    shapes = [F.from_json("value", f"STRUCT<{e}: {arr}>").getField(e) for e in envelopes]
-    trimmed = F.ltrim(F.col("value"))
-    bare = F.when(trimmed.startswith("["), F.from_json("value", arr))
-    items = F.coalesce(*[F.when(~trimmed.startswith("["), s) for s in shapes], bare)
-    return pages.select("page", F.posexplode(items).alias("position", "item")).select(
+    envelope = read_page(F.col("value"), f"STRUCT<{', '.join(f'{e}: {arr}' for e in envelopes)}>")
+    items = F.when(F.col("value").startswith("["), read_page(F.col("value"), arr)).otherwise(F.coalesce(*(envelope[e] for e in envelopes)))
+    return pages.select("page", F.posexplode(items_or_fail(items, F.col("value"))).alias("position", "item")).select(
         "page", "position", "item.*")
 
 

@@ -176,3 +176,21 @@ def test_header_normalisation():
     assert csv_header("<Activity Classification Name>") == "<activity_classification_name>"
     assert table_column("If Patent Cooperation Treaty, List Nations") == "if_patent_cooperation_treaty_list_nations"
     assert table_column("Record ID (System_Faculty)") == "record_id_system_faculty"
+
+
+def test_long_ids_and_exact_rates(spark):
+    from recordsync.functions.formats import normalize_id, rate_text
+    ids = {"12345678901234567": "12345678901234567", "007": "7", "12.0": "12", "1.5": "1.5", " a1 ": "a1", " ": None, "1e3": "1000"}
+    df = spark.createDataFrame([(v,) for v in ids], "v string")
+    assert {r.v: r.id for r in df.select("v", normalize_id("v").alias("id")).collect()} == ids
+    rates = {("123499999", "1000000000"): "12.3%", ("1", "8"): "12.5%", ("25", "1000"): "2.5%", ("1245", "10000"): "12.4%",
+             ("1255", "10000"): "12.6%", ("3", "0"): "n/a", (None, "4"): "n/a", ("7", "7.0"): "100.0%", ("0", "5"): "0.0%"}
+    df = spark.createDataFrame(list(rates), "a string, b string")
+    assert {(r.a, r.b): r.t for r in df.select("a", "b", rate_text("a", "b").alias("t")).collect()} == rates
+
+
+def test_books_skip_each_missing_isbn(spark):
+    from recordsync.functions.formats import clean_name
+    from recordsync.plans.fields import joined
+    df = spark.createDataFrame([([" 978-1 ", "nan", None, "", "978-2"],)], "isbns array<string>")
+    assert df.select(joined("isbns", clean_name).alias("c")).first().c == "978-1; 978-2"

@@ -47,3 +47,21 @@ def test_directory_csv(spark):
     write(os.path.join(bad, "users.csv"), "seq,mail,facultyid\n1,a,7\n")
     with pytest.raises(ValueError):
         read_directory_csv(spark, bad)
+
+
+@pytest.mark.parametrize("page", ['{"page_no": 1, "items": [{"uuid": "a"}', '{"page_no": 1}', "<html>error</html>"])
+def test_unreadable_change_page_fails_the_job(spark, page):
+    """A page cut off, without items, or of another kind, next to a good one."""
+    d = tempfile.mkdtemp(prefix="pages-")
+    write(os.path.join(d, "p.json"), '{"page_no": 2, "items": [{"uuid": "b"}]}\n' + page)
+    with pytest.raises(Exception):
+        read_change_pages(spark, d).collect()
+
+
+def test_collection_pages_with_leading_white_space_and_damage(spark):
+    d = tempfile.mkdtemp(prefix="coll-")
+    write(os.path.join(d, "1.json"), '\n\t [{"uuid": "w"}]')
+    assert [r.uuid for r in read_paged_collection(spark, d, "STRUCT<uuid: STRING>").collect()] == ["w"]
+    write(os.path.join(d, "2.json"), '{"items": [{"uuid": "x"}, {"uu')
+    with pytest.raises(Exception):
+        read_paged_collection(spark, d, "STRUCT<uuid: STRING>").collect()

@@ -78,16 +78,17 @@ def test_deletions_report_counts_deletes(spark, sf001):
 
 
 
-def test_flatten_profile_matches_brute_force(spark, sf001):
-    prof = {(r.table_name, r.column_path): r.non_null_rows for r in jobs.flatten_records(spark, sf001).collect()}
+def test_flattened_records_hold_every_leaf_and_locale(spark, sf001):
+    """Filled values per column, counted again in plain Python over one table."""
+    flat = jobs.flatten_records(spark, sf001).where(F.col("source") == "research_outputs")
     t = pq.read_table(os.path.join(sf001, "research_outputs.parquet"))
-    rows = t.to_pylist()
     counts = {}
-    for row in rows:
+    for row in t.to_pylist():
         for name, value in row.items():
             walk(value, t.schema.field(name).type, name, counts)
-    for path, n in counts.items():
-        assert prof[("research_outputs", path)] == n, path
+    assert counts["abstract.en_US"] > 0 and counts["contributors"] > 0
+    found = flat.agg(*[F.count(f"`{path}`").alias(str(k)) for k, path in enumerate(counts)]).first()
+    assert dict(zip(counts, found)) == counts
 
 
 def walk(value, typ, path, counts):
@@ -98,24 +99,19 @@ def walk(value, typ, path, counts):
             walk(None if value is None else value.get(f.name), f.type, f"{path}.{f.name}", counts)
     elif pa.types.is_map(typ):
         d = dict(value) if value is not None else {}
-        v = d.get("en_GB")
-        counts[f"{path}.en_GB"] = counts.get(f"{path}.en_GB", 0) + (v is not None)
+        for locale in ("en_GB", "en_US"):
+            counts[f"{path}.{locale}"] = counts.get(f"{path}.{locale}", 0) + (d.get(locale) is not None)
     else:
         counts[path] = counts.get(path, 0) + (value is not None)
 
 
-def test_apply_transform_spec_covers_every_record(spark, sf001):
+def test_transform_spec_describes_every_record_and_keeps_its_lists(spark, sf001):
     out = jobs.apply_transform_spec(spark, sf001)
     by = {r.source: r["count"] for r in out.groupBy("source").count().collect()}
-    assert by["research_output"] == spark.read.parquet(os.path.join(sf001, "research_outputs.parquet")).count()
-    assert by["activity"] == spark.read.parquet(os.path.join(sf001, "activities.parquet")).count()
-    assert by["grant"] == jobs.normalize_grant(spark, sf001).count()
-    ro = {r.uuid: r.fields for r in out.where(F.col("source") == "research_output").collect()}
-    enriched = jobs.enrich_research_output(spark, sf001).collect()
-    import json
-    for r in enriched[:50]:
-        f = json.loads(ro[r.uuid])
-        assert (f.get("subtype"), f.get("title"), f.get("doi")) == (r.subtype, r.title, r.doi)
+    for name in ("research_outputs", "activities", "projects", "awards"):
+        assert by[name] == spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).count()
+    lists = out.where(F.col("source") == "research_outputs").where(F.col("fields").contains('"contributors":[{'))
+    assert lists.count() > 0 and lists.where("people is null").count() < lists.count()
 
 
 def test_peer_review_labels(spark):

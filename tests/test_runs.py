@@ -122,9 +122,9 @@ def test_routed_csv_round_trip(spark):
     df = spark.createDataFrame(rows, "k string, v string, changetype string")
     path = os.path.join(base, "out")
     write_routed_csv(df, path, "changetype")
-    assert sorted(n for n in os.listdir(path) if not n.startswith(("_", "."))) == ["route=new", "route=updates"]
+    assert sorted(n for n in os.listdir(path) if not n.startswith(("_", "."))) == ["new", "updates"]
     raw = ""
-    for root, _, files in os.walk(os.path.join(path, "route=new")):
+    for root, _, files in os.walk(os.path.join(path, "new")):
         for f in files:
             if f.endswith(".csv"):
                 raw += open(os.path.join(root, f), encoding="utf-8").read()
