@@ -129,8 +129,8 @@ def test_routed_csv_round_trip(spark):
             if f.endswith(".csv"):
                 raw += open(os.path.join(root, f), encoding="utf-8").read()
     assert raw == 'k,v\na,"say ""hi"", then"\n'
-    back = spark.read.options(**CSV_OPTIONS).csv(path).collect()
-    got = sorted((r.k, r.v, r.route) for r in back)
+    got = sorted((r.k, r.v, route) for route in ("new", "updates")
+                 for r in spark.read.options(**CSV_OPTIONS).csv(os.path.join(path, route)).collect())
     assert got == [("a", 'say "hi", then', "new"), ("b", "  padded  ", "updates"), ("c", None, "updates")]
 
 
