@@ -49,7 +49,8 @@ def write_routed_csv(df: DataFrame, path: str, change_type: str = "changetype")
     for route in ("new", "updates"):
         half = df.where(route_of(change_type) == route)
         if not half.isEmpty():
-            csv_cells(half.drop(change_type)).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/{route}")
+            # Files of even size, and none that holds only a header.
+            csv_cells(half.drop(change_type)).hint("rebalance").write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/{route}")
 
 
 def write_deletes_csv(deletes: DataFrame, path: str) -> None:
