@@ -63,7 +63,7 @@ def rate_after(steps: list[np.ndarray], n_domains: int) -> Column:
     return rate
 
 
-def fit_rates(posteriors: DataFrame, shares: np.ndarray, max_steps: int = 12, tolerance: float = 1e-3) -> Column:
+def fit_rates(posteriors: DataFrame, shares: np.ndarray, max_steps: int = 20, tolerance: float = 1e-3) -> Column:
     """Rates that bring the domains' expected tokens to their shares.
 
     Projected-gradient least squares: every step sums the expected tokens by
@@ -78,7 +78,7 @@ def fit_rates(posteriors: DataFrame, shares: np.ndarray, max_steps: int = 12, to
         rate = rate_after(steps, n)
         held = posteriors.select("n_tokens", "posterior", rate.alias("rate"))
         tokens = [F.sum(F.col("n_tokens") * F.col("rate") * p[k]) for k in range(n)]
-        overlap = [F.sum(F.when(F.col("rate") > 0, F.col("n_tokens") * p[j] * p[k])) for j in range(n) for k in range(n)]
+        overlap = [F.sum(F.col("n_tokens") * p[j] * p[k]) for j in range(n) for k in range(n)]
         sums = np.array([x or 0.0 for x in held.agg(*tokens, *overlap).first()])
         if goal is None:
             main = int(shares.argmax())
