@@ -14,7 +14,9 @@ import uuid as uuidlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordsync.config import SCOPES
 from recordsync.operators import changes as ch
+from recordsync.sources import landed
 from recordsync.session import output_path
 from recordsync.sources.csv_files import write_deletes_csv
 from recordsync.sources.run_tables import latest_run
@@ -123,37 +125,84 @@ def latest_run_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = Catalogue(spark, tables_dir).change_log
     path = os.path.join(new_run_dir(spark, "latest_run_scan"), "change_runs")
     (ev.select("seq", "uuid", "changeType", "familySystemName", utc_date("ts").alias("run_date"))
-       .write.mode("errorifexists").partitionBy("run_date").parquet(path))
+       .hint("rebalance", "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path))
     schema = "seq BIGINT, uuid STRING, changeType STRING, familySystemName STRING"
     return latest_run(spark, path, schema).select("run_date", "seq", "uuid", "changeType",
                                                    "familySystemName")
 
 
 def ingest_changes(spark: SparkSession, tables_dir: str, run_date=None,
-                   allow_lists: dict | None = None, state_dir: str | None = None) -> DataFrame:
+                   allow_lists: dict | None = None, state_dir: str | None = None,
+                   since: dt.datetime | None = None) -> DataFrame:
     """Daily ingest: compact, allow-list and save each scope's run, then commit cursors.
 
-    Without ``state_dir`` the run starts from empty cursors in a fresh folder.
+    Returns the rows of this run.  Without ``state_dir`` the run starts from
+    empty cursors in a fresh folder; a scope without a cursor reads the events
+    from ``since`` on.
     """
     ev = Catalogue(spark, tables_dir).change_log
     state_dir = state_dir or new_run_dir(spark, "ingest_changes")
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    ing.ingest_batch(spark, ev, state_dir, run_date, allow_lists)
-    return ing.read_ingested(spark, state_dir, run_date).select(*OUT_EVENT)
+    batch = ing.ingest_batch(spark, ev, state_dir, run_date, allow_lists, since=since)
+    return ing.read_ingested(spark, state_dir, run_date, batch_ids=batch).select(*OUT_EVENT)
+
+
+RESUME_SINCE = dt.datetime(2026, 7, 15, tzinfo=dt.timezone.utc)
+
+
+def ingest_changes_resume(spark: SparkSession, tables_dir: str, run_date=None, allow_lists: dict | None = None,
+                          since: dt.datetime = RESUME_SINCE) -> DataFrame:
+    """Ingest only what each scope has not read yet, by the cursors of ``ingest_cursors``.
+
+    A scope's cursor is that of its last commit.  Without one, or after a reset
+    to null, the scope reads the events from ``since`` on.
+    """
+    cat = Catalogue(spark, tables_dir)
+    last = cat.ingest_cursors.groupBy("scope").agg(F.max_by(F.struct("last_seq"), "commit_no").alias("c"))
+    cursors = {r["scope"]: r["last_seq"] for r in last.where(F.col("scope").isin(list(SCOPES))).select("scope", "c.last_seq").collect()}
+    state_dir = new_run_dir(spark, "ingest_changes_resume")
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
+    batch = ing.ingest_batch(spark, cat.change_log, state_dir, run_date, allow_lists, since=since, cursors=cursors)
+    return ing.read_ingested(spark, state_dir, run_date, batch_ids=batch).select(*OUT_EVENT)
 
 
 def ingest_changes_streaming(spark: SparkSession, tables_dir: str, allow_lists: dict | None = None,
-                             state_dir: str | None = None, files: int = 8,
-                             files_per_trigger: int = 2) -> DataFrame:
-    """The ingest as restartable per-scope streams over landed feed files."""
+                             state_dir: str | None = None, files_per_trigger: int = 1000) -> DataFrame:
+    """The ingest as restartable per-scope streams over landed feed files.
+
+    Called again with the same ``state_dir``, it lands and reads only new events.
+    """
     ev = Catalogue(spark, tables_dir).change_log
     state_dir = state_dir or new_run_dir(spark, "ingest_changes_streaming")
     landing = os.path.join(state_dir, "landing")
-    ing.land_feed_files(ev, landing, files)
+    ing.land_feed_files(ev, landing)
     ing.run_streams(spark, landing, state_dir, files_per_trigger=files_per_trigger)
     return ing.read_stream_result(spark, state_dir, allow_lists).select(*OUT_EVENT)
 
 
+def ingest_change_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events of the landed feed pages, the last readable landing of each page.
+
+    Writes the unreadable landings to ``quarantine``, the pages that have no
+    readable landing to ``missing_pages``, and to ``cursor`` the last page
+    before the first of those, up to which the feed is complete.
+    """
+    run_dir = new_run_dir(spark, "ingest_change_pages")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(os.path.join(run_dir, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(run_dir, name))
+
+    landings = save(landed.parse_landings(Catalogue(spark, tables_dir).change_pages), "landings")
+    save(landings.where(~F.col("readable")).select("landing_no", "page_no", "body"), "quarantine")
+    found = landings.groupBy("page_no").agg(F.bool_or("readable").alias("found"))
+    missing = save(found.where(~F.col("found")).select("page_no"), "missing_pages")
+    gap = missing.agg(F.min("page_no").alias("gap")).first()["gap"]
+    complete = landings if gap is None else landings.where(F.col("page_no") < F.lit(gap))
+    save(complete.agg(F.max("page_no").alias("page_no")), "cursor")
+    return landed.page_events(landings)
+
+
 def records_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed keys (not deleted) whose record is missing from its family's table."""
     cat = Catalogue(spark, tables_dir)
@@ -173,5 +222,6 @@ __all__ = [
     "scope_filter", "last_event_per_key", "change_type_filter", "split_deletes", "tombstones",
     "export_deletes", "family_counts", "family_change_counts", "percent_of_max",
     "ingest_summary", "retention_clamped_scan", "changed_records_per_day_approx",
-    "latest_run_scan", "ingest_changes", "ingest_changes_streaming", "records_by_key",
+    "latest_run_scan", "ingest_changes", "ingest_changes_streaming", "ingest_changes_resume",
+    "ingest_change_pages", "records_by_key",
 ]

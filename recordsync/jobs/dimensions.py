@@ -34,6 +34,29 @@ def sync_persons(spark: SparkSession, tables_dir: str, dimension_dir: str | None
     return out.select(*PERSON_COLUMNS)
 
 
+def sync_persons_incremental(spark: SparkSession, tables_dir: str, dimension_dir: str | None = None,
+                             run_ts: dt.datetime = dt.datetime(2026, 8, 1, tzinfo=UTC),
+                             default_since: dt.datetime = DEFAULT_SINCE, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """Bring an existing person dimension up to date with the persons created since its last refresh.
+
+    ``person_dimension`` is the dimension so far; ``upserted`` tells the rows
+    that this run replaced or added.  Without new persons no version is written.
+    """
+    cat = Catalogue(spark, tables_dir)
+    current = cat.person_dimension.select(*PERSON_COLUMNS)
+    since = dm.high_water_mark(current, default_since).first()["since"]
+    new = dm.normalize_person(dm.created_since(cat.persons, since), tenant.locale)
+    batch = (dm.dedupe_by_key(new, ["uuid"], "createdDate").drop("createdDate")
+               .withColumn("ingest_ts", F.lit(run_ts).cast("timestamp")).withColumn("upserted", F.lit(True)))
+    kept = current.withColumn("upserted", F.lit(False))
+    columns = PERSON_COLUMNS[:-1] + ["upserted", "ingest_ts"]
+    if batch.isEmpty():
+        return kept.select(*columns)
+    table = dm.VersionedTable(spark, dimension_dir or os.path.join(new_run_dir(spark, "sync_persons_incremental"), "persons"))
+    table.commit(dm.upsert(kept, batch, ["uuid"]))
+    return table.read().select(*columns)
+
+
 def sync_venues(spark: SparkSession, tables_dir: str, dimension_dir: str | None = None,
                 default_since: dt.datetime = DEFAULT_SINCE, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Refresh the publisher and event dimensions, one table per kind."""
@@ -107,17 +130,17 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_
                      .withColumn("ingest_ts", F.col("createdDate")).drop("createdDate")
                      .withColumn("from_batch", F.lit(False)))
     run_ts = dt.datetime.now(UTC)
-    batch = (persons.where(F.col("createdDate") >= F.lit(batch_from)).drop("createdDate")
-                    .withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
+    batch = (dm.dedupe_by_key(persons.where(F.col("createdDate") >= F.lit(batch_from)), ["uuid"], "createdDate")
+                    .drop("createdDate").withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
                     .withColumn("from_batch", F.lit(True)))
     table = dm.VersionedTable(spark, os.path.join(new_run_dir(spark, "keyed_upsert"), "persons"))
     table.commit(target)
-    table.commit(dm.upsert(table.read(), dm.dedupe_by_key(batch, ["uuid"], "ingest_ts"), ["uuid"]))
+    table.commit(dm.upsert(table.read(), batch, ["uuid"]))
     return table.read().select("uuid", "system_id", "first_name", "last_name", "email", "from_batch",
                                "ingest_ts")
 
 
-__all__ = ["sync_persons", "sync_venues", "sync_organisations", "high_water_mark",
+__all__ = ["sync_persons", "sync_persons_incremental", "sync_venues", "sync_organisations", "high_water_mark",
            "created_since_scan", "created_since_count", "keyed_upsert"]
 
 

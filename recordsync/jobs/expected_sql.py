@@ -20,5 +20,5 @@ def statements() -> dict[str, str]:
 TABLES = (
     "change_log", "research_outputs", "activities", "projects", "awards", "persons",
     "directory_users", "organisations", "venues", "journal_metrics", "base_snapshot",
-    "run_summaries",
+    "run_summaries", "ingest_cursors", "change_pages", "person_dimension",
 )

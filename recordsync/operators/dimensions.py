@@ -94,9 +94,9 @@ def created_since(entities: DataFrame, since, ts_col: str = "createdDate") -> Da
 
 
 def dedupe_by_key(batch: DataFrame, keys, order_col: str) -> DataFrame:
-    """One row per key: the one with the greatest ``order_col``."""
+    """One row per key: the one with the greatest ``order_col``; a row without any comes last."""
     others = [c for c in batch.columns if c not in keys]
-    picked = batch.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_r"))
+    picked = batch.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(order_col)).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
@@ -164,8 +164,8 @@ def sync_dimension(table: VersionedTable, source: DataFrame, normalize, keys,
     else:
         since = high_water_mark(current, default_since).first()["since"]
         batch = created_since(source, since, created_col)
-    rows = normalize(batch).drop(created_col).withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
-    rows = dedupe_by_key(rows, keys, "ingest_ts")
+    rows = dedupe_by_key(normalize(batch), keys, created_col).drop(created_col)
+    rows = rows.withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
     if current is not None:
         if rows.limit(1).count() == 0:
             return current

@@ -45,6 +45,33 @@ def read_change_pages(spark: SparkSession, path: str) -> DataFrame:
         F.col("item.familySystemName").alias("familySystemName"), F.col("item.version").alias("version"))
 
 
+LANDING = ("ARRAY<STRUCT<items: ARRAY<STRUCT<uuid: STRING, changeType: STRING, familySystemName: STRING, "
+           "version: BIGINT>>, end_mark: BOOLEAN>>")
+
+
+def parse_landings(landings: DataFrame) -> DataFrame:
+    """Adds ``items`` and ``readable`` to landings of feed pages (``landing_no, page_no, body``).
+
+    Readable is a body that is one whole JSON object with a list of objects as
+    ``items``.  The parser stops at the end of a value, so each body is read as
+    the first of two list items: text after the page would keep the mark behind
+    it from being the second one.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(', {"end_mark": true}]')), LANDING, strict)
+    items = F.get(pair, F.lit(0))["items"]
+    whole = (F.size(pair) == 2) & F.get(pair, F.lit(1))["end_mark"] & F.forall(items, lambda item: item.isNotNull())
+    return landings.withColumn("items", items).withColumn("readable", F.coalesce(whole, F.lit(False)))
+
+
+def page_events(landings: DataFrame) -> DataFrame:
+    """One row per event of each page's last readable landing, with its place in the page from 1."""
+    pages = landings.where("readable").groupBy("page_no").agg(
+        F.max("landing_no").alias("landing_no"), F.max_by("items", "landing_no").alias("items"))
+    events = pages.select("page_no", "landing_no", F.posexplode("items").alias("pos", "item"))
+    return events.select("page_no", (F.col("pos") + 1).alias("item_pos"), "landing_no", "item.*")
+
+
 def read_paged_collection(spark: SparkSession, path: str, item_schema: str,
                           envelopes=("items", "users")) -> DataFrame:
     """All items of landed pages, one JSON page per file.

@@ -78,6 +78,12 @@ class Catalogue:
         self.tables_dir = tables_dir
         self._tables: dict[str, DataFrame] = {}
 
+    def replacing(self, **tables: DataFrame) -> Catalogue:
+        """The same catalogue with other rows for some tables, such as one run's ``change_log``."""
+        other = Catalogue(self.spark, self.tables_dir)
+        other._tables = {**self._tables, **tables}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from recordsync.operators.identity import directory_index
-from recordsync.sources.landed import read_change_pages, read_directory_csv, read_paged_collection
+from recordsync.sources.landed import page_events, parse_landings, read_change_pages, read_directory_csv, read_paged_collection
 
 
 def write(path, text):
@@ -65,3 +65,21 @@ def test_collection_pages_with_leading_white_space_and_damage(spark):
     write(os.path.join(d, "2.json"), '{"items": [{"uuid": "x"}, {"uu')
     with pytest.raises(Exception):
         read_paged_collection(spark, d, "STRUCT<uuid: STRING>").collect()
+
+
+def test_landings_are_readable_only_as_one_whole_page(spark):
+    """Bodies made up for the test: whole pages first, then damaged ones."""
+    good = ['{"items": []}', ' {"n": {"x": [1]}, "items": [{"uuid": "a", "z": 1}]}\n', '{"items": [{}]}']
+    bad = [None, "", "  ", "null", "oops", "[]", '[{"uuid": "a"}]', "{}", '{"items": null}', '{"items": {"uuid": "a"}}',
+           '{"items": [{"uuid": "a"}, 3]}', '{"items": [null]}', '{"items": [{"uuid": "a"}', '{"items": []} {"items": []}',
+           '{"items": []}, {"items": []}', '{"items": []}]', '{"items": []} x', '{"items": [{"uuid": "a"},]}']
+    rows = spark.createDataFrame([(i, i, b) for i, b in enumerate(good + bad)], "landing_no long, page_no long, body string")
+    parsed = {r.page_no: r.readable for r in parse_landings(rows).collect()}
+    assert [parsed[i] for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)
+
+
+def test_last_readable_landing_of_a_page_counts(spark):
+    rows = [(1, 1, '{"items": [{"uuid": "a"}, {"uuid": "a"}]}'), (2, 1, '{"items": [{"uuid": "b"}, {"uuid": "c"}]}'), (3, 1, '{"items": ['),
+            (4, 2, "lost")]
+    events = page_events(parse_landings(spark.createDataFrame(rows, "landing_no long, page_no long, body string")))
+    assert sorted((r.page_no, r.item_pos, r.landing_no, r.uuid) for r in events.collect()) == [(1, 1, 2, "b"), (1, 2, 2, "c")]

@@ -1,8 +1,10 @@
 """Restart, replay, determinism and plan properties of whole runs."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import recordsync.jobs as jobs
@@ -24,20 +26,65 @@ def expected_ingest(ev):
         "scope", "uuid", "changeType", "familySystemName", "version", "seq")
 
 
-def test_stream_restart_matches_one_batch(spark, sf001):
-    ev = Catalogue(spark, sf001).change_log
+def grown_feed(ev):
+    """The first half of the feed, then all of it, as two landed table folders."""
     mid = ev.approxQuantile("seq", [0.5], 0.0)[0]
+    early, late = fresh("feed-"), fresh("feed-")
+    ev.where(F.col("seq") <= mid).write.parquet(os.path.join(early, "change_log.parquet"))
+    ev.write.parquet(os.path.join(late, "change_log.parquet"))
+    return early, late, mid
+
+
+def test_stream_restart_on_a_grown_feed_matches_one_batch(spark, sf001):
+    ev = Catalogue(spark, sf001).change_log
+    early, late, _ = grown_feed(ev)
     state = fresh("stream-")
-    landing = os.path.join(state, "landing")
-    ing.land_feed_files(ev.where(F.col("seq") <= mid), landing, files=4)
-    ing.run_streams(spark, landing, state)
-    ing.land_feed_files(ev.where(F.col("seq") > mid), landing, files=4, mode="append")
-    ing.run_streams(spark, landing, state)
-    got = ing.read_stream_result(spark, state)
+    for tables in (early, late, late):
+        got = jobs.ingest_changes_streaming(spark, tables, state_dir=state, files_per_trigger=2)
     want = expected_ingest(ev)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_second_ingest_of_a_day_returns_only_its_own_rows(spark, sf001):
+    ev = Catalogue(spark, sf001).change_log
+    early, late, mid = grown_feed(ev)
+    state = fresh("ingest-")
+    first = jobs.ingest_changes(spark, early, "2026-07-30", state_dir=state)
+    second = jobs.ingest_changes(spark, late, "2026-07-30", state_dir=state)
+    assert sorted(first.collect()) == sorted(expected_ingest(ev.where(F.col("seq") <= mid)).collect())
+    assert sorted(second.collect()) == sorted(expected_ingest(ev.where(F.col("seq") > mid)).collect())
+    assert jobs.ingest_changes(spark, late, "2026-07-30", state_dir=state).count() == 0
+
+
+def test_ingest_that_fails_before_its_commit_leaves_nothing(spark, monkeypatch):
+    columns = "seq long, ts string, uuid string, changeType string, familySystemName string, version long"
+    deleted = [(1, "2026-07-01", "a", "DELETE", "Activity", 1)]
+    created = deleted + [(2, "2026-07-02", "a", "CREATE", "Activity", 2)]
+    state = fresh("ingest-")
+
+    def fail(*args):
+        raise RuntimeError("lost before the commit")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ing, "commit_cursors", fail)
+        with pytest.raises(RuntimeError):
+            ing.ingest_batch(spark, spark.createDataFrame(deleted, columns), state, "2026-07-30")
+    # The rerun falls on the next day, and its only record is no longer deleted.
+    ing.ingest_batch(spark, spark.createDataFrame(created, columns), state, "2026-07-31")
+    assert ing.read_ingested(spark, state).count() == 0
+
+
+def test_first_ingest_from_a_start_date_leaves_older_events_for_good(spark):
+    rows = [(1, "2026-07-20", "new", "DELETE", "Activity", 1), (2, "2026-06-01", "late", "DELETE", "Activity", 1)]
+    ev = spark.createDataFrame(rows, "seq long, ts string, uuid string, changeType string, familySystemName string, version long")
+    ev = ev.withColumn("ts", F.col("ts").cast("timestamp"))
+    state = fresh("ingest-")
+    since = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        ing.ingest_batch(spark, ev, state, "2026-07-30", since=since)
+        assert [r.uuid for r in ing.read_ingested(spark, state).collect()] == ["new"]
+
+
 def test_stream_batch_replay_is_idempotent(spark):
     sink = os.path.join(fresh("sink-"), "s")
     rows = spark.createDataFrame([(1, "a", "CREATE", "Award", 1, "Grants"), (2, "a", "UPDATE", "Award", 2, "Grants")],
@@ -200,7 +247,6 @@ def test_missing_run_table_reads_empty_but_other_errors_raise(spark):
     # A deliberately corrupt file, made up for the test.
     with open(os.path.join(bad, "part-0.parquet"), "w") as fh:
         fh.write("not parquet")
-    import pytest
     with pytest.raises(Exception) as err:
         read_table_or_empty(spark, bad, "uuid STRING").count()
     assert not isinstance(err.value, AnalysisException) or "PATH_NOT_FOUND" not in str(err.value)
