@@ -12,7 +12,7 @@ from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, SC
                                Tenant)
 from recordsync.jobs.changes import new_run_dir
 from recordsync.jobs.enrichment import activity_rows, grant_participant_rows
-from recordsync.jobs.exports import deliver, type_slug, write_enriched_research_outputs
+from recordsync.jobs.exports import deliver, research_input, type_slug, write_enriched_research_outputs
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators import changes as ch
 from recordsync.plans import exports as ex
@@ -119,4 +119,52 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
     return _save(spark, out, os.path.join(run_dir, "summary")).orderBy("scope", "status", "type")
 
 
+def _export_keys(research: DataFrame, custom: DataFrame, grants: DataFrame) -> DataFrame:
+    """``export_type, uuid_output, faculty_id, changetype`` of the rows that the templates give."""
+    columns = [ex.text("uuid").alias("uuid_output"), ex.text("faculty_id").alias("faculty_id"), F.col("changeType").alias("changetype")]
+    return (research.select("export_type", *columns)
+            .unionByName(custom.where(F.col("export_type").isNotNull()).select("export_type", *columns))
+            .unionByName(grants.select(F.lit("Award").alias("export_type"), "uuid_output", "faculty_id", "changetype")))
+
+
+def deliver_directory_update(cat: Catalogue, earlier_directory: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """Deliver the export rows that a directory update makes possible, and list those it makes wrong.
+
+    Changed records are resolved with the directory of the last delivery and
+    with today's.  A record and faculty id found with one of them only is
+    returned as ``add`` or ``withdraw``; the added template rows are delivered.
+    """
+    spark = cat.spark
+    run_dir = new_run_dir(spark, "directory_update")
+
+    def inputs(c: Catalogue) -> list[DataFrame]:
+        grants = ex.grant_export(grant_rows(c, tenant), grant_participant_rows(c, tenant), tenant)
+        return [research_input(c, tenant), ex.custom_export_input(activity_rows(c, tenant)), grants]
+
+    today = [_save(spark, df, os.path.join(run_dir, name)) for df, name in
+             zip(inputs(cat), ("research_outputs", "custom_sections", "grants"))]
+    before = _export_keys(*inputs(cat.replacing(directory_users=earlier_directory)))
+    both = _export_keys(*today).withColumn("now", F.lit(True)).unionByName(before.withColumn("now", F.lit(False)))
+    found = both.groupBy("export_type", "uuid_output", "faculty_id").agg(
+        F.bool_or("now").alias("now"), F.bool_and("now").alias("only_now"), F.min("changetype").alias("changetype"))
+    action = F.when(F.col("only_now"), "add").when(~F.col("now"), "withdraw")
+    changes = _save(spark, found.select(action.alias("action"), "export_type", "uuid_output", "faculty_id", "changetype")
+                    .where(F.col("action").isNotNull()), os.path.join(run_dir, "changes"))
+
+    added = changes.where(F.col("action") == "add").select("export_type", "uuid_output", "faculty_id")
+    research, custom, grants = today
+    for export_type in [r["export_type"] for r in added.select("export_type").distinct().collect()]:
+        if export_type == "Award":
+            rows, template = grants, ex.grant_template(tenant)
+        elif export_type in ACTIVITY_EXPORT_TYPES:
+            rows, template = ex.custom_export(custom, export_type, tenant), ex.custom_templates(tenant)[export_type]
+        else:
+            template = ex.research_templates(tenant, export_type)[export_type]
+            rows = ex.research_export(research, export_type, tenant, template)
+        keys = added.where(F.col("export_type") == export_type).drop("export_type")
+        new = rows.join(keys, ["uuid_output", "faculty_id"], "left_semi").select(*rows.columns)
+        deliver(spark, new, template, run_dir, type_slug(export_type))
+    return changes
+
+
 __all__ = ["deliver_scope"]

@@ -195,3 +195,25 @@ def test_always_suffix_gives_lone_projects_their_title(spark, sf001):
     merged = suffix_merge(grant_records(pairs, projects, awards), suffix="always")
     g = normalize_grant(merged, orgs).first()
     assert (g.uuid, g.title, g.typeDisc) == ("P2", "Lone project", "Project")
+
+
+def test_first_load_delivers_snapshot_records_that_no_change_replaces(spark, sf001):
+    """The delivered snapshot rows, worked out record by record."""
+    cat = Catalogue(spark, sf001)
+    faculty = {(r.uuid, r.seq): r.faculty_id for r in jobs.resolve_snapshot_authors(spark, sf001).collect()}
+    types = {r.subtype: r.export_type for r in jobs.classify_subtype(spark, sf001).where("source = 'research_output'").collect()}
+    last = {}
+    for e in cat.change_log.orderBy("seq").collect():
+        last[e.uuid] = e.changeType
+    replaced = {r.uuid for r in jobs.enrich_research_output(spark, sf001).select("uuid").collect()}
+    replaced |= {r.project_uuid or r.award_uuid for r in jobs.pair_grants(spark, sf001).collect()}
+    want = set()
+    for r in cat.base_snapshot.collect():
+        kind = "Award" if r.scope == "Grants" else types.get(r.subtype)
+        if kind and r.uuid not in replaced and last.get(r.uuid) != "DELETE":
+            want |= {(r.scope, kind, r.uuid, r.title or "", faculty[r.uuid, a.seq]) for a in r.authors or []
+                     if a.internal_flag == 1 and (faculty[r.uuid, a.seq] or "").strip()}
+    rows = jobs.first_load_delivery(spark, sf001).collect()
+    assert {(r.scope, r.export_type, r.uuid, r.title, r.faculty_id) for r in rows if r.source == "snapshot"} == want != set()
+    assert not {r.uuid for r in rows if r.source == "snapshot"} & {r.uuid for r in rows if r.source == "delta"}
+    assert {r.changetype for r in rows} == {"CREATE"}
