@@ -3,7 +3,8 @@
 A surrogate is derived from a secret key and the entity, so the same entity gets
 the same surrogate everywhere.  All entities of a corpus are then compared:
 where two would share a surrogate, or one would equal a real entity, the later
-one draws again, so different entities stay different.
+one draws again, so different entities stay different.  From the second redraw
+on surrogates get longer, so that short forms do not run out of them.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ def canonical(kind: str, value: str) -> str:
     return value.casefold() if kind == "email" or kind.startswith("name") else value
 
 
+def neighbours(letter: str) -> list[str]:
+    """Letters of the same script and case."""
+    near = (chr((ord(letter) & ~31) + k) for k in range(32))
+    return [c for c in near if c.isalpha() and c.isupper() == letter.isupper() and c.islower() == letter.islower()]
+
+
 class Draws:
     """A reproducible stream of choices for one entity and attempt."""
 
@@ -65,8 +72,12 @@ class Draws:
         found, self.block = int.from_bytes(self.block[:4], "big"), self.block[4:]
         return found % n
 
-    def like(self, text: str) -> str:
-        """Letters for letters of the same script and case, digits for digits; other characters stay."""
+    def like(self, text: str, more: int = 0) -> str:
+        """Letters for letters of the same script and case, digits for digits; other characters stay.
+
+        ``more`` characters like the last letter or digit are added.
+        """
+        text += more * next((c for c in reversed(text) if c.isdecimal() or c.isalpha() and len(neighbours(c)) > 1), "a")
         out = []
         for c in text:
             if c.isdecimal():
@@ -74,7 +85,7 @@ class Draws:
             elif "a" <= c <= "z" or "A" <= c <= "Z":
                 out.append(chr((97 if c >= "a" else 65) + self.below(26)))
             elif c.isalpha():
-                near = [d for k in range(32) if (d := chr((ord(c) & ~31) + k)).isalpha() and d.isupper() == c.isupper() and d.islower() == c.islower()]
+                near = neighbours(c)
                 out.append(near[self.below(len(near))])
             else:
                 out.append(c)
@@ -100,36 +111,38 @@ def refill(form: str, digits: str) -> str:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """An invented value of the same kind and form."""
-    draw = Draws(key, kind, value, attempt)
+    draw, more = Draws(key, kind, value, attempt), max(0, attempt - 1)
     if kind == "email":
         name, host = value.rsplit("@", 1)
-        *labels, _, top = host.split(".")
+        *labels, domain, top = host.split(".")
         top = top if top.lower() in ("com", "org", "net") else "com"
-        return f"{draw.like(name)}@{'.'.join([*(draw.like(x) for x in labels), 'example', top])}"
+        return f"{draw.like(name)}@{'.'.join([*(draw.like(x) for x in labels), draw.like(domain, more), 'example', top])}"
     if kind == "card":
         old = re.sub(r"\D", "", value)
         new = old[0] + "".join(str(draw.below(10)) for _ in old[2:])
         return refill(value, new + luhn_digit(new))
     if kind == "ip":
         ranges = {1: (1, 9), 2: (10, 90), 3: (100, 155)}
-        return ".".join(str(low + draw.below(n)) for low, n in (ranges[len(x)] for x in value.split(".")))
+        parts = value.split(".")
+        return ".".join(str(low + draw.below(n)) for low, n in (ranges[len(x)] if k >= more else (1, 254) for k, x in enumerate(parts)))
     if kind == "phone":
         code = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
         rest = value[len(code):]
+        rest += more * "0"
         return code + refill(rest, "".join(str((2 + draw.below(8)) if k == 0 else draw.below(10)) for k in range(len(re.findall(r"\d", rest)))))
     if kind.startswith("name"):
         _, script, gender = kind.split(":")
         if script in SCRIPTS:
             _, syllables, endings = SCRIPTS[script]
-            size = max(1, min(4, len(value) // 2 - 1)) + attempt // 4
+            size = max(1, min(4, len(value) // 2 - 1)) + more
             word = "".join(syllables[draw.below(len(syllables))] for _ in range(size)) + endings[gender]
         else:
-            word = draw.like(value.lower())
+            word = draw.like(value.lower(), more)
         return word.upper() if value.isupper() and len(value) > 1 else word.capitalize() if value[:1].isupper() else word
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
         letters = "0123456789ABCDEF" if value.isupper() else "0123456789abcdef"
-        return "".join(letters[draw.below(10)] if c.isdigit() else letters[10 + draw.below(6)] for c in value)
-    return draw.like(value)
+        return "".join(letters[draw.below(10)] if c.isdigit() else letters[10 + draw.below(6)] for c in value + more * value[-1])
+    return draw.like(value, 0 if kind == "national id" else more)
 
 
 def name_kind(word: str, gender: str) -> str:

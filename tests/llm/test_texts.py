@@ -140,6 +140,17 @@ def test_colliding_surrogates_draw_again(spark):
     assert len(found) == 164 and len(new) == 81 == len(set(new.values())) and not set(new.values()) & {t for _, t in rows}
 
 
+def test_short_forms_do_not_run_out_of_surrogates(spark):
+    """Addresses, numbers, names and masked passwords made up for the test: more than their forms have values."""
+    entities = [f"{a}@{b}.com" for a in "abcdefgh" for b in "abcdefghijklmnopqrstuvwxyz"] + [f"{a}@firm{b}.de" for a in "xyz" for b in range(9)]
+    entities += [f"Mr. {a}{b}" for a in "BCDFGHKLMN" for b in "aeiou"] + [f"Mr. {chr(0x4e00 + k)}{chr(0x4e01 + k)}" for k in range(31)]
+    entities += ["password=******", "password=######"]
+    docs = spark.createDataFrame(list(enumerate(entities)), "doc_id long, text string")
+    found = surrogates.replace_personal_data(docs, b"key", run_folder(spark, "t")).collect()
+    new = {r.text.lower() for r in found}
+    assert {r.n_entities for r in found} == {1} and len(new) == len(entities) and not new & {e.lower() for e in entities}
+
+
 def test_surrogates_in_odd_rows(spark, odd_docs):
     found = surrogates.replace_personal_data(odd_docs, b"key", run_folder(spark, "t"))
     assert found.columns == [*odd_docs.columns, "n_entities_"]
