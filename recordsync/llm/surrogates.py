@@ -13,25 +13,42 @@ import hashlib
 import hmac
 import re
 from collections.abc import Callable, Iterator
+from ipaddress import AddressValueError, IPv6Address
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recordsync.llm.batches import map_rows
 from recordsync.llm.tables import run_folder, spare_name, table, written
 
+#: Ways to write phone numbers: with a country code, North American, and national ones with a leading 0.
+PHONES = [r"\+\d{1,3}[ \xa0.-]?(?:\(\d{1,4}\)[ \xa0.-]?)?(?:\d{2,4}(?:[ \xa0./-]?\d{2,4}){1,4}|\d(?:[ \xa0.-]?\d{2,4}){2,4})",
+          r"00[1-9]\d{0,2}[ \xa0.-](?:\(\d{1,4}\)[ \xa0.-]?)?\d{1,4}(?:[ \xa0./-]?\d{2,4}){1,4}",
+          r"(?:1[ \xa0.-]?)?(?:\(\d{3}\)[ \xa0.-]?|\d{3}[.-])\d{3}[ \xa0.-]\d{4}",
+          r"(?:1[ \xa0.-])?[2-9]\d\d[ \xa0][2-9]\d\d[ \xa0.-]\d{4}",
+          r"0[1-9]\d{0,3}(?P<gap>[ \xa0.-])\d{2,4}(?:(?P=gap)\d{2,4}){1,4}",
+          r"(?:\(0[1-9]\d{0,4}\)[ \xa0]?|0[1-9]\d{1,4}[ \xa0/-])\d{3,8}(?:[ \xa0-]\d{2,4}){0,3}",
+          r"(?<!ISBN )(?<!ISBN: )(?<!ISBN-10 )(?<!ISBN-10: )0[1-9]\d{8,9}"]
+#: Characters of an IBAN by country.
+IBAN_SIZES = {x[:2]: int(x[2:]) for x in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 "
+    "GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 "
+    "MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 "
+    "TN24 TR26 UA29 VA22 VG24 XK20").split()}
 #: What is looked for.  Group ``v`` is the part that is replaced, where it is not the whole.
 PATTERNS = {
     "email": re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}"),
     "card": re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"),
-    "phone": re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[.-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])"),
+    "ipv6": re.compile(r"(?<![\w.])(?<![0-9A-Fa-f:]:)(?:[0-9A-Fa-f]{0,4}:){2,7}(?:\d{1,3}(?:\.\d{1,3}){3}|[0-9A-Fa-f]{1,4}|(?<=::))(?!\w|:[\w:]|\.\d)"),
+    "iban": re.compile(r"(?<![\w-])[A-Z]{2}\d{2}(?:[ \xa0-]?[A-Z0-9]{4}){2,7}(?:[ \xa0-]?[A-Z0-9]{1,3})?"),
+    "phone": re.compile(rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w-])"),
     "national id": re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "access key": re.compile(r"\b(?:AKIA|ASIA)(?P<v>[0-9A-Z]{16})\b"),
     "secret": re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<v>[^\s\"',;]{6,})"),
 }
 #: A text without a sign of this kind cannot hold the entity, which spares the search.
 DIGIT = re.compile(r"\d")
-SIGNS = {"email": lambda text: "@" in text, "access key": lambda text: "IA" in text, "secret": lambda text: "=" in text or ":" in text}
+SIGNS = {"email": lambda text: "@" in text, "ipv6": lambda text: "::" in text or text.count(":") > 5, "access key": lambda text: "IA" in text, "secret": lambda text: "=" in text or ":" in text}
 #: Courtesy titles that introduce a name, by the gender they tell.
 TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Sra", "Señora", "Srta", "госпожа", "г-жа", "Κυρία", "κα"],
           "m": ["Mr", "Mister", "Herr", "Herrn", "Monsieur", "Sr", "Señor", "господин", "г-н", "Κύριος", "κ"]}
@@ -50,6 +67,10 @@ def canonical(kind: str, value: str) -> str:
     """What ways of writing one entity have in common: digits of numbers, letters whatever their case."""
     if kind in ("phone", "card", "national id"):
         return re.sub(r"\D", "", value)
+    if kind == "iban":
+        return re.sub(r"[ \xa0-]", "", value)
+    if kind == "ipv6":
+        return IPv6Address(value).packed.hex()
     return value.casefold() if kind == "email" or kind.startswith("name") else value
 
 
@@ -103,6 +124,36 @@ def is_card(value: str) -> bool:
     return 13 <= len(digits) <= 19 and (digits[0] in "3456" or luhn_digit(digits[:-1]) == digits[-1])
 
 
+def is_ipv6(value: str) -> bool:
+    """Tells addresses from times, hardware addresses and qualified names such as ``a::b``."""
+    try:
+        return IPv6Address(value).packed != bytes(16) and (DIGIT.search(value) is not None or value.count(":") > 3)
+    except AddressValueError:
+        return False
+
+
+def is_phone(value: str) -> bool:
+    """Tells national numbers from dates and short numbers with a leading 0."""
+    size = len(re.sub(r"\D", "", value))
+    return 9 <= size <= 12 if re.match(r"\(?0[1-9]", value) else size >= 10 or not value.startswith("00")
+
+
+def iban_length(found: str, after: str) -> int:
+    """How much of the found characters is an IBAN of its country's size; 0 if none."""
+    ends = [k + 1 for k, c in enumerate(found) if c.isalnum()]
+    size = IBAN_SIZES.get(found[:2], len(ends) + 1)
+    if size > len(ends) or (found + after)[ends[size - 1]:][:1].isalnum():
+        return 0
+    return ends[size - 1]
+
+
+def iban_checked(value: str) -> str:
+    """The account number with check digits that make it valid."""
+    plain = canonical("iban", value)
+    rest = int("".join(str(int(c, 36)) for c in plain[4:] + plain[:2] + "00")) % 97
+    return f"{value[:2]}{98 - rest:02}{value[4:]}"
+
+
 def refill(form: str, digits: str) -> str:
     """Put new digits where the form has digits."""
     new = iter(digits)
@@ -125,8 +176,18 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         ranges = {1: (1, 9), 2: (10, 90), 3: (100, 155)}
         parts = value.split(".")
         return ".".join(str(low + draw.below(n)) for low, n in (ranges[len(x)] if k >= more else (1, 254) for k, x in enumerate(parts)))
+    if kind == "ipv6":
+        old = canonical(kind, value)
+        groups = [old[k:k + 4] for k in range(0, 32, 4)]
+        first = next(k for k, x in enumerate(groups) if x != "0000")
+        new = [x if k == first < 7 or x == "0000" and k < 8 - more else f"{1 + draw.below(0xffff):04x}" for k, x in enumerate(groups)]
+        address = str(IPv6Address(":".join(new)))
+        return address.upper() if value.isupper() else address
+    if kind == "iban":
+        return iban_checked(value[:4] + draw.like(value[4:]))
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
+        # Country codes and the leading 0 or 1 of national numbers stay.
+        code = re.match(r"\+1|(?:\+\d{1,3}|00[1-9]\d{0,2}|1)(?=[ \xa0.(-])|\(?0(?!0)|", value)[0]
         rest = value[len(code):]
         rest += more * "0"
         return code + refill(rest, "".join(str((2 + draw.below(8)) if k == 0 else draw.below(10)) for k in range(len(re.findall(r"\d", rest)))))
@@ -164,6 +225,12 @@ def entities(text: str) -> list[tuple[int, int, str]]:
                 span = m.span("v") if "v" in pattern.groupindex else m.span()
                 if kind == "card" and not is_card(m[0]) or kind == "ip" and any(int(x) > 255 for x in m[0].split(".")):
                     continue
+                if kind == "phone" and not is_phone(m[0]) or kind == "ipv6" and not is_ipv6(m[0]):
+                    continue
+                if kind == "iban":
+                    if not (size := iban_length(m[0], text[m.end():m.end() + 1])):
+                        continue
+                    span = m.start(), m.start() + size
                 found.append((*span, kind))
     names: dict[str, str] = {}
     for m in NAME.finditer(text):

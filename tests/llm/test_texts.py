@@ -131,6 +131,29 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert surrogates.replace_entities("Plain words, 12.5 percent of 2024-01-02.", stand_in)[1] == 0
 
 
+#: Numbers and addresses made up for the test.
+WRITTEN = {"phone": ["(743) 555 3824", "743 555 3824", "1-743-555-3824", "1 (743) 555-3824", "020 7946 0958", "01 42 68 53 00", "(030) 123456 78",
+                     "0171/1234567", "07911 123456", "07911123456", "+33 1 42 68 53 00", "0049 30 1234567", "743-555-3824", "+1 (743) 555-3824"],
+           "ipv6": ["2001:db8:0:12:a:b:c:1", "2001:db8::8a2e:370:7334", "fe80::1", "::ffff:10.1.2.3"],
+           "iban": ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034", "NO93 8601 1117 947"]}
+
+
+@pytest.mark.parametrize("kind, value", [(kind, v) for kind, values in WRITTEN.items() for v in values])
+def test_ways_of_writing_are_found_whole(kind, value):
+    for text in (f"Use {value} or write.", f"({value})", f"At {value}, BIC follows", f"{value} BIC", f"IP:{value}: up"):
+        at = text.index(value)
+        assert surrogates.entities(text) == [(at, at + len(value), kind)]
+    for attempt in range(12):
+        new = surrogates.surrogate(b"key", kind, value, attempt)
+        assert new != value and (attempt > 1 or [(0, len(new), kind)] == surrogates.entities(new))
+
+
+def test_other_numbers_are_left_alone():
+    text = ("On 01.02.2024 12:30:45 and 2024-01-02T03:04:05.123456, 1 234 567 890 of 007 or 01-02-2024; std::vector, a::b, 00:1a:2b:3c:4d:5e, "
+            "10:20:30, ISBN-10: 0306406152, DE12 3456, MODEL AB12 3456 7890 1234, 05.1234567 and 0.123456789 at 100 200 3000.")
+    assert [text[a:b] for a, b, _ in surrogates.entities(text)] == []
+
+
 def test_colliding_surrogates_draw_again(spark):
     """Addresses of single digits leave few stand-ins, so many collide."""
     rows = [(k, f"host {a}.{b}.1.1 up") for k, (a, b) in enumerate((a, b) for a in range(1, 10) for b in range(1, 10))]
