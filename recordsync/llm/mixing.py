@@ -90,13 +90,13 @@ def fit_rates(posteriors: DataFrame, shares: np.ndarray, max_steps: int = 20, to
     return rate_after(steps, n)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str, whole_within: float = 0.05) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str) -> DataFrame:
     """Every row's domains, rate and number of copies to take.
 
     Returns ``doc_id, text_hash, n_tokens, posterior, rate, copies``.
-    ``copies`` is the rate rounded up or down by a hash of the document, so
-    that the tokens come out right on average; rates within ``whole_within`` of
-    a whole number are taken as that number.  Null and empty texts have no
+    ``copies`` is the rate rounded up or down by a hash of the document,
+    however near a whole number it is, so that the tokens come out right on
+    average and rare domains do not vanish.  Null and empty texts have no
     tokens and get a rate like others.  Repeated rows get equal rates.  A
     domain without documents stays empty.  Other columns are ignored; an empty
     table gives an empty one.
@@ -106,8 +106,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     shares = np.array([targets[d] for d in domains]) / sum(targets.values())
     rated = posteriors.withColumn("rate", fit_rates(posteriors, shares))
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = F.when(F.abs(F.col("rate") - F.round("rate")) <= whole_within, F.round("rate")).otherwise(F.floor(F.col("rate") + draw))
-    return rated.withColumn("copies", copies.cast("int"))
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def take_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str) -> DataFrame:

@@ -255,3 +255,14 @@ def test_mixture_reaches_its_targets(spark, labelled_corpus, odd_docs):
     assert taken.columns == docs.columns and counts["clean"] >= 430 and counts["toxic"] < 110 > counts["poor"]
     assert mixing.mix_documents(odd_docs, mixing.label_domains(labels), targets, run_folder(spark, "t")).count() == len(ODD)
     assert mixing.take_mixture(odd_docs.limit(0), mixing.label_domains(labels), targets, run_folder(spark, "t")).count() == 0
+
+
+def test_domains_with_small_rates_do_not_vanish(spark, monkeypatch):
+    """A third of the tokens is toxic and a fiftieth is wanted: a rate of 0.04."""
+    toxic = (F.col("id") % 3 == 0).cast("double")
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text_hash"), F.lit(100).cast("long").alias("n_tokens"),
+                                      F.array(1 - toxic, toxic).alias("posterior"))
+    monkeypatch.setattr(mixing, "domain_posteriors", lambda *_: rows)
+    copies = mixing.mix_documents(rows, rows, {"clean": 0.98, "toxic": 0.02}, "").groupBy(F.col("posterior")[1].alias("toxic")).agg(F.sum("copies"))
+    taken = dict(copies.collect())
+    assert taken[1] / sum(taken.values()) == pytest.approx(0.02, abs=0.003) and taken[0] == pytest.approx(20_000, rel=0.01)
