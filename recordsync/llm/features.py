@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
+import sys
 import zlib
+from array import array
 
 import numpy as np
 
 #: Places that features are hashed to.
-N_FEATURES = 1 << 15
+N_FEATURES = 1 << 16
 #: Words whose features a worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
 MARKS = re.compile(r"\W+$")
-_known: dict[str, tuple[int, ...]] = {}
+#: Longer runs without white space count by their parts, not as words.
+LONGEST_WORD = 30
+#: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def place(feature: str) -> int:
@@ -20,25 +25,46 @@ def place(feature: str) -> int:
 
 
 def word_features(word: str) -> tuple[int, ...]:
-    """A word's first letters, whatever their case, and how it is written."""
+    """The whole word and its first letters, whatever their case, and how it is written.
+
+    Long runs and scripts without spaces give all their overlapping parts of
+    two and four characters instead.
+    """
     marks = MARKS.search(word)
     form = "A" if word.isupper() and len(word) > 2 else "a"
-    return place("w:" + word[:5].lower()), place(f"f:{form}{marks[0][:3] if marks else ''}")
+    written = place(f"f:{form}{marks[0][:3] if marks else ''}")
+    low = word.lower()
+    if len(word) > LONGEST_WORD or not word.isascii() and UNSPACED.search(word):
+        parts = {low[k:k + n] for n in (2, 4) for k in range(max(1, len(low) - n + 1))}
+        return *{place("g:" + part) for part in parts}, written
+    whole = low[:marks.start()] if marks and marks.start() else low
+    return (place("w:" + low[:5]), place("v:" + whole), written) if len(whole) > 5 else (place("w:" + low[:5]), written)
+
+
+class KnownWords(dict):
+    """Packed places of words, found when first asked for; long runs are not remembered."""
+
+    def __missing__(self, word: str) -> bytes:
+        places = array("H", word_features(word))
+        if sys.byteorder == "big":
+            places.byteswap()
+        if len(word) <= LONGEST_WORD:
+            self[word] = places.tobytes()
+        return places.tobytes()
+
+
+_known = KnownWords()
 
 
 def text_features(text: str | None) -> np.ndarray:
     """Places of the features that occur in a whole text, in order and without repeats."""
     words = (text or "").split()
-    distinct, found = set(words), set()
+    distinct = set(words)
     if len(_known) > REMEMBERED_WORDS:
         _known.clear()
-    for word in distinct:
-        places = _known.get(word)
-        if places is None:
-            places = _known[word] = word_features(word)
-        found.update(places)
-    found.add(place(f"r:{10 * len(distinct) // max(1, len(words))}"))
-    return np.sort(np.fromiter(found, "<u2", len(found)))
+    ratio = place(f"r:{10 * len(distinct) // max(1, len(words))}")
+    found = np.sort(np.frombuffer(b"".join(map(_known.__getitem__, distinct)) + ratio.to_bytes(2, "little"), "<u2"))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def layout_features(text: str | None, **fields: object) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordsync.llm import cotraining, mixing, near_duplicates, packing, quality_rules, records, surrogates
+from recordsync.llm import cotraining, features, mixing, near_duplicates, packing, quality_rules, records, surrogates
 from recordsync.llm.tables import run_folder
 from recordsync.llm.tokens import default_tokenizer, encoder, tokenizer_definition
 
@@ -266,3 +266,15 @@ def test_domains_with_small_rates_do_not_vanish(spark, monkeypatch):
     copies = mixing.mix_documents(rows, rows, {"clean": 0.98, "toxic": 0.02}, "").groupBy(F.col("posterior")[1].alias("toxic")).agg(F.sum("copies"))
     taken = dict(copies.collect())
     assert taken[1] / sum(taken.values()) == pytest.approx(0.02, abs=0.003) and taken[0] == pytest.approx(20_000, rel=0.01)
+
+
+@pytest.mark.parametrize("letters, gap, telling", [(range(0x4e00, 0x4f00), "", "\u6bd2\u8349\u836f"), (range(0x0e01, 0x0e2f), "", "\u0e40\u0e41\u0e42\u0e43\u0e44"),
+                                                   (range(0x61, 0x7b), " ", " internally ")])
+def test_passages_anywhere_in_a_text_are_learnt(letters, gap, telling):
+    """Texts of random letters made up for the test; half hold a telling passage in their middle."""
+    draw = random.Random(8)
+    texts = [gap.join("".join(chr(draw.choice(letters)) for _ in range(6)) for _ in range(12)) for _ in range(600)]
+    texts = [t[:40] + (telling if k % 2 else " international " if gap else "") + t[40:] for k, t in enumerate(texts)]
+    rows = [features.text_features(t).tobytes() for t in texts]
+    found = features.predict(rows[400:], *features.fit_softmax(rows[:400], np.arange(400) % 2, 2))
+    assert (found.argmax(axis=1) == np.arange(400, 600) % 2).mean() > 0.95
