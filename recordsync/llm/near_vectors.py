@@ -14,7 +14,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recordsync.llm.batches import map_rows
 from recordsync.llm.components import connected_components
@@ -37,6 +37,11 @@ def unit_vector(values: list[float | None] | None) -> bytes | None:
     return (x / np.sqrt(x @ x)).tobytes()
 
 
+def pivots_of_size(vectors: DataFrame, size: int, wanted: int) -> DataFrame:
+    """The first ``wanted`` vectors of ``size`` bytes by a hash; each partition hands on no more than that many."""
+    return vectors.select("vector").where(F.octet_length("vector") == size).orderBy(F.xxhash64("vector"), "vector").limit(wanted)
+
+
 def choose_pivots(vectors: DataFrame, n_vectors: int, max_pivots: int) -> dict[int, np.ndarray]:
     """A sample of distinct vectors by a hash, for each length that vectors have.
 
@@ -44,12 +49,9 @@ def choose_pivots(vectors: DataFrame, n_vectors: int, max_pivots: int) -> dict[i
     ``max_pivots``: more pivots keep the lists short as the table grows.
     """
     wanted = int(min(max_pivots, max(128, n_vectors ** 0.5 / 2)))
-    size = F.octet_length("vector")
-    rank = F.row_number().over(Window.partitionBy(size).orderBy(F.xxhash64("vector"), "vector"))
-    found: dict[int, list[np.ndarray]] = {}
-    for (vector,) in vectors.select("vector", rank.alias("rank")).where(F.col("rank") <= wanted).select("vector").collect():
-        found.setdefault(len(vector), []).append(np.frombuffer(vector))
-    return {size: np.stack(sorted(v, key=lambda x: x.tobytes())) for size, v in found.items()}
+    sizes = [size for size, in vectors.select(F.octet_length("vector")).distinct().collect()]
+    found = {size: [vector for vector, in pivots_of_size(vectors, size, wanted).collect()] for size in sizes}
+    return {size: np.stack([np.frombuffer(x) for x in sorted(map(bytes, v))]) for size, v in found.items()}
 
 
 def nearest_pivots(rows: Iterator[tuple], pivots: dict[int, np.ndarray]) -> Iterator[tuple]:

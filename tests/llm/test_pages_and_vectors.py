@@ -6,6 +6,7 @@ import io
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordsync.llm import near_vectors, url_filters, warc
 from recordsync.llm.components import connected_components
@@ -77,3 +78,13 @@ def test_urls_follow_rules_then_the_link_graph(spark):
                      3: ("bad.test", "/", "bad.test/", "block"), 4: ("spam.example", "/p", None, "block"), 5: ("friend.org", "/q", None, "allow"),
                      6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("good.test", "", None, "block")}
     assert url_filters.filter_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules, run_folder(spark, "t")).count() == 0
+
+
+def test_many_pivots_are_chosen_within_partitions(spark, monkeypatch):
+    """No task ranks the whole table, however many pivots are wanted."""
+    vectors = spark.range(3000).select(F.encode(F.lpad(F.col("id").cast("string"), 16, "0"), "utf-8").alias("vector"))
+    plans, collect = [], type(vectors).collect
+    monkeypatch.setattr(type(vectors), "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    pivots = near_vectors.choose_pivots(vectors, 3000 ** 2, 4096)
+    assert {size: len(v) for size, v in pivots.items()} == {16: 1500}
+    assert any("TakeOrderedAndProject(limit=1500" in p for p in plans) and not any("Window" in p for p in plans)
