@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from recordsync.llm.batches import map_rows
 from recordsync.llm.features import fit_softmax, predict, text_features
 from recordsync.llm.tables import run_folder, spare_name, table, written
+from recordsync.llm.tokens import default_tokenizer, encoder, tokenizer_definition
 
 #: Shares of all tokens by domain.
 TARGETS = {"clean": 0.9, "poor": 0.05, "toxic": 0.05}
@@ -28,16 +29,20 @@ def label_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], folder: str, max_training_rows: int = 10_000) -> DataFrame:
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], folder: str, tokenizer: str,
+                      max_training_rows: int = 10_000) -> DataFrame:
     """``doc_id, text_hash, n_tokens, posterior`` for every row, in the order of ``domains``.
 
     The classifier is fitted on at most ``max_training_rows`` labelled
-    documents, chosen by a hash.  Tokens are words between white space.
+    documents, chosen by a hash.  Tokens are those of the tokenizer file, as in
+    packing.
     """
+    definition = tokenizer_definition(tokenizer)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        coder = encoder(definition)
         for doc_id, text, text_hash in rows:
-            yield doc_id, text_hash, len((text or "").split()), text_features(text).tobytes()
+            yield doc_id, text_hash, len(coder.encode(text)) // 4 if text else 0, text_features(text).tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")))
     rows = written(map_rows(texts, describe, "doc_id long, text_hash long, n_tokens long, words binary", lambda row: 100 + len(row[3])), f"{folder}/features")
@@ -90,7 +95,7 @@ def fit_rates(posteriors: DataFrame, shares: np.ndarray, max_steps: int = 20, to
     return rate_after(steps, n)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every row's domains, rate and number of copies to take.
 
     Returns ``doc_id, text_hash, n_tokens, posterior, rate, copies``.
@@ -102,16 +107,16 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     table gives an empty one.
     """
     domains = sorted(targets)
-    posteriors = domain_posteriors(docs, labelled, domains, folder)
+    posteriors = domain_posteriors(docs, labelled, domains, folder, tokenizer or default_tokenizer())
     shares = np.array([targets[d] for d in domains]) / sum(targets.values())
     rated = posteriors.withColumn("rate", fit_rates(posteriors, shares))
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
-def take_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str) -> DataFrame:
+def take_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str, tokenizer: str | None = None) -> DataFrame:
     """The documents as often as the mixture takes them, all columns kept."""
-    mixed = mix_documents(docs, labelled, targets, folder)
+    mixed = mix_documents(docs, labelled, targets, folder, tokenizer)
     chosen = written(mixed.where("copies > 0").select(F.coalesce("doc_id", F.lit(0)).alias("mix_id"), F.col("text_hash").alias("mix_hash"), "copies")
                      .dropDuplicates(["mix_id", "mix_hash"]), f"{folder}/copies")
     columns, key, number, copies = docs.columns, spare_name(docs, "text_hash"), spare_name(docs, "number"), spare_name(docs, "copies")

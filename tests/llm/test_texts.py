@@ -278,3 +278,11 @@ def test_passages_anywhere_in_a_text_are_learnt(letters, gap, telling):
     rows = [features.text_features(t).tobytes() for t in texts]
     found = features.predict(rows[400:], *features.fit_softmax(rows[:400], np.arange(400) % 2, 2))
     assert (found.argmax(axis=1) == np.arange(400, 600) % 2).mean() > 0.95
+
+
+def test_mixture_counts_the_tokens_that_packing_makes(spark, labelled_corpus):
+    texts = ["\u4f60\u597d\u4e16\u754c" * 50, "Two words.", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    mixed = mixing.mix_documents(docs, mixing.label_domains(labelled_corpus[1]), {"clean": 0.9, "toxic": 0.1}, run_folder(spark, "t"))
+    whole = encoder(tokenizer_definition(default_tokenizer())).tokenizer
+    assert {r.doc_id: r.n_tokens for r in mixed.collect()} == {k: len(whole.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
