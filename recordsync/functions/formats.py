@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from recordsync.config import GRANT_ROLE_LABELS, MONTH_NAMES, RESEARCH_ROLE_LABELS
 from recordsync.functions.text import (blank, col, join_nn, literal_map, missing_text, strip,
-                                       stripped_or_null)
-
-INTEGRAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+                                       stripped_or_null, to_int, whole_number_text)
 
 
 def status_item(statuses) -> Column:
@@ -104,9 +102,8 @@ def grant_role_label(role) -> Column:
 def normalize_id(value) -> Column:
     """Stripped id; integral numbers as plain integers ('007' -> 7, '12.0' -> 12); blank -> null."""
     s = strip(col(value).cast("string"))
-    exact = F.when(s.rlike(INTEGRAL_TEXT), s.try_cast("decimal(38,6)"))
-    as_int = F.when(exact % 1 == 0, exact.cast("decimal(38,0)").cast("string"))
-    return F.when(s != "", F.coalesce(as_int, s))
+    # Only text with an exponent or without a leading digit, such as 1e3 or .0, needs reading as a number.
+    return F.when(s != "", F.coalesce(whole_number_text(s), F.when(s.rlike(r"[eE]|^[+-]?\."), to_int(s).cast("string")), s))
 
 
 def composite_record_id(record_id, faculty_id) -> Column:
@@ -165,14 +162,12 @@ def peer_review_label(value) -> Column:
 
 def count_text(value) -> Column:
     """An integer with thousands separators; '0' when unreadable."""
-    from recordsync.functions.text import to_int
     n = to_int(value)
     return F.coalesce(F.format_number(n, 0), F.lit("0"))
 
 
 def rate_text(numerator, denominator) -> Column:
     """A percentage with one decimal, half to even on the exact value; 'n/a' if undefined."""
-    from recordsync.functions.text import to_int
     num = to_int(numerator).cast("decimal(38,0)")
     den = to_int(denominator).cast("decimal(38,0)")
     # Tenths of a percent in whole numbers; what is left over decides the rounding.

@@ -68,10 +68,20 @@ def to_number(c) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+
+
+def whole_number_text(c) -> Column:
+    """The plain digits of stripped text such as ``007`` or ``-12.0``, of any length; null for other text."""
+    s = strip(col(c).cast("string"))
+    digits = F.regexp_replace(F.regexp_replace(s, r"^\+|\..*$", ""), r"^(-?)0+(?=[0-9])", "$1")
+    return F.when(s.rlike(WHOLE_TEXT), F.when(digits == "-0", "0").otherwise(digits))
+
+
 def to_int(c) -> Column:
-    """Text read as an integer: digits, or an integral number such as ``7.0``."""
-    d = to_number(c)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    """Text read as an integer: digits, or an integral number such as ``7.0`` or ``1e3``."""
+    whole, d = whole_number_text(c), to_number(c)
+    return F.when(whole.isNotNull(), whole.try_cast("long")).when(d == F.floor(d), d.try_cast("long"))
 
 
 def localized(c, locale: str) -> Column:

@@ -19,7 +19,7 @@ from recordsync.operators import changes as ch
 from recordsync.sources import landed
 from recordsync.session import output_path
 from recordsync.sources.csv_files import write_deletes_csv
-from recordsync.sources.run_tables import latest_run
+from recordsync.sources.run_tables import latest_run, write_runs
 from recordsync.sources.tables import Catalogue
 from recordsync.functions.text import utc_date
 from recordsync.streaming import ingest as ing
@@ -124,8 +124,8 @@ def latest_run_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed as daily run tables, then read only the newest run."""
     ev = Catalogue(spark, tables_dir).change_log
     path = os.path.join(new_run_dir(spark, "latest_run_scan"), "change_runs")
-    (ev.select("seq", "uuid", "changeType", "familySystemName", utc_date("ts").alias("run_date"))
-       .hint("rebalance", "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path))
+    runs = ev.select("seq", "uuid", "changeType", "familySystemName", utc_date("ts").alias("run_date"), F.lit("0").alias("batch_id"))
+    write_runs(runs.hint("rebalance", "run_date"), path, runs.select("run_date", "batch_id").distinct())
     schema = "seq BIGINT, uuid STRING, changeType STRING, familySystemName STRING"
     return latest_run(spark, path, schema).select("run_date", "seq", "uuid", "changeType",
                                                    "familySystemName")

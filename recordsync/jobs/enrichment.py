@@ -35,8 +35,9 @@ def run_date_of(change_log: DataFrame):
 def write_and_read(spark: SparkSession, df: DataFrame, job: str, table: str, run_date) -> DataFrame:
     """Write ``df`` as the run's table (nested values as JSON) and read it back."""
     path = os.path.join(new_run_dir(spark, job), table)
-    write_run_table(en.storage_ready(df), path, run_date, "0")
-    return spark.read.parquet(path)
+    ready = en.storage_ready(df)
+    write_run_table(ready, path, run_date, "0")
+    return spark.read.schema(ready.schema).parquet(path)
 
 
 MAIN_COLUMNS = ["uuid", "systemId", "changeType", "subtype", "title", "scopus_id", "status",

@@ -93,6 +93,22 @@ def changed_records(events: DataFrame, families, keep_deletes: bool = False) ->
     return last if keep_deletes else last.where(~is_delete())
 
 
+def with_arrival_date(events: DataFrame) -> DataFrame:
+    """Add ``run_date``, the latest UTC date of ``ts`` among the events up to each one's ``seq``.
+
+    A late event so belongs to the day on which it turns up.  The date can only
+    rise where a day is seen for the first time, so each day's first event (one
+    row per calendar date) decides for all others, and the feed needs no order.
+    """
+    firsts = events.groupBy(utc_date("ts").alias("day")).agg(F.min("seq").alias("seq")).where("day is not null").orderBy("seq").collect()
+    rises: list = []
+    for first in firsts:
+        if not rises or first["day"] > rises[-1]["day"]:
+            rises.append(first)
+    days, seqs = (F.array(*[F.lit(r[c]) for r in rises]).cast(kind) for c, kind in (("day", "array<date>"), ("seq", "array<bigint>")))
+    return events.withColumn("run_date", F.get(days, F.size(F.filter(seqs, lambda s: s <= F.col("seq"))) - 1))
+
+
 def family_counts(events: DataFrame) -> DataFrame:
     return (events.groupBy("familySystemName").agg(F.count(F.lit(1)).alias("events"))
             .orderBy(F.desc("events")))

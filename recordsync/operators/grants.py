@@ -58,33 +58,34 @@ def project_awards(projects: DataFrame, awards: DataFrame) -> DataFrame:
     return ex.join(awards.select(F.col("uuid").alias("award_uuid")), "award_uuid", "left_semi").distinct()
 
 
-def pair_grants(changed: DataFrame, projects: DataFrame, awards: DataFrame) -> DataFrame:
+def pair_grants(changed: DataFrame, projects: DataFrame, awards: DataFrame, by: tuple = ()) -> DataFrame:
     """Pair each changed project or award with its counterpart.
 
     ``changed`` holds ``uuid, changeType, familySystemName`` of non-deleted
     last events.  A project pairs with every existing award of its clusters
     (or none); an award pairs with its cluster's project (or none).  When both
-    sides changed, the project's change type wins.
+    sides changed, the project's change type wins.  With ``by`` (columns of
+    ``changed``, such as the run's date) each run's changes are paired apart.
     """
     cp = changed.where(F.col("familySystemName") == "Project").join(
         projects.select("uuid"), "uuid", "left_semi")
     ca = changed.where(F.col("familySystemName") == "Award").join(
         awards.select("uuid"), "uuid", "left_semi")
     links = project_awards(projects.join(cp.select("uuid"), "uuid", "left_semi"), awards)
-    p_rows = (cp.select(F.col("uuid").alias("project_uuid"), "changeType")
+    p_rows = (cp.select(*by, F.col("uuid").alias("project_uuid"), "changeType")
                 .join(links, "project_uuid", "left")
-                .select("project_uuid", "award_uuid", "changeType",
+                .select(*by, "project_uuid", "award_uuid", "changeType",
                         F.lit("Project").alias("trigger_family"), F.lit(0).alias("_rank")))
     a_links = link_award_to_project(awards.join(ca.select("uuid"), "uuid", "left_semi"), projects,
                                     only_own_clusters=True)
-    a_rows = (ca.select(F.col("uuid").alias("award_uuid"), "changeType")
+    a_rows = (ca.select(*by, F.col("uuid").alias("award_uuid"), "changeType")
                 .join(a_links, "award_uuid", "left")
-                .select("project_uuid", "award_uuid", "changeType",
+                .select(*by, "project_uuid", "award_uuid", "changeType",
                         F.lit("Award").alias("trigger_family"), F.lit(1).alias("_rank")))
     both = p_rows.unionByName(a_rows)
     win = F.min_by(F.struct("changeType", "trigger_family"), "_rank")
-    return both.groupBy("project_uuid", "award_uuid").agg(win.alias("_w")).select(
-        "project_uuid", "award_uuid", F.col("_w.changeType").alias("changeType"),
+    return both.groupBy(*by, "project_uuid", "award_uuid").agg(win.alias("_w")).select(
+        *by, "project_uuid", "award_uuid", F.col("_w.changeType").alias("changeType"),
         F.col("_w.trigger_family").alias("trigger_family"))
 
 
@@ -95,9 +96,9 @@ def grant_records(pairs: DataFrame, projects: DataFrame, awards: DataFrame) -> D
     return pairs.join(p, "project_uuid", "left").join(a, "award_uuid", "left")
 
 
-def grant_participant_list(with_records: DataFrame) -> DataFrame:
+def grant_participant_list(with_records: DataFrame, by: tuple = ()) -> DataFrame:
     """``grant_uuid, award_uuid, changeType, people``: project participants, else award holders."""
     proj_list = F.col("project").getField("participants")
     return with_records.select(
-        F.coalesce("project_uuid", "award_uuid").alias("grant_uuid"), "award_uuid", "changeType",
+        *by, F.coalesce("project_uuid", "award_uuid").alias("grant_uuid"), "award_uuid", "changeType",
         F.coalesce(proj_list, F.col("award").getField("awardHolders")).alias("people"))

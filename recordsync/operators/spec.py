@@ -20,9 +20,9 @@ Actions (``type`` key):
 * ``concat_fields`` {fields, separator, to} - join non-blank fields.
 * ``join_from_list`` {value_path | value_paths, item_separator, separator,
   dedupe, to} - join a value of every item.
-* ``lookup_from_dataframe`` {reference, lookup_key, value_column, default, to}
-  - left join to a named context table, reduced first to one row per key
-  (a repeated key takes its greatest value).
+* ``lookup_from_dataframe`` {reference, lookup_key, value_column, default,
+  repeated, to} - left join to a named context table.  A repeated key raises
+  while the job runs; with ``repeated`` ``greatest`` it takes its greatest value.
 * ``map_values`` {mapping, default} - exact recode; ``__SELF__`` keeps unmapped.
 * ``if_null_else`` {null_value, else_value, treat_empty_string_as_null, to}.
 * ``rename`` {to} - later actions follow the new name; an existing target is replaced.
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.text import blank, strip
+from recordsync.functions.text import blank, literal_map, strip, to_int, to_number
 
 KEEP = "__SELF__"
 
@@ -111,11 +111,9 @@ def _cast(c: Column, to_type: str) -> Column:
     if to_type in ("string", "str"):
         return c.cast("string")
     if to_type == "int":
-        d = strip(c.cast("string")).try_cast("double")
-        return F.when(d == F.floor(d), d.try_cast("long"))
+        return to_int(c)
     if to_type == "float":
-        d = strip(c.cast("string")).try_cast("double")
-        return F.when(~F.isnan(d), d)
+        return to_number(c)
     raise ValueError(f"cast: unsupported type {to_type!r}")
 
 
@@ -226,107 +224,107 @@ class _Record:
         return self.df
 
 
+def _empty_text(c: Column) -> Column:
+    return c.cast("string") == ""
+
+
+def fill_null(record: _Record, field: str, action: dict) -> Column:
+    value = record.get(field)
+    return F.when(value.isNull() | _empty_text(value), F.lit(action["value"])).otherwise(value)
+
+
+def if_null_else(record: _Record, field: str, action: dict) -> Column:
+    value = record.get(field)
+    missing = value.isNull() | _empty_text(value) if action.get("treat_empty_string_as_null") else value.isNull()
+    return F.when(missing, F.lit(action["null_value"])).otherwise(F.lit(action["else_value"]))
+
+
+def map_values(record: _Record, field: str, action: dict) -> Column:
+    text, default = record.get(field).cast("string"), action.get("default")
+    recoded = F.try_element_at(literal_map(action["mapping"]), text)
+    return recoded if default is None else F.coalesce(recoded, text if default == KEEP else F.lit(default))
+
+
+def fill_from(record: _Record, field: str, action: dict) -> Column:
+    source = action["source"]
+    return F.coalesce(record.get(field), record.get(source).cast(record.dtype(field))) if record.has(source) else record.get(field)
+
+
+def concat_fields(record: _Record, field: str, action: dict) -> Column:
+    absent = [f for f in action["fields"] if not record.has(f)]
+    if absent:
+        raise ValueError(f"concat_fields: fields {absent} are not in the record")
+    parts = [F.when(~blank(c), c.cast("string")) for c in map(record.get, action["fields"])]
+    return F.nullif(F.concat_ws(action.get("separator", " "), *parts), F.lit(""))
+
+
+def from_list(of_items, otherwise):
+    """An action on lists: ``of_items`` of the list and its item type; fields of another type give ``otherwise``."""
+
+    def value(record: _Record, field: str, action: dict) -> Column:
+        kind = record.dtype(field)
+        return of_items(record.get(field), kind.elementType, action) if isinstance(kind, T.ArrayType) else otherwise(action)
+
+    return value
+
+
+def look_up(record: _Record, field: str, action: dict, context: dict) -> None:
+    """Join the named table to the record; its rows are first reduced to one for each key."""
+    name, key, value = action["reference"], action["lookup_key"], action["value_column"]
+    if name not in context:
+        raise ValueError(f"lookup_from_dataframe: reference {name!r} not given")
+    if not {key, value} <= set(context[name].columns):
+        raise ValueError(f"lookup_from_dataframe: {key!r}/{value!r} not in {name!r}")
+    found = F.max(q(value))
+    if action.get("repeated") != "greatest":
+        repeated = F.concat(F.lit(f"lookup_from_dataframe: {name} repeats the key "), q(key).cast("string"))
+        found = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.max(repeated))).otherwise(found)
+    one_each = context[name].where(q(key).isNotNull()).groupBy(q(key).alias("_key")).agg(found.alias("_value"))
+    joined = record.flush().join(one_each, q(field) == F.col("_key"), "left")
+    filled = F.col("_value") if action.get("default") is None else F.coalesce("_value", F.lit(action["default"]))
+    record._reset(joined.withColumn(action.get("to", field), filled).drop("_key", "_value"))
+
+
+#: Actions that give a field a new value where it stands, and those that can write it to another one.
+IN_PLACE = {
+    "strip": lambda record, field, _: strip(record.get(field)),
+    "lowercase": lambda record, field, _: F.lower(record.get(field)),
+    "map_values": map_values, "fill_null": fill_null, "fill_from": fill_from,
+}
+TO_FIELD = {
+    "cast": lambda record, field, action: _cast(record.get(field), action["to_type"]),
+    "if_null_else": if_null_else, "concat_fields": concat_fields,
+    "extract_from_list": from_list(_extract, lambda action: F.lit(action.get("default"))),
+    "join_from_list": from_list(_join_list, lambda action: F.lit(None).cast("string")),
+}
+
+
 def apply_spec(df: DataFrame, spec, context: dict | None = None) -> DataFrame:
     """Apply an ordered spec of field actions; raises on unknown actions or fields."""
-    context = context or {}
-    rec = _Record(df)
+    record = _Record(df)
     for field, actions in spec:
-        name = field
         for action in actions:
             kind = action["type"]
-            if kind != "add" and not rec.has(name):
-                raise ValueError(f"{kind}: field {name!r} is not in the record")
-            target = action.get("to", name)
             if kind == "add":
-                if not rec.has(name):
-                    t = action.get("data_type", "string")
-                    rec.put(name, F.lit(None).cast(t))
-            elif kind == "drop":
-                rec.drop(name)
-                break
-            elif kind == "lowercase":
-                rec.put(name, F.lower(rec.get(name)))
-            elif kind == "strip":
-                rec.put(name, strip(rec.get(name)))
-            elif kind == "fill_from":
-                src = action["source"]
-                if rec.has(src):
-                    dtype = rec.dtype(name)
-                    rec.put(name, F.coalesce(rec.get(name), rec.get(src).cast(dtype)), dtype)
-            elif kind == "cast":
-                to_type = action["to_type"]
-                out = name if to_type == "datetime" else target
-                rec.put(out, _cast(rec.get(name), to_type))
-            elif kind == "fill_null":
-                c = rec.get(name)
-                rec.put(name, F.when(c.isNull() | (c.cast("string") == ""),
-                                     F.lit(action["value"])).otherwise(c))
-            elif kind == "extract_from_list":
-                dtype = rec.dtype(name)
-                if isinstance(dtype, T.ArrayType):
-                    val = _extract(rec.get(name), dtype.elementType, action)
-                else:
-                    val = F.lit(action.get("default"))
-                rec.put(target, val)
-            elif kind == "concat_fields":
-                fields = action["fields"]
-                missing = [f for f in fields if not rec.has(f)]
-                if missing:
-                    raise ValueError(f"concat_fields: fields {missing} are not in the record")
-                parts = [F.when(~blank(rec.get(f)), rec.get(f).cast("string")) for f in fields]
-                rec.put(target, F.nullif(F.concat_ws(action.get("separator", " "), *parts), F.lit("")))
-            elif kind == "join_from_list":
-                dtype = rec.dtype(name)
-                if isinstance(dtype, T.ArrayType):
-                    val = _join_list(rec.get(name), dtype.elementType, action)
-                else:
-                    val = F.lit(None).cast("string")
-                rec.put(target, val)
+                if not record.has(field):
+                    record.put(field, F.lit(None).cast(action.get("data_type", "string")))
+                continue
+            if not record.has(field):
+                raise ValueError(f"{kind}: field {field!r} is not in the record")
+            if kind in IN_PLACE:
+                record.put(field, IN_PLACE[kind](record, field, action))
+            elif kind in TO_FIELD:
+                stays = action.get("to_type") == "datetime"
+                record.put(field if stays else action.get("to", field), TO_FIELD[kind](record, field, action))
             elif kind == "lookup_from_dataframe":
-                ref_name = action["reference"]
-                if ref_name not in context:
-                    raise ValueError(f"lookup_from_dataframe: reference {ref_name!r} not given")
-                ref = context[ref_name]
-                key, value = action["lookup_key"], action["value_column"]
-                if key not in ref.columns or value not in ref.columns:
-                    raise ValueError(f"lookup_from_dataframe: {key!r}/{value!r} not in {ref_name!r}")
-                lk = ref.groupBy(q(key).alias("_lk")).agg(F.max(q(value)).alias("_lv"))
-                base = rec.flush()
-                joined = base.join(lk, q(name) == F.col("_lk"), "left")
-                val = F.col("_lv")
-                if action.get("default") is not None:
-                    val = F.coalesce(val, F.lit(action["default"]))
-                rec._reset(joined.withColumn(target, val)
-                           .drop("_lk", "_lv"))
-            elif kind == "map_values":
-                mapping, default = action["mapping"], action.get("default")
-                c = rec.get(name)
-                if mapping:
-                    items = []
-                    for k, v in mapping.items():
-                        items += [F.lit(k), F.lit(v)]
-                    looked = F.try_element_at(F.create_map(*items), c.cast("string"))
-                else:
-                    looked = F.lit(None).cast("string")
-                if default == KEEP:
-                    val = F.coalesce(looked, c.cast("string"))
-                elif default is not None:
-                    val = F.coalesce(looked, F.lit(default))
-                else:
-                    val = looked
-                rec.put(name, val)
-            elif kind == "if_null_else":
-                c = rec.get(name)
-                isnull = c.isNull()
-                if action.get("treat_empty_string_as_null"):
-                    isnull = isnull | (c.cast("string") == "")
-                rec.put(target, F.when(isnull, F.lit(action["null_value"]))
-                        .otherwise(F.lit(action["else_value"])))
+                look_up(record, field, action, context or {})
             elif kind == "rename":
-                new = action["to"]
-                if new != name:
-                    rec.rename(name, new)
-                    name = new
+                if action["to"] != field:
+                    record.rename(field, action["to"])
+                field = action["to"]
+            elif kind == "drop":
+                record.drop(field)
+                break
             else:
                 raise ValueError(f"unknown transform action {kind!r}")
-    return rec.flush()
+    return record.flush()

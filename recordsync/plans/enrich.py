@@ -82,10 +82,11 @@ def research_output_authors(records: DataFrame, persons: DataFrame, directory: D
 
 def enrich_activities(records: DataFrame, organisations: DataFrame, persons: DataFrame,
                       directory: DataFrame, tenant: Tenant = DEFAULT_TENANT,
-                      resolved: DataFrame | None = None) -> DataFrame:
+                      resolved: DataFrame | None = None, by: tuple = ()) -> DataFrame:
     """Custom-section rows: normalised activity fields and inline participants.
 
     An activity without participants keeps one row with null participant fields.
+    ``by`` names key columns besides ``uuid``, such as the run's date.
     """
     norm = activity_fields(records, tenant.locale)
     names = org_names(organisations, tenant.locale)
@@ -94,6 +95,6 @@ def enrich_activities(records: DataFrame, organisations: DataFrame, persons: Dat
     mb = names.select(F.col("org_uuid").alias("member_of_uuid"), F.col("org_name").alias("member_of_name"))
     norm = (norm.join(mo, "managing_organization_uuid", "left").join(mb, "member_of_uuid", "left")
                 .withColumn("type", F.lit("Custom Sections")))
-    people = participants(records.select("uuid", "persons"), "persons", persons, directory,
-                          tenant, keep=("uuid",), outer=True, with_email=False, resolved=resolved)
-    return norm.join(people, "uuid", "inner")
+    people = participants(records.select(*by, "uuid", "persons"), "persons", persons, directory,
+                          tenant, keep=(*by, "uuid"), outer=True, with_email=False, resolved=resolved)
+    return norm.join(people, [*by, "uuid"], "inner")

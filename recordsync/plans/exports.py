@@ -173,23 +173,25 @@ def export_type_of(subtype_col: str = "subtype") -> Column:
     return F.try_element_at(literal_map(RESEARCH_EXPORT_TYPES), F.col(subtype_col))
 
 
-def research_export_input(main: DataFrame, authors: DataFrame) -> DataFrame:
+def research_export_input(main: DataFrame, authors: DataFrame, by: tuple = ()) -> DataFrame:
     """Enriched records joined to their resolved internal authors, with the co-author cell.
 
     One aggregation per record yields both the co-author cell and the record's
     distinct (faculty id, role label) pairs; every template cell depends on
     the record and that pair only, so the joined rows are already unique.
-    Records without a resolved internal author vanish (inner join).
+    Records without a resolved internal author vanish (inner join).  ``by``
+    names key columns besides ``uuid``, such as the run's date.
     """
+    key = [*by, "uuid"]
     faculty = internal_resolved(authors)
     label = fm.research_role_label("role")
-    per_record = faculty.groupBy("uuid").agg(
+    per_record = faculty.groupBy(*key).agg(
         F.collect_list(author_items()).alias("_items"),
         F.collect_set(F.struct(F.col("faculty_id").alias("faculty_id"), label.alias("role"))).alias("_keys"))
-    keys = per_record.select("uuid", coauthor_cell(F.col("_items")).alias("coauthor"),
-                             F.explode("_keys").alias("_k")).select("uuid", "coauthor", "_k.faculty_id", "_k.role")
+    keys = per_record.select(*key, coauthor_cell(F.col("_items")).alias("coauthor"),
+                             F.explode("_keys").alias("_k")).select(*key, "coauthor", "_k.faculty_id", "_k.role")
     rec = main.withColumn("export_type", export_type_of()).where(F.col("export_type").isNotNull())
-    return rec.join(keys, "uuid", "inner")
+    return rec.join(keys, key, "inner")
 
 
 def research_export(joined: DataFrame, export_type: str, tenant: Tenant = DEFAULT_TENANT,
@@ -224,13 +226,13 @@ def custom_export(rows: DataFrame, subtype: str, tenant: Tenant = DEFAULT_TENANT
     return render(rows.where(F.col("subtype") == subtype), tpl)
 
 
-def collaborators(authors: DataFrame, delivered_keys: DataFrame, main: DataFrame) -> DataFrame:
+def collaborators(authors: DataFrame, delivered_keys: DataFrame, main: DataFrame, by: tuple = ()) -> DataFrame:
     """Every author, external included, of records with at least one export row."""
-    rec = main.select("uuid", F.col("systemId").cast("string").alias("record_id"))
-    keys = delivered_keys.select(F.col("uuid_output").alias("uuid")).distinct()
-    a = authors.join(keys, "uuid", "left_semi").join(rec, "uuid", "inner")
+    rec = main.select(*by, "uuid", F.col("systemId").cast("string").alias("record_id"))
+    keys = delivered_keys.select(*by, F.col("uuid_output").alias("uuid")).distinct()
+    a = authors.join(keys, [*by, "uuid"], "left_semi").join(rec, [*by, "uuid"], "inner")
     null = F.lit(None).cast("string")
-    return a.select("record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
+    return a.select(*by, "record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
                     "role", null.alias("percent_effort"), "sort_order",
                     null.alias("custom_coauthor_classifications"), F.col("record_id").alias("system_id"),
                     "uuid", F.col("changeType").alias("changetype")).distinct()
@@ -268,24 +270,23 @@ def grant_template(tenant: Tenant = DEFAULT_TENANT):
     ]
 
 
-def grant_export(grants: DataFrame, participants: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Grant rows, one per distinct (grant, resolved internal participant)."""
+def grant_export(grants: DataFrame, participants: DataFrame, tenant: Tenant = DEFAULT_TENANT, by: tuple = ()) -> DataFrame:
+    """Grant rows, one per distinct (grant, resolved internal participant); ``by`` columns come last."""
     fac = internal_resolved(participants).select(
-        F.col("grant_uuid").alias("uuid"), F.col("award_uuid").alias("_award"), "faculty_id", "role")
-    g = grants.join(fac, (grants["uuid"] == fac["uuid"])
-                    & grants["award_uuid"].eqNullSafe(fac["_award"]), "inner").drop(fac["uuid"]).drop("_award")
-    return render(g, grant_template(tenant))
+        *by, F.col("grant_uuid").alias("uuid"), F.col("award_uuid").alias("_award"), "faculty_id", "role")
+    g = grants.withColumnRenamed("award_uuid", "_own").join(fac, [*by, "uuid"]).where(F.col("_own").eqNullSafe(F.col("_award")))
+    return render(g, [*grant_template(tenant), *((c, F.col(c)) for c in by)])
 
 
-def grant_collaborators(participants: DataFrame, delivered_keys: DataFrame, grants: DataFrame) -> DataFrame:
+def grant_collaborators(participants: DataFrame, delivered_keys: DataFrame, grants: DataFrame, by: tuple = ()) -> DataFrame:
     """Every participant, external included, of grants with at least one export row."""
-    rec = grants.select(F.col("uuid").alias("_g"), F.col("award_uuid").alias("_a"),
+    rec = grants.select(*by, F.col("uuid").alias("grant_uuid"), F.col("award_uuid").alias("_award"),
                         F.col("systemId").cast("string").alias("record_id")).distinct()
-    keys = delivered_keys.select(F.col("uuid_output").alias("grant_uuid")).distinct()
-    p = participants.join(keys, "grant_uuid", "left_semi")
-    p = p.join(rec, (p["grant_uuid"] == rec["_g"]) & p["award_uuid"].eqNullSafe(rec["_a"]), "inner")
+    keys = delivered_keys.select(*by, F.col("uuid_output").alias("grant_uuid")).distinct()
+    p = participants.join(keys, [*by, "grant_uuid"], "left_semi").join(rec, [*by, "grant_uuid"])
+    p = p.where(F.col("award_uuid").eqNullSafe(F.col("_award")))
     null = F.lit(None).cast("string")
-    return p.select("record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
+    return p.select(*by, "record_id", "faculty_id", "first_name", null.alias("middle_initial"), "last_name",
                     "role", null.alias("percent_effort"), "sort_order",
                     null.alias("custom_coauthor_classifications"), F.col("record_id").alias("system_id"),
                     F.col("grant_uuid").alias("uuid"), F.col("changeType").alias("changetype")).distinct()

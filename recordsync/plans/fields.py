@@ -25,7 +25,7 @@ def research_output_fields(records: DataFrame, locale: str) -> DataFrame:
     date = status["publicationDate"]
     journal = F.col("journalAssociation")
     scopus = first_item(F.filter("identifiers", lambda i: i["idSource"] == "Scopus"))
-    keys = [c for c in ("uuid", "systemId", "createdDate", "changeType", "contributors") if c in records.columns]
+    keys = [c for c in ("run_date", "uuid", "systemId", "createdDate", "changeType", "contributors") if c in records.columns]
     return records.select(
         *keys,
         F.col("title.value").alias("title"), F.col("subTitle.value").alias("subTitle"),
@@ -52,7 +52,7 @@ def research_output_fields(records: DataFrame, locale: str) -> DataFrame:
 
 def activity_fields(records: DataFrame, locale: str) -> DataFrame:
     """One flat row per activity, without its participants."""
-    keys = [c for c in ("uuid", "systemId", "changeType") if c in records.columns]
+    keys = [c for c in ("run_date", "uuid", "systemId", "changeType") if c in records.columns]
     dates = [F.col(f"period.{side}Date.{part}").alias(f"{side}_date_{part}")
              for side in ("start", "end") for part in ("year", "month", "day")]
     return records.select(

@@ -14,7 +14,7 @@ from recordsync.config import (AWARD_STATUS_DEFAULT, AWARD_STATUS_MAP, DEFAULT_T
                                FUNDING_TYPE_GROUP, GRANT_TYPE_MAP, PROJECT_STATUS_GROUP, Tenant)
 from recordsync.functions.text import first_item, literal_map, localized, strip, term
 
-PAIR_COLUMNS = ["project_uuid", "award_uuid", "changeType", "trigger_family"]
+PAIR_COLUMNS = ["run_date", "project_uuid", "award_uuid", "changeType", "trigger_family"]
 
 
 def suffix_merge(with_records: DataFrame, suffix: str = "shared") -> DataFrame:
@@ -75,12 +75,16 @@ def normalize_grant(merged: DataFrame, organisations: DataFrame, tenant: Tenant
     def text(field: str) -> Column:
         return F.coalesce(localized(f"{field}_project", at), localized(f"{field}_award", at))
 
+    def either(field: str) -> Column:
+        """The field under whichever names the merge gave it."""
+        return F.coalesce(*(c for c in (field, f"{field}_project", f"{field}_award") if c in merged.columns))
+
     about = F.coalesce("descriptions_project", "descriptions_award")
     kind = F.coalesce(term("type_award", at), term("type_project", at))
     starts = F.coalesce("period.startDate", "actualPeriod.startDate")
     fields = {
-        "uuid": F.coalesce("uuid", "uuid_project", "uuid_award"),
-        "systemId": F.coalesce("systemId", "systemId_project", "systemId_award").cast("string"),
+        "uuid": either("uuid"),
+        "systemId": either("systemId").cast("string"),
         "title": F.coalesce(F.nullif(text("title"), F.lit("")), F.lit("None")),
         "contractid": text("shortTitle"),
         "abstract": localized(first_item(F.filter(about, lambda d: d["type"]["uri"] == tenant.abstract_uri))["value"], at),
@@ -97,4 +101,5 @@ def normalize_grant(merged: DataFrame, organisations: DataFrame, tenant: Tenant
         # The catalogue has neither; the delivery has a column for each.
         "url": F.lit(None).cast("string"), "description": F.lit(None).cast("string"),
     }
-    return funded.select(*(fields[name].alias(name) if name in fields else F.col(name) for name in GRANT_FIELDS))
+    run = [c for c in ("run_date",) if c in merged.columns]
+    return funded.select(*run, *(fields[name].alias(name) if name in fields else F.col(name) for name in GRANT_FIELDS))

@@ -9,7 +9,9 @@ folders; writing into an existing one is refused rather than replacing it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -57,3 +59,35 @@ def write_deletes_csv(deletes: DataFrame, path: str) -> None:
     """One CSV folder per scope with ``uuid, changeType, version``; no scope column."""
     (csv_cells(deletes.select("scope", "uuid", "changeType", "version")).write.mode("errorifexists")
         .options(**CSV_OPTIONS).partitionBy("scope").csv(path))
+
+
+def write_named_csv(rows: DataFrame, staging: str, parts: list[str], address: Callable[..., str]) -> list[str]:
+    """Write one CSV file for each combination of the ``parts`` columns, under a name of its own; returns the names.
+
+    ``address`` gets a combination's values and gives the file's full path.
+    The values must be plain enough for folder names.  Spark writes the rows
+    below ``staging``, a new folder, and the storage's own file system then
+    moves the files.  One task writes a file, holding one row at a time;
+    combinations without rows have no file.
+    """
+    spark = rows.sparkSession
+    csv_cells(rows).repartition(*parts).write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(*parts).csv(staging)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+    named = []
+    for found in store.globStatus(path(staging + "/*=*" * len(parts) + "/part-*")) or []:
+        folders = found.getPath().toString().split("/")[-1 - len(parts):-1]
+        target = address(*[folder.split("=", 1)[1] for folder in folders])
+        store.mkdirs(path(target).getParent())
+        if not store.rename(found.getPath(), path(target)):
+            raise OSError(f"could not name the file {target}")
+        named.append(target)
+    return named
+
+
+def count_csv_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, row_count`` of CSV files as read back, headers left out; line breaks inside cells do not count."""
+    if not paths:
+        return spark.createDataFrame([], "path string, row_count long")
+    rows = spark.read.schema("first string").options(**CSV_OPTIONS).option("multiLine", "true").csv(paths)
+    return rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("row_count"))

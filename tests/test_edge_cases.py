@@ -194,3 +194,53 @@ def test_books_skip_each_missing_isbn(spark):
     from recordsync.plans.fields import joined
     df = spark.createDataFrame([([" 978-1 ", "nan", None, "", "978-2"],)], "isbns array<string>")
     assert df.select(joined("isbns", clean_name).alias("c")).first().c == "978-1; 978-2"
+
+
+def test_numbers_keep_every_digit(spark):
+    ids = {"12.0000001": "12.0000001", "0.0000001": "0.0000001", "007": "7", "12.0": "12", "+5.": "5", "-0": "0", "-07.00": "-7", "1e3": "1000", ".0": "0",
+           " 123456789012345678901234567890123456789012 ": "123456789012345678901234567890123456789012", "1.5e0": "1.5e0", "x1": "x1", "1d": "1d", "\u00a0": None}
+    df = spark.createDataFrame([(k, v) for k, v in ids.items()], "value string, expected string")
+    rows = df.select("*", fm.normalize_id("value").alias("id"), fm.composite_record_id(F.lit("r"), "value").alias("composite")).collect()
+    assert [r.id for r in rows] == [r.expected for r in rows]
+    assert [r.composite for r in rows] == ["r" if r.expected is None else f"r_{r.expected}" for r in rows]
+    counts = {"12345678901234567": "12,345,678,901,234,567", "9007199254740993.0": "9,007,199,254,740,993", "7.0": "7", "7.5": "0", "1e3": "1,000", None: "0"}
+    rows = spark.createDataFrame(list(counts.items()), "value string, expected string").select("*", fm.count_text("value").alias("text")).collect()
+    assert [r.text for r in rows] == [r.expected for r in rows]
+
+
+def test_cast_reads_each_type_and_gives_null_for_the_rest(spark):
+    texts = [" 12345678901234567 ", "7.0", "1.5", "1d", "NaN", "2024-02-30", "2024-02-29", "2024-02-29 10:11:12", "", None]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, value string")
+
+    def cast(to_type, **target):
+        out = apply_spec(df, [("value", [{"type": "cast", "to_type": to_type, **target}])]).orderBy("k")
+        return [r[target.get("to", "value")] for r in out.collect()]
+
+    none = [None] * len(texts)
+    assert cast("int") == [12345678901234567, 7, *none[2:]]
+    assert cast("float", to="number") == [12345678901234567.0, 7.0, 1.5, *none[3:]]
+    assert cast("string") == cast("str", to="text") == texts
+    assert [str(d) if d else None for d in cast("date")][5:8] == [None, "2024-02-29", "2024-02-29"]
+    moments = apply_spec(df, [("value", [{"type": "cast", "to_type": "datetime", "to": "ignored"}])]).orderBy("k")
+    assert moments.columns == ["k", "value"]
+    assert [str(r.value) for r in moments.collect()][5:8] == ["None", "2024-02-29 00:00:00", "2024-02-29 10:11:12"]
+    with pytest.raises(ValueError):
+        cast("money")
+
+
+def test_lookup_raises_on_a_repeated_key(spark):
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    names = spark.createDataFrame([("a", "one"), ("c", "x"), (None, "y"), (None, "z")], "id string, name string")
+    action = {"type": "lookup_from_dataframe", "reference": "names", "lookup_key": "id", "value_column": "name", "to": "name"}
+
+    def names_of(table, **more):
+        return {r.k: r.name for r in apply_spec(df, [("k", [{**action, **more}])], {"names": table}).collect()}
+
+    assert names_of(names) == {"a": "one", "b": None, None: None}
+    twice = names.union(spark.createDataFrame([("a", "two")], names.schema))
+    with pytest.raises(Exception, match="names repeats the key a"):
+        names_of(twice)
+    assert names_of(twice, repeated="greatest", default="?") == {"a": "two", "b": "?", None: "?"}
+    for missing in ({"reference": "absent"}, {"value_column": "absent"}):
+        with pytest.raises(ValueError):
+            names_of(names, **missing)

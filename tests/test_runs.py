@@ -12,7 +12,7 @@ from recordsync.config import SCHOLARLY
 from recordsync.operators import changes as ch
 from recordsync.plans import exports as ex
 from recordsync.sources.csv_files import CSV_OPTIONS, write_routed_csv
-from recordsync.sources.run_tables import write_run_table
+from recordsync.sources.run_tables import latest_run, read_run_table, write_run_table
 from recordsync.sources.tables import Catalogue
 from recordsync.streaming import ingest as ing
 
@@ -45,6 +45,27 @@ def test_stream_restart_on_a_grown_feed_matches_one_batch(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_loses_no_event_of_a_landing_that_broke_off(spark, sf001, monkeypatch):
+    """The landing fails before it is complete, with some of its files missing."""
+    ev = Catalogue(spark, sf001).change_log
+    state = fresh("stream-")
+
+    def fail(*args):
+        raise RuntimeError("lost while landing")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ing, "commit_landing", fail)
+        with pytest.raises(RuntimeError):
+            jobs.ingest_changes_streaming(spark, sf001, state_dir=state)
+    landed = [os.path.join(folder, name) for folder, _, names in os.walk(state) for name in names if name.endswith(".parquet")]
+    for path in landed[::2]:
+        os.remove(path)
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    assert len(landed) > 2
+    got, want = jobs.ingest_changes_streaming(spark, sf001, state_dir=state), expected_ingest(ev)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_second_ingest_of_a_day_returns_only_its_own_rows(spark, sf001):
     ev = Catalogue(spark, sf001).change_log
     early, late, mid = grown_feed(ev)
@@ -117,7 +138,23 @@ def test_rerun_of_a_batch_replaces_it(spark):
     write_run_table(df, path, "2026-07-01", "b1")
     write_run_table(df, path, "2026-07-01", "b1")
     write_run_table(df.limit(1), path, "2026-07-01", "b2")
-    assert spark.read.parquet(path).count() == 3
+    assert read_run_table(spark, path, "uuid STRING").count() == 3
+
+
+def test_an_empty_rerun_leaves_no_rows_and_a_failed_one_the_earlier_rows(spark):
+    path = os.path.join(fresh("runs-"), "t")
+    df = spark.createDataFrame([("a",), ("b",)], "uuid string")
+    write_run_table(df, path, "2026-07-01", "b1")
+    write_run_table(df, path, "2026-07-02", "b1")
+    failing = df.select(F.when(F.col("uuid") == "b", F.raise_error(F.lit("lost"))).otherwise(F.col("uuid")).cast("string").alias("uuid"))
+    with pytest.raises(Exception, match="lost"):
+        write_run_table(failing, path, "2026-07-01", "b1")
+    assert read_run_table(spark, path, "uuid STRING", run_date="2026-07-01").count() == 2
+    write_run_table(df.where("uuid = 'c'"), path, "2026-07-02", "b1")
+    assert read_run_table(spark, path, "uuid STRING", run_date="2026-07-02").count() == 0
+    assert read_run_table(spark, path, "uuid STRING").count() == 2
+    assert latest_run(spark, path, "uuid STRING").count() == 0
+    assert latest_run(spark, os.path.join(path, "absent"), "uuid STRING").columns == ["uuid", "run_date", "batch_id"]
 
 
 def test_review_sample_is_reproducible(spark, sf001):
