@@ -17,4 +17,5 @@ from recordsync.jobs.metrics import *
 from recordsync.jobs.records import *
 from recordsync.jobs.delivery import *
 from recordsync.jobs.runs import *
+from recordsync.jobs.reconciliation import *
 from recordsync.jobs.exports import write_enriched_research_outputs

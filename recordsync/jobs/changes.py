@@ -14,7 +14,7 @@ import uuid as uuidlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.config import SCOPES
+from recordsync.config import GRANTS, SCHOLARLY, SCOPES
 from recordsync.operators import changes as ch
 from recordsync.sources import landed
 from recordsync.session import output_path
@@ -166,6 +166,32 @@ def ingest_changes_resume(spark: SparkSession, tables_dir: str, run_date=None, a
     return ing.read_ingested(spark, state_dir, run_date, batch_ids=batch).select(*OUT_EVENT)
 
 
+#: Up to when the first load's snapshot covers each scope.
+SNAPSHOT_CUTOFFS = {SCHOLARLY: dt.date(2026, 7, 23), GRANTS: dt.date(2026, 6, 25)}
+
+
+def first_ingest(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2026, 7, 31), cutoffs: dict | None = None,
+                 retention_days: int = 29, state_dir: str | None = None) -> DataFrame:
+    """Start a new tenant's ingest where its snapshot ends, or at the oldest date that the feed keeps.
+
+    Returns the last event of every changed record, of any change type.  The
+    table ``lost_days`` tells for each scope how many days between the snapshot
+    and the start are lost.  Later runs with the same ``state_dir`` resume from
+    the scopes' cursors, whatever the cutoffs.
+    """
+    cutoffs = cutoffs or SNAPSHOT_CUTOFFS
+    state_dir = state_dir or new_run_dir(spark, "first_ingest")
+    starts = {scope: ch.retention_start(cutoff, run_date, retention_days) for scope, cutoff in cutoffs.items()}
+    scopes = spark.createDataFrame([(s, cutoffs[s], starts[s], (starts[s] - cutoffs[s]).days) for s in cutoffs],
+                                   "scope string, cutoff date, start_date date, lost_days int")
+    scopes.write.mode("append").parquet(os.path.join(state_dir, "lost_days"))
+    since = {s: dt.datetime.combine(start, dt.time(0), dt.timezone.utc) for s, start in starts.items()}
+    batch = ing.ingest_batch(spark, Catalogue(spark, tables_dir).change_log, state_dir, run_date, dict.fromkeys(cutoffs), tuple(cutoffs), since)
+    rows = ing.read_ingested(spark, state_dir, run_date, tuple(cutoffs), batch)
+    return rows.join(scopes.select("scope", "start_date"), "scope").select(
+        "scope", "uuid", "start_date", "changeType", "familySystemName", "version", "seq")
+
+
 def ingest_changes_streaming(spark: SparkSession, tables_dir: str, allow_lists: dict | None = None,
                              state_dir: str | None = None, files_per_trigger: int = 1000) -> DataFrame:
     """The ingest as restartable per-scope streams over landed feed files.
@@ -222,6 +248,6 @@ __all__ = [
     "scope_filter", "last_event_per_key", "change_type_filter", "split_deletes", "tombstones",
     "export_deletes", "family_counts", "family_change_counts", "percent_of_max",
     "ingest_summary", "retention_clamped_scan", "changed_records_per_day_approx",
-    "latest_run_scan", "ingest_changes", "ingest_changes_streaming", "ingest_changes_resume",
+    "latest_run_scan", "ingest_changes", "ingest_changes_streaming", "ingest_changes_resume", "first_ingest",
     "ingest_change_pages", "records_by_key",
 ]
