@@ -19,7 +19,7 @@ from recordsync.operators import changes as ch
 from recordsync.sources import landed
 from recordsync.session import output_path
 from recordsync.sources.csv_files import write_deletes_csv
-from recordsync.sources.run_tables import latest_run, write_runs
+from recordsync.sources.run_tables import latest_run, write_counted, write_runs
 from recordsync.sources.tables import Catalogue
 from recordsync.functions.text import utc_date
 from recordsync.streaming import ingest as ing
@@ -32,6 +32,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return output_path(spark, job, uuidlib.uuid4().hex)
 
 
+def compacted(cat: Catalogue, run_dir: str) -> Catalogue:
+    """The same catalogue with a change feed that holds only each record's last event, written once.
+
+    Whatever a job derives from last events comes out the same, and the whole
+    feed is read a single time.
+    """
+    changes, _ = write_counted(ch.last_events(ch.with_scope(cat.change_log)), os.path.join(run_dir, "changes"))
+    return cat.replacing(change_log=changes)
+
+
 def scope_filter(spark: SparkSession, tables_dir: str, scope: str = "ALL") -> DataFrame:
     """Change events of the selected scope's families, labelled with the scope."""
     ev = Catalogue(spark, tables_dir).change_log

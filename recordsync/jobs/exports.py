@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT,
                                RESEARCH_EXPORT_TYPES, SCHOLARLY, Tenant)
-from recordsync.jobs.changes import new_run_dir
-from recordsync.jobs.enrichment import (activity_rows, changed_research_outputs, research_output_author_rows,
+from recordsync.functions.text import term
+from recordsync.jobs.changes import compacted, new_run_dir
+from recordsync.jobs.enrichment import (activity_rows, activity_subtype, changed_research_outputs, research_output_author_rows,
                                         research_output_main)
 from recordsync.operators import changes as ch
+from recordsync.operators.identity import internal_resolved, resolve_persons
+from recordsync.plans import enrich as en
 from recordsync.plans import exports as ex
 from recordsync.sources.csv_files import write_routed_csv
+from recordsync.sources.run_tables import write_counted
 from recordsync.sources.tables import Catalogue
 
 
@@ -111,12 +115,13 @@ export_consulting = _custom_job("Other: Consulting")
 
 def export_collaborators(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """All authors of research outputs that produced export rows; routed CSV by change type."""
-    cat = Catalogue(spark, tables_dir)
-    main = research_output_main(cat, tenant)
-    authors = research_output_author_rows(cat, tenant)
+    run_dir = new_run_dir(spark, "export_collaborators")
+    cat = compacted(Catalogue(spark, tables_dir), run_dir)
+    records = changed_research_outputs(cat)
+    main = records.select("uuid", "systemId", "changeType", term("type", tenant.locale).alias("subtype"))
+    authors, _ = write_counted(research_output_author_rows(cat, tenant, records), os.path.join(run_dir, "authors"))
     delivered = ex.all_research_exports(ex.research_export_input(main, authors), tenant)
     rows = ex.collaborators(authors, delivered, main)
-    run_dir = new_run_dir(spark, "export_collaborators")
     table = os.path.join(run_dir, "results", "collaborators")
     rows.write.mode("errorifexists").parquet(table)
     saved = spark.read.parquet(table)
@@ -153,8 +158,6 @@ def undelivered_records(spark: SparkSession, tables_dir: str, tenant: Tenant = D
 
 def unmapped_subtypes(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Per scope, changed records whose subtype has no export template."""
-    from recordsync.functions.text import term
-    from recordsync.jobs.enrichment import activity_subtype
     cat = Catalogue(spark, tables_dir)
     ro = enriched_research_keys(cat).select(F.lit(SCHOLARLY).alias("scope"),
                                             term("type", tenant.locale).alias("subtype"))
@@ -176,27 +179,43 @@ def unmapped_subtypes(spark: SparkSession, tables_dir: str, tenant: Tenant = DEF
 
 
 def delivered_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """``scope, type, changetype`` of every research-output and custom-section export row."""
-    ro = ex.all_research_exports(research_input(cat, tenant), tenant).select(
-        F.lit(SCHOLARLY).alias("scope"), F.col("export_type").alias("type"), "changetype")
-    crow = ex.custom_export_input(activity_rows(cat, tenant))
-    parts = ro
-    for subtype in ACTIVITY_EXPORT_TYPES:
-        part = ex.custom_export(crow, subtype, tenant).select(
-            F.lit(CUSTOM).alias("scope"), F.lit(subtype).alias("type"), "changetype")
-        parts = parts.unionByName(part)
-    return parts
+    """``scope, type, changetype`` of every research-output and custom-section export row.
 
+    The record, the faculty id and the role decide every cell of a row, so
+    distinct keys stand for distinct rows and nothing else is enriched.
+    """
+    resolved = resolve_persons(cat.persons, cat.directory_users)
 
-def run_summary_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    rows = delivered_rows(cat, tenant)
+    def people(records: DataFrame, listed: str, subtype) -> DataFrame:
+        rows = records.select("uuid", "changeType", listed, subtype.alias("subtype"))
+        return internal_resolved(en.participants(rows, listed, cat.persons, cat.directory_users, tenant, keep=("uuid", "changeType", "subtype"),
+                                                 with_email=False, resolved=resolved))
+
+    named = term("type", tenant.locale)
+    research = people(changed_research_outputs(cat), "contributors", named).withColumn("export_type", ex.export_type_of()).where("export_type is not null")
+    activities = en.fetch_records(en.changed_keys(cat.change_log, ["Activity"]), cat.activities)
+    custom = people(activities, "persons", activity_subtype(F.col("typeDiscriminator"), named)).where(F.col("subtype").isin(list(ACTIVITY_EXPORT_TYPES)))
+    custom = custom.select("subtype", "uuid", "faculty_id", "changeType").distinct()
+    return (ex.all_research_exports(research, tenant).select(F.lit(SCHOLARLY).alias("scope"), F.col("export_type").alias("type"), "changetype")
+            .unionByName(custom.select(F.lit(CUSTOM).alias("scope"), F.col("subtype").alias("type"), F.col("changeType").alias("changetype"))))
+
+
+def run_summary(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """``scope, status, type, count`` of delivered rows and deletes, and each scope's total where ``total`` holds.
+
+    Detail and totals come from one pass over the delivered rows.
+    """
+    cat = compacted(cat, new_run_dir(cat.spark, "run_summary"))
     status = F.when(F.col("changetype") == "CREATE", "new").when(F.col("changetype") == "UPDATE", "update")
-    detail = (rows.withColumn("status", status).where(F.col("status").isNotNull())
-                  .groupBy("scope", "status", "type").agg(F.count(F.lit(1)).alias("count")))
-    deletes = ch.tombstones(ch.last_events(ch.with_scope(cat.change_log)))
-    drow = deletes.groupBy("scope").agg(F.count(F.lit(1)).alias("count")).select(
-        "scope", F.lit("delete").alias("status"), F.lit("(n/a)").alias("type"), "count")
-    return detail.unionByName(drow)
+    deletes = ch.with_scope(cat.change_log).where(ch.is_delete()).select("scope", F.lit("delete").alias("status"), F.lit("(n/a)").alias("type"))
+    rows = delivered_rows(cat, tenant).select("scope", status.alias("status"), "type").where("status is not null").unionByName(deletes)
+    sets = [["scope", "status", "type"], ["scope"]]
+    counts = rows.groupingSets([[F.col(c) for c in columns] for columns in sets], "scope", "status", "type")
+    return counts.agg(F.count(F.lit(1)).alias("count"), (F.grouping("status") == 1).alias("total"))
+
+
+def run_summary_rows(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    return run_summary(cat, tenant).where(~F.col("total")).drop("total")
 
 
 def run_summary_detail(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -206,8 +225,7 @@ def run_summary_detail(spark: SparkSession, tables_dir: str, tenant: Tenant = DE
 
 def scope_subtotals(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Per-scope totals of the run summary, without a grand total."""
-    rows = run_summary_rows(Catalogue(spark, tables_dir), tenant)
-    return rows.groupBy("scope").agg(F.sum("count").cast("long").alias("total"))
+    return run_summary(Catalogue(spark, tables_dir), tenant).where("total").select("scope", F.col("count").alias("total"))
 
 
 __all__ = [

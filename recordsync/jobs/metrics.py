@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.config import CUSTOM, DEFAULT_TENANT, GRANTS, SCHOLARLY, Tenant
-from recordsync.functions.text import strip
-from recordsync.jobs.enrichment import grant_participant_rows, run_date_of, write_and_read
+from recordsync.functions.text import blank, strip
+from recordsync.jobs.changes import compacted, new_run_dir
+from recordsync.jobs.enrichment import grant_participant_rows
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators import changes as ch
 from recordsync.plans import exports as ex
 from recordsync.plans import metrics as mt
-from recordsync.plans.authors import match_rate
+from recordsync.plans.enrich import storage_ready
+from recordsync.sources.run_tables import write_counted
 from recordsync.sources.tables import Catalogue
 
 REPORT_DAY = dt.date(2026, 7, 6)
@@ -36,50 +39,44 @@ def match_summary_totals(spark: SparkSession, tables_dir: str, scope: str = SCHO
     return mt.match_summary_totals(mt.run_summary_filter(rs, scope, day))
 
 
-def _grant_run(spark: SparkSession, cat: Catalogue, tenant: Tenant):
-    """The run's grants and participants, written once and read back for every metric."""
-    run_date = run_date_of(cat.change_log)
-    grants = write_and_read(spark, grant_rows(cat, tenant), "delivery_metrics", "grants_main", run_date)
-    people = write_and_read(spark, grant_participant_rows(cat, tenant), "delivery_metrics", "grants_authors",
-                            run_date)
-    return grants, people
-
-
-def delivery_metric_rows(spark: SparkSession, cat: Catalogue, tenant: Tenant = DEFAULT_TENANT,
-                         grant_run=None) -> DataFrame:
-    last = ch.last_events(ch.with_scope(cat.change_log))
-    grants_last = ch.apply_allow_lists(last.where(F.col("scope") == GRANTS), tenant.allow_lists)
-    grants, people = grant_run or _grant_run(spark, cat, tenant)
-    rows = ex.grant_export(grants, people, tenant)
-    routed = rows.withColumn("route", F.when(F.col("changetype") == "CREATE", "new")
-                             .when(F.col("changetype") == "UPDATE", "updates")).where(F.col("route").isNotNull())
-    delivered_keys = rows.select(F.col("uuid_output").alias("uuid")).distinct()
-    dropped = grants.select("uuid").distinct().join(delivered_keys, "uuid", "left_anti")
-    collab = ex.grant_collaborators(people, rows.select("uuid_output"), grants)
-    deletes = ch.tombstones(last)
-    rate = match_rate(people.withColumn("scope", F.lit(GRANTS)))
-    parts = [
-        mt.count_metric(grants_last, GRANTS, "received", by="changeType"),
-        mt.count_metric(grants, GRANTS, "enriched"),
-        mt.metric_rows(rate, GRANTS, "faculty_match_rate", value_col="rate"),
-        mt.count_metric(routed, GRANTS, "delivered", by="route"),
-        mt.metric_rows(delivered_keys.agg(F.count(F.lit(1)).alias("value")), GRANTS, "distinct_delivered"),
-        mt.count_metric(dropped, GRANTS, "silently_dropped"),
-        mt.count_metric(deletes.where(F.col("scope") == GRANTS), GRANTS, "deletes_delivered"),
-        mt.count_metric(collab, GRANTS, "collaborators_exported"),
-    ]
+def measured_run(cat: Catalogue, tenant: Tenant = DEFAULT_TENANT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(metrics, grants, delivered)`` of a run: its delivery metrics, enriched grants and export rows' keys.
+
+    The tables of the run are written once and counted while they are written.
+    """
+    run_dir = new_run_dir(cat.spark, "delivery_metrics")
+    cat = compacted(cat, run_dir)
+    rows = F.count(F.lit(1))
+    internal = F.col("internal") == 1
+    grants, enriched = write_counted(storage_ready(grant_rows(cat, tenant)), os.path.join(run_dir, "grants"), n=rows)
+    people, matched = write_counted(grant_participant_rows(cat, tenant), os.path.join(run_dir, "participants"), n=rows,
+                                    internal=F.count_if(internal), resolved=F.count_if(internal & ~blank("faculty_id")))
+    delivered, routed = write_counted(ex.grant_export(grants, people, tenant).select("uuid_output", "changetype"), os.path.join(run_dir, "delivered"),
+                                      new=F.count_if(F.col("changetype") == "CREATE"), updates=F.count_if(F.col("changetype") == "UPDATE"))
+    _, exported = write_counted(ex.grant_collaborators(people, delivered, grants), os.path.join(run_dir, "collaborators"), n=rows)
+    uuids = delivered.select(F.col("uuid_output").alias("uuid"), F.lit(1).alias("delivered")).distinct()
+    distinct, dropped = grants.select("uuid").distinct().join(uuids, "uuid", "left").agg(F.count("delivered"), F.count_if(F.col("delivered").isNull())).first()
+    # At most a row for each scope and change type that its allow-list names, and for its deletes.
+    counts = cat.change_log.where(ch.is_delete() | ch.allow_list_condition(tenant.allow_lists) & (F.col("scope") == GRANTS)).groupBy("scope", "changeType").agg(rows)
+    changes = {(scope, kind): n for scope, kind, n in counts.collect()}
+    allowed = tenant.allow_lists.get(GRANTS)
+
+    found = [(GRANTS, "received", kind, n) for (scope, kind), n in changes.items() if scope == GRANTS and (allowed is None or kind in allowed)]
+    found += [(GRANTS, "delivered", route, n) for route, n in routed.items() if n]
+    found += [(GRANTS, metric, mt.NA, n) for metric, n in (
+        ("enriched", enriched["n"]), ("distinct_delivered", distinct), ("silently_dropped", dropped),
+        ("deletes_delivered", changes.get((GRANTS, "DELETE"), 0)), ("collaborators_exported", exported["n"]))]
+    if matched["n"]:
+        found.append((GRANTS, "faculty_match_rate", mt.NA, matched["resolved"] / matched["internal"] if matched["internal"] else None))
     for scope in (SCHOLARLY, CUSTOM):
-        d = deletes.where(F.col("scope") == scope)
-        parts += [mt.count_metric(d, scope, "deletes_received"), mt.count_metric(d, scope, "deletes_delivered")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        found += [(scope, metric, mt.NA, changes.get((scope, "DELETE"), 0)) for metric in ("deletes_received", "deletes_delivered")]
+    metrics = cat.spark.createDataFrame([(*key, None if n is None else float(n)) for *key, n in found], mt.METRIC_SCHEMA)
+    return metrics, grants, delivered
 
 
 def delivery_metrics(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Long table of the run's per-scope delivery metrics."""
-    return delivery_metric_rows(spark, Catalogue(spark, tables_dir), tenant).orderBy("scope", "metric", "dimension")
+    return measured_run(Catalogue(spark, tables_dir), tenant)[0].orderBy("scope", "metric", "dimension")
 
 
 def expected_metric_keys():
@@ -95,7 +92,7 @@ def expected_metric_keys():
 
 def metrics_pivot(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """One value per expected scope, metric and dimension: absent counts 0, absent rates null."""
-    m = delivery_metric_rows(spark, Catalogue(spark, tables_dir), tenant)
+    m = measured_run(Catalogue(spark, tables_dir), tenant)[0]
     return mt.pivot_metrics(m, mt.metrics_grid(spark, expected_metric_keys())).orderBy("scope", "metric", "dimension")
 
 
@@ -118,14 +115,13 @@ def _report_row(df: DataFrame, section: str, item=None, change_type=None, count=
 def grants_report_table(spark: SparkSession, tables_dir: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Grants run report as rows: received by type with percent of max, totals, warnings, dropped titles."""
     cat = Catalogue(spark, tables_dir)
-    grants, people = _grant_run(spark, cat, tenant)
-    metrics = mt.pivot_metrics(delivery_metric_rows(spark, cat, tenant, (grants, people)),
-                               mt.metrics_grid(spark, expected_metric_keys()))
+    metrics, grants, delivered = measured_run(cat, tenant)
+    metrics = mt.pivot_metrics(metrics, mt.metrics_grid(spark, expected_metric_keys()))
     metrics = metrics.where(F.col("scope") == GRANTS)
     received = metrics.where(F.col("metric") == "received").withColumn("count", F.col("value").cast("long"))
     received = ch.percent_of_max(received)
     total = received.agg(F.sum("count").alias("count"))
-    delivered = ex.grant_export(grants, people, tenant).select(F.col("uuid_output").alias("uuid")).distinct()
+    delivered = delivered.select(F.col("uuid_output").alias("uuid")).distinct()
     dropped = grants.join(delivered, "uuid", "left_anti").groupBy("uuid").agg(
         F.min_by(F.struct("changeType", "title"), F.coalesce("award_uuid", F.lit(""))).alias("r"))
     title = F.col("r.title")

@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RUN_COLUMNS = "run_date DATE, batch_id STRING"
@@ -56,6 +56,15 @@ def write_run_table(df: DataFrame, path: str, run_date, batch_id: str) -> None:
     write_runs(df.select("*", *run), path, df.sparkSession.range(1).select(*run))
 
 
+def write_counted(df: DataFrame, path: str, **counts: Column) -> tuple[DataFrame, dict]:
+    """Write a new table and read it back; ``counts`` are aggregates that come with the write, without another scan."""
+    seen = Observation()
+    watched = df.observe(seen, *[value.alias(name) for name, value in counts.items()]) if counts else df
+    watched.write.mode("errorifexists").parquet(path)
+    found = seen.get if counts else {}
+    return df.sparkSession.read.schema(df.schema).parquet(path), {name: found.get(name) or 0 for name in counts}
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     cls = getattr(err, "getCondition", lambda: None)() or getattr(err, "getErrorClass", lambda: None)()
     return cls == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)

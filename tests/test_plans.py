@@ -30,3 +30,27 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "GreaterThan(createdDate" in p
     p = plan(jobs.status_date(spark, sf001))
     assert "ReadSchema: struct<uuid:string,publicationStatuses:" in p and "contributors" not in p
+
+
+def test_the_feed_and_the_activities_are_read_once_for_a_run_summary(spark, sf001):
+    """Everything after the compaction reads its small table instead of the feed."""
+    for job in (jobs.run_summary_detail, jobs.scope_subtotals):
+        read = [path for path in job(spark, sf001).inputFiles()]
+        assert not [path for path in read if "/change_log.parquet/" in path or path.endswith("/change_log.parquet")]
+        assert [path for path in read if "/changes/" in path]
+        assert plan(job(spark, sf001)).count("activities.parquet") == 1
+
+
+def test_counts_come_with_the_write(spark):
+    from tempfile import mkdtemp
+
+    from pyspark.sql import functions as F
+
+    from recordsync.sources.run_tables import write_counted
+    rows = spark.range(100).repartition(7)
+    table, counts = write_counted(rows, mkdtemp(prefix="counted-") + "/t", n=F.count(F.lit(1)), even=F.count_if(F.col("id") % 2 == 0))
+    assert (table.count(), counts) == (100, {"n": 100, "even": 50})
+    table, counts = write_counted(rows.where("id < 0"), mkdtemp(prefix="counted-") + "/t", n=F.count(F.lit(1)))
+    assert (table.count(), counts) == (0, {"n": 0})
+    _, counts = write_counted(spark.createDataFrame([], "id long"), mkdtemp(prefix="counted-") + "/t", n=F.count(F.lit(1)))
+    assert counts == {"n": 0}
