@@ -21,7 +21,7 @@ from recordsync.llm.features import N_FEATURES, fit_logistic, layout_features, s
 from recordsync.llm.tables import run_folder, table, written
 
 SIDES = ("words", "layout")
-FEATURES = "doc_id long, words binary, layout binary"
+FEATURES = "doc_id long, label int, words binary, layout binary"
 CHUNK = 1024
 
 
@@ -79,11 +79,12 @@ def count_features(rows: DataFrame, models: list | None, sure: float) -> tuple[n
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folder: str, rounds: int = 2, sure: float = 0.98,
-                  held_out: int = 4000, min_quality: float = 0.5) -> DataFrame:
+                  held_out: int = 4000, max_labels: int = 100_000, min_quality: float = 0.5) -> DataFrame:
     """Score every row: ``doc_id, words_quality, layout_quality, quality, kept``.
 
     ``labels`` has ``doc_id, quality`` (0 or 1); rows without either are left
-    out, and of several for a document the smallest counts.  One labelled
+    out, and of several for a document the smallest counts.  At most
+    ``max_labels`` of them are used, chosen by a hash of the id.  One labelled
     document in eight, ``held_out`` at most, calibrates and teaches nothing.
     Without labels of both classes every score is about what the labels say
     overall.  Null texts, languages and sources count as values of their own.
@@ -92,14 +93,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, folder: str, rounds: int =
     """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, lang, source in rows:
-            yield doc_id, text_features(text).tobytes(), layout_features(text, lang=lang, source=source).tobytes()
+        for doc_id, label, text, lang, source in rows:
+            yield doc_id, label, text_features(text).tobytes(), layout_features(text, lang=lang, source=source).tobytes()
 
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"), F.col("source").cast("string"))
+    chosen = docs.select(F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("text", "lang", "source")))
     known = (labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-             .agg(F.min(F.col("quality").cast("int")).alias("label")))
-    described = written(map_rows(chosen, describe, FEATURES, lambda row: 100 + len(row[1])), f"{folder}/features")
-    rows = written(described.join(known, "doc_id", "left"), f"{folder}/labelled")
+             .agg(F.min(F.col("quality").cast("int")).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+    labelled = chosen.join(F.broadcast(known), "doc_id", "left").select("doc_id", "label", "text", "lang", "source")  # at most max_labels small rows
+    rows = written(map_rows(labelled, describe, FEATURES, lambda row: 100 + len(row[2])), f"{folder}/features")
     test = F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0)
     sample = rows.where(test).orderBy(F.xxhash64("doc_id", "words")).limit(held_out).select("words", "layout", "label").collect()
     truth = np.array([r[2] > 0 for r in sample], float)
