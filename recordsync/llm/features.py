@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-import sys
+import struct
 import zlib
-from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,33 +24,37 @@ def place(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % N_FEATURES
 
 
+@lru_cache(maxsize=4096)
+def written_place(form: str, marks: str) -> int:
+    return place(f"f:{form}{marks}")
+
+
 def word_features(word: str) -> tuple[int, ...]:
     """The whole word and its first letters, whatever their case, and how it is written.
 
     Long runs and scripts without spaces give all their overlapping parts of
     two and four characters instead.
     """
-    marks = MARKS.search(word)
-    form = "A" if word.isupper() and len(word) > 2 else "a"
-    written = place(f"f:{form}{marks[0][:3] if marks else ''}")
+    marks = "" if word[-1:].isalnum() else (MARKS.search(word) or [""])[0]
+    written = written_place("A" if word.isupper() and len(word) > 2 else "a", marks[:3])
     low = word.lower()
     if len(word) > LONGEST_WORD or not word.isascii() and UNSPACED.search(word):
         parts = {low[k:k + n] for n in (2, 4) for k in range(max(1, len(low) - n + 1))}
         return *{place("g:" + part) for part in parts}, written
-    whole = low[:marks.start()] if marks and marks.start() else low
-    return (place("w:" + low[:5]), place("v:" + whole), written) if len(whole) > 5 else (place("w:" + low[:5]), written)
+    whole = low[:len(word) - len(marks)] or low
+    first = place("w:" + low[:5])
+    return (first, place("v:" + whole), written) if len(whole) > 5 else (first, written)
 
 
 class KnownWords(dict):
     """Packed places of words, found when first asked for; long runs are not remembered."""
 
     def __missing__(self, word: str) -> bytes:
-        places = array("H", word_features(word))
-        if sys.byteorder == "big":
-            places.byteswap()
+        places = word_features(word)
+        packed = struct.pack(f"<{len(places)}H", *places)
         if len(word) <= LONGEST_WORD:
-            self[word] = places.tobytes()
-        return places.tobytes()
+            self[word] = packed
+        return packed
 
 
 _known = KnownWords()

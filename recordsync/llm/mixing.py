@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from recordsync.llm.batches import map_rows
 from recordsync.llm.features import fit_softmax, predict, text_features
 from recordsync.llm.tables import run_folder, spare_name, table, written
-from recordsync.llm.tokens import default_tokenizer, encoder, tokenizer_definition
+from recordsync.llm.tokens import counter, default_tokenizer, tokenizer_definition
 
 #: Shares of all tokens by domain.
 TARGETS = {"clean": 0.9, "poor": 0.05, "toxic": 0.05}
@@ -40,9 +40,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     definition = tokenizer_definition(tokenizer)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        coder = encoder(definition)
+        count = counter(definition).count
         for doc_id, text, text_hash in rows:
-            yield doc_id, text_hash, len(coder.encode(text)) // 4 if text else 0, text_features(text).tobytes()
+            yield doc_id, text_hash, count(text) if text else 0, text_features(text).tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")))
     rows = written(map_rows(texts, describe, "doc_id long, text_hash long, n_tokens long, words binary", lambda row: 100 + len(row[3])), f"{folder}/features")

@@ -12,14 +12,18 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recordsync.llm.batches import map_rows
 from recordsync.llm.tables import table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Documents that the trees score together.
+SCORED_AT_ONCE = 1024
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?.,;:"
 CAPITAL = re.compile("[A-Z\u00C0-\u00DE\u0391-\u03AB\u0400-\u042F]")
@@ -179,14 +183,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 10_
     return fit_trees(x, np.array([r[2] > 0 for r in rows], float), list(FEATURES.values()))
 
 
-def judge_text(trees: Trees, min_words: int = 50, max_repeat_percent: int = 50, min_quality: float = 0.5) -> Callable[[str | None], tuple]:
-    """A function that gives a text's counts, and whether it fails the plain limits, its quality, and whether it is kept."""
+def judge_texts(trees: Trees, min_words: int = 50, max_repeat_percent: int = 50, min_quality: float = 0.5) -> Callable[[list], list[tuple]]:
+    """A function that gives each text's counts, whether it fails the plain limits, whether it is kept, and its quality.
 
-    def judge(text: str | None) -> tuple:
-        *counts, features = document_stats(text)
-        failed = counts[0] < min_words or 100 * counts[-1] > max_repeat_percent * counts[0]
-        quality = float(1 / (1 + np.exp(-trees.margin(np.array([features]))[0])))
-        return *counts, failed, quality, not failed and quality >= min_quality
+    The trees score all texts of a call together.
+    """
+
+    def judge(texts: list[str | None]) -> list[tuple]:
+        stats = [document_stats(text) for text in texts]
+        quality = 1 / (1 + np.exp(-trees.margin(np.array([features for *_, features in stats]).reshape(-1, len(FEATURES)))))
+        failed = [n < min_words or 100 * repeats > max_repeat_percent * n for n, *_, repeats, _ in stats]
+        return [(*counts, fails, not fails and q >= min_quality, q) for (*counts, _), fails, q in zip(stats, failed, quality.tolist())]
 
     return judge
 
@@ -200,20 +207,26 @@ def judge_quality(docs: DataFrame, trees: Trees, **limits: float) -> DataFrame:
     text has no words and fails.  Repeated rows get equal verdicts; other
     columns are ignored; an empty table gives an empty one.
     """
-    judge = judge_text(trees, **limits)
+    judge = judge_texts(trees, **limits)
+
+    def verdicts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk in batched(rows, SCORED_AT_ONCE):
+            for (doc_id, _), verdict in zip(chunk, judge([text for _, text in chunk])):
+                yield doc_id, *verdict
+
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_rows(texts, lambda rows: ((doc_id, *judge(text)) for doc_id, text in rows),
-                    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                    "n_repeat_words long, base_failed boolean, quality double, kept boolean")
+    return map_rows(texts, verdicts, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                     "n_repeat_words long, base_failed boolean, kept boolean, quality double")
 
 
 def keep_quality(docs: DataFrame, trees: Trees, **limits: float) -> DataFrame:
     """The rows that the rules keep, with all their columns."""
-    good = judge_text(trees, **limits)
+    judge = judge_texts(trees, **limits)
 
-    @F.udf("boolean", useArrow=True)
-    def kept(text):
-        return good(text)[-1]
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        found = [None if text is None or text != text else text for text in texts]
+        return pd.Series([verdict[-2] for chunk in batched(found, SCORED_AT_ONCE) for verdict in judge(list(chunk))], dtype=bool)
 
     return docs.where(kept(F.col("text").cast("string")))
 

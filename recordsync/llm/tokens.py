@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
 
@@ -12,6 +12,14 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Words whose ids a worker remembers before it starts anew; bounds its memory to about 200 MB.
 REMEMBERED_WORDS = 1_000_000
+#: Longer runs, such as paragraphs of scripts without spaces, are encoded each time and not remembered.
+LONGEST_WORD = 40
+#: Texts that tell whether a tokenizer joins across spaces and line ends.
+PROBES = ["The quick fox", " a  b ", "It's 42,\n\nand so on.", "x-y (z) A.B. ~ #1", "na\u00efve \u65e5\u672c \u8a9e", "MR smith\nthe end "]
+
+
+def split_words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
 
 
 class WordEncoder:
@@ -19,56 +27,100 @@ class WordEncoder:
 
     Tokenizers that never join across a space or a line end give the same ids
     for a text as for its words one after the other.  Words repeat, so each is
-    encoded once and its ids are remembered.  ``by_word=False`` encodes texts
-    whole, for tokenizers that do join across spaces.
+    encoded once and its ids are remembered.  Tokenizers that do join across
+    spaces, as the probes show, get every text whole.
     """
 
-    def __init__(self, definition: str, by_word: bool = True):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        self.by_word = self._ids(PROBES) == [b"".join(self._ids(split_words(p))) for p in PROBES]
         # Where case makes no difference and a closing mark is a token of its own, fewer words need encoding.
         words = ["The", "etc", "Inc", "com", "MR", "It"]
         self.ignores_case = self._ids(words) == self._ids([w.lower() for w in words])
         self.splits_marks = all(self._ids([w + m]) == [b"".join(self._ids([w, m]))] for w in words for m in ".,")
+        # A mark that is one token wherever it stands tells many words apart that are encoded together.
+        tilde = self._ids(["~"])[0]
+        single = len(tilde) == 4 and self._ids(["It ~ etc"]) == [b"".join(self._ids(["It", "~", "etc"]))]
+        self.separator = int.from_bytes(tilde, "little") if self.by_word and single else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        raw = np.array(list(chain.from_iterable(found)), dtype="<u4").tobytes()
-        ends = list(accumulate(4 * len(ids) for ids in found))
-        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+        return [np.array(ids, dtype="<u4").tobytes() for ids in found]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words without a tilde; one call encodes them all."""
+        if self.separator is None:
+            return self._ids(words)
+        raw = self._ids([" ~ ".join(words)])[0]
+        ends = (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == self.separator)).tolist()
+        return [raw[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(raw)])]
+
+    def _remembered(self, ids: bytes) -> bytes:
+        return ids
 
     def _learn(self, words: list[str]) -> None:
-        parts = {}
+        known, parts = self.known, []
         for word in words:
-            marked = self.splits_marks and word[-1:] in (".", ",") and word[:-1].lower().isalpha()
-            stem, mark = (word[:-1], word[-1]) if marked else (word, "")
-            parts[word] = stem.lower() if self.ignores_case and stem.isascii() and stem.isalpha() else stem, mark
-        new = [part for part in {part for pair in parts.values() for part in pair} if part not in self.known]
-        found = dict(zip(new, self._ids(new)))
-        for word, pair in parts.items():
-            self.known[word] = b"".join(found[part] if part in found else self.known[part] for part in pair)
-        self.known.update(found)
+            stem, mark = (word[:-1], word[-1]) if self.splits_marks and word[-1:] in (".", ",") else (word, "")
+            if stem.isalpha() and stem.isascii():
+                parts.append((word, stem.lower() if self.ignores_case else stem, mark))
+            else:
+                parts.append((word, word, ""))
+        new = {part for _, *pair in parts for part in pair if part not in known}
+        marked = [part for part in new if "~" in part]
+        plain = list(new.difference(marked))
+        if plain:
+            known.update(zip(plain, map(self._remembered, self._word_ids(plain)), strict=True))
+        if marked:
+            known.update(zip(marked, map(self._remembered, self._ids(marked))))
+        for word, stem, mark in parts:
+            if word is not stem:
+                known[word] = known[stem] + known[mark] if mark else known[stem]
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return self._ids([text])[0]
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        return self._combined(text, b"".join) if self.by_word else self._ids([text])[0]
+
+    def _combined(self, text: str, combine: Callable):
+        """What is known about each of a text's words, in order and combined."""
+        words = split_words(text)
+        distinct = set(words)
+        new = distinct.difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+                new = distinct
+            self._learn(list(new))
+        found = combine(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                for part in {word, word[:-1], word[:-1].lower(), word.lower()}:
+                    self.known.pop(part, None)
+        return found
+
+
+class TokenCounter(WordEncoder):
+    """Counts a text's tokens, and remembers only how many each word has."""
+
+    def _remembered(self, ids: bytes) -> int:
+        return len(ids) // 4
+
+    def count(self, text: str) -> int:
+        return self._combined(text, sum) if self.by_word else len(self._ids([text])[0]) // 4
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str, by_word: bool = True) -> WordEncoder:
+def encoder(definition: str) -> WordEncoder:
     """The worker's encoder, kept from task to task."""
-    return WordEncoder(definition, by_word)
+    return WordEncoder(definition)
+
+
+@lru_cache(maxsize=2)
+def counter(definition: str) -> TokenCounter:
+    """The same for counting."""
+    return TokenCounter(definition)
 
 
 def tokenizer_definition(path: str) -> str:

@@ -1,5 +1,6 @@
 """Operators on documents, over small rows made up for the tests."""
 
+import json
 import random
 import zlib
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordsync.llm import cotraining, features, mixing, near_duplicates, packing, quality_rules, records, surrogates
 from recordsync.llm.tables import run_folder
-from recordsync.llm.tokens import default_tokenizer, encoder, tokenizer_definition
+from recordsync.llm.tokens import TokenCounter, WordEncoder, default_tokenizer, encoder, tokenizer_definition
 
 SCHEMA = "doc_id long, text string, lang string, source string, text_key string, N_entities int"
 RANDOM = random.Random(3)
@@ -188,6 +189,31 @@ def test_word_encoder_equals_the_tokenizer():
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_tokenizer_that_joins_across_spaces_gets_whole_texts():
+    """One made for the test, with a token for a space and the letter after it."""
+    definition = json.dumps({"version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None, "post_processor": None, "decoder": None,
+                             "pre_tokenizer": None, "model": {"type": "BPE", "vocab": {c: k for k, c in enumerate([*" abcdefghijklmnopqrstuvwxyz", " a"])},
+                                                              "merges": [[" ", "a"]]}})
+    coder, counts = WordEncoder(definition), TokenCounter(definition)
+    assert not coder.by_word
+    for text in ("a cat and a dog", " a  a", "", "b a"):
+        ids = coder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == ids and counts.count(text) == len(ids)
+
+
+def test_long_runs_are_counted_but_not_remembered():
+    definition = tokenizer_definition(default_tokenizer())
+    for coder, encode in ((WordEncoder(definition), "encode"), (TokenCounter(definition), "count")):
+        getattr(coder, encode)("The end of it.")
+        known = len(coder.known)
+        for k in range(50):
+            text = "".join(chr(0x4E00 + (7 * k + n) % 3000) for n in range(500)) + " " + "Ab" * 40 + str(k) + " " + "Cd" * 30 + "."
+            expected = coder.tokenizer.encode(text, add_special_tokens=False).ids
+            found = getattr(coder, encode)(text)
+            assert (found if encode == "count" else np.frombuffer(found, "<u4").tolist()) == (len(expected) if encode == "count" else expected)
+        assert len(coder.known) <= known + 2
+
+
 def test_packing_and_records_hold_every_token_once(spark, odd_docs):
     tokenizer = default_tokenizer()
     whole = encoder(tokenizer_definition(tokenizer)).tokenizer
@@ -244,6 +270,24 @@ def test_cotraining_on_held_out_documents(spark, labelled_corpus, odd_docs):
     assert cotraining.score_quality(odd_docs.limit(0), labels.limit(0), run_folder(spark, "t")).count() == 0
 
 
+def test_the_sides_teach_each_other(spark):
+    """Half of the words stand in unlabelled documents only, whose source tells their quality; the last ones have no source."""
+    rows, labels = [], []
+    for k in range(1600):
+        good, part = k % 2, k // 2 % 4
+        word = ("old", "new")[part > 0] + ("poor", "good")[good]
+        rows.append((k, " ".join(f"{word}{(k * 7 + n) % 40}" for n in range(30)), "en", None if part == 3 else ("b", "a")[good]))
+        labels += [(k, good)] if part == 0 else []
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+
+    def right(rounds: int) -> float:
+        scored = cotraining.score_quality(docs, known, run_folder(spark, "t"), rounds, sure=0.9).where("doc_id div 2 % 4 = 3").collect()
+        return sum(r.kept == (r.doc_id % 2 == 1) for r in scored) / len(scored)
+
+    assert right(2) > 0.95 > 0.7 > right(0)
+
+
 def test_mixture_reaches_its_targets(spark, labelled_corpus, odd_docs):
     docs, labels = labelled_corpus
     targets = {"clean": 0.8, "poor": 0.1, "toxic": 0.1}
