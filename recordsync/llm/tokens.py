@@ -111,16 +111,18 @@ class TokenCounter(WordEncoder):
         return self._combined(text, sum) if self.by_word else len(self._ids([text])[0]) // 4
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def kept(kind: type[WordEncoder], definition: str) -> WordEncoder:
+    """What the worker keeps from task to task; only one, as its words take much memory."""
+    return kind(definition)
+
+
 def encoder(definition: str) -> WordEncoder:
-    """The worker's encoder, kept from task to task."""
-    return WordEncoder(definition)
+    return kept(WordEncoder, definition)
 
 
-@lru_cache(maxsize=2)
 def counter(definition: str) -> TokenCounter:
-    """The same for counting."""
-    return TokenCounter(definition)
+    return kept(TokenCounter, definition)
 
 
 def tokenizer_definition(path: str) -> str:
