@@ -66,8 +66,11 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, folder: str, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """Trust and distrust per host after ``rounds`` steps of personalised PageRank.
+def propagate(edges: DataFrame, seeds: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Trust and distrust per host by personalised PageRank.
+
+    Steps go on until four of them move no more than ``tolerance`` of all rank
+    and reach no further host.
 
     ``seeds`` has ``host, trusted, blocked`` with nonnegative weights.  Distrust
     walks the reversed edges.  Both walks are kinds of one rank table, so a step
@@ -84,12 +87,17 @@ def propagate(edges: DataFrame, seeds: DataFrame, folder: str, rounds: int = 8,
     start = written(starts.join(F.broadcast(sums), "kind")  # two rows
                     .select("kind", "host", (F.col("seed") / F.col("all_seeds")).alias("rank")), f"{folder}/start")
     again = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
-    ranks = start
-    for k in range(rounds):
-        moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if k % 4 == 3:
-            ranks = written(ranks, f"{folder}/ranks-{k}")
+    ranks, settled, k = start, False, 0
+    while not settled:
+        before, k = ranks, k + 4
+        for _ in range(4):
+            moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+            ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = written(ranks, f"{folder}/ranks-{k}")
+        both_ranks = ranks.select("kind", "host", "rank", F.lit(1).alias("now")).union(before.select("kind", "host", -F.col("rank"), F.lit(0)))
+        changes = both_ranks.groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"), F.min("now").alias("is_new"))
+        change, reached = changes.agg(F.coalesce(F.sum("change"), F.lit(0.0)), F.coalesce(F.sum("is_new"), F.lit(0))).first()
+        settled = change <= tolerance and not reached
     return ranks.groupBy("host").agg(F.coalesce(F.sum(F.when(F.col("kind") == "trust", F.col("rank"))), F.lit(0.0)).alias("trust"),
                                      F.coalesce(F.sum(F.when(F.col("kind") == "distrust", F.col("rank"))), F.lit(0.0)).alias("distrust"))
 

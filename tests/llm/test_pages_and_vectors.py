@@ -80,6 +80,25 @@ def test_urls_follow_rules_then_the_link_graph(spark):
     assert url_filters.filter_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules, run_folder(spark, "t")).count() == 0
 
 
+def test_ranks_settle_however_far_the_seeds_are(spark):
+    """Fifteen hosts lead one to the next to a blocked one; the ranks equal a plain power iteration's."""
+    edges = [(f"h{k}", f"h{k + 1}", 1.0) for k in range(15)] + [("h3", "h0", 2.0), ("good", "h20", 1.0), ("h20", "h21", 1.0)]
+    seeds = [("h15", 0.0, 2.0), ("good", 1.0, 0.0)]
+    found = url_filters.propagate(spark.createDataFrame(edges, "src string, dst string, weight double"),
+                                  spark.createDataFrame(seeds, "host string, trusted double, blocked double"), run_folder(spark, "t"))
+    found = {r.host: (r.trust, r.distrust) for r in found.collect()}
+    for side, start in enumerate(("good", "h15")):
+        walk = [(a, b, w) if side == 0 else (b, a, w) for a, b, w in edges]
+        rank = {start: 1.0}
+        for _ in range(300):
+            new = {start: 0.15}
+            for a, b, w in walk:
+                new[b] = new.get(b, 0) + 0.85 * rank.get(a, 0) * w / sum(x[2] for x in walk if x[0] == a)
+            rank = new
+        assert all(abs(found.get(h, (0, 0))[side] - r) < 1e-3 for h, r in rank.items())
+    assert all(found[f"h{k}"][1] > found[f"h{k}"][0] for k in range(16))
+
+
 def test_many_pivots_are_chosen_within_partitions(spark, monkeypatch):
     """No task ranks the whole table, however many pivots are wanted."""
     vectors = spark.range(3000).select(F.encode(F.lpad(F.col("id").cast("string"), 16, "0"), "utf-8").alias("vector"))
