@@ -59,8 +59,6 @@ ACTIVITY_EXPORT_TYPES = {
     "Other: Consulting": "other_consulting",
 }
 
-RESEARCH_TYPE_ORDER = ("Journal", "Book", "Chapter", "Proceeding", "Other", "Patent", "Editorial")
-
 # Contributor role (upper-cased) -> label for research outputs; anything else is Author.
 RESEARCH_ROLE_LABELS = {"EDITOR": "Editor", "GUEST_EDITOR": "Editor"}
 # Grant participant role (upper-cased) -> label; anything else is Author.
