@@ -15,7 +15,7 @@ from recordsync.jobs.enrichment import grant_participant_rows
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators.changes import with_arrival_date
 from recordsync.plans import exports as ex
-from recordsync.sources.csv_files import count_csv_rows, write_named_csv
+from recordsync.sources.csv_files import count_csv_rows, write_named_csv, write_routed_csv
 from recordsync.sources.run_tables import current_runs
 from recordsync.sources.tables import Catalogue
 
@@ -121,3 +121,13 @@ def test_one_named_file_whatever_its_cells_hold(spark):
     assert header == ["k", "v"] and sorted(cells) == sorted([str(k), "" if v in (None, "nan") else v] for p, k, v in rows if p == "a")
     assert write_named_csv(df.limit(0), f"{base}/none", ["part"], str) == []
     assert count_csv_rows(spark, []).count() == 0
+
+
+def test_routed_rows_stay_in_their_task(spark, tmp_path):
+    """Each part of a table becomes a file of its own, and one without such rows becomes none."""
+    change = F.when(F.col("id") < 10, "UPDATE").otherwise("CREATE").alias("changetype")
+    write_routed_csv(spark.range(0, 40, 1, 4).select("id", change), f"{tmp_path}/out")
+    files = {route: [open(f"{tmp_path}/out/{route}/{f}").read().split() for f in sorted(os.listdir(f"{tmp_path}/out/{route}")) if f.endswith(".csv")]
+             for route in ("new", "updates")}
+    assert files["updates"] == [["id", *map(str, range(10))]]
+    assert files["new"] == [["id", *map(str, range(start, start + 10))] for start in (10, 20, 30)]
