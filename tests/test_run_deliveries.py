@@ -123,6 +123,28 @@ def test_one_named_file_whatever_its_cells_hold(spark):
     assert count_csv_rows(spark, []).count() == 0
 
 
+def test_large_named_file_is_shared_by_many_tasks(spark, tmp_path):
+    # Text made up for the test, with line breaks and quotes inside cells.
+    rows = spark.range(0, 4000, 1, 8).select(F.lit("a").alias("part"), F.col("id").alias("k"), F.concat(F.lit('say "x",\n'), F.sha2(F.col("id").cast("string"), 512)).alias("v"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.files.maxPartitionBytes": "50000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        names = write_named_csv(rows, f"{tmp_path}/written", ["part"], lambda part: f"{tmp_path}/named/{part}.csv")
+        # A file that a single task wrote keeps Spark's checksum file beside it.
+        assert os.listdir(f"{tmp_path}/named") == ["a.csv"] and os.listdir(f"{tmp_path}/written/part=a") == []
+        counted = count_csv_rows(spark, names)
+        assert [r.row_count for r in counted.collect()] == [4000]
+        assert spark.read.text(names).rdd.getNumPartitions() > 4
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    with open(names[0], newline="") as file:
+        header, *cells = csv.reader(file)
+    assert header == ["k", "v"] and sorted(cells) == sorted([str(r.k), r.v] for r in rows.collect())
+
+
 def test_routed_rows_stay_in_their_task(spark, tmp_path):
     """Each part of a table becomes a file of its own, and one without such rows becomes none."""
     change = F.when(F.col("id") < 10, "UPDATE").otherwise("CREATE").alias("changetype")
