@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import gzip
 import os
 import tempfile
 from collections import Counter
@@ -48,7 +49,7 @@ def listed(rows, date):
 
 def file_names(state_dir, attempt):
     root = os.path.join(state_dir, "files", f"attempt={attempt}")
-    return {name for _, _, names in os.walk(root) for name in names if name.endswith(".csv") and not name.startswith(".")}
+    return {name for _, _, names in os.walk(root) for name in names if name.endswith((".csv", ".csv.gz")) and not name.startswith(".")}
 
 
 def test_late_events_belong_to_the_day_they_turn_up(spark):
@@ -153,3 +154,33 @@ def test_routed_rows_stay_in_their_task(spark, tmp_path):
              for route in ("new", "updates")}
     assert files["updates"] == [["id", *map(str, range(10))]]
     assert files["new"] == [["id", *map(str, range(start, start + 10))] for start in (10, 20, 30)]
+
+
+def test_compressed_named_file_is_whole(spark, tmp_path):
+    """Many tasks write it in pieces; its header comes once, and repeated texts take little room."""
+    # Text made up for the test, with line breaks and quotes inside cells.
+    text = F.concat(F.lit('say "x",\n' * 50), F.sha2((F.col("id") / 100).cast("int").cast("string"), 512))
+    rows = spark.range(0, 4000, 1, 8).select(F.lit("a").alias("part"), F.col("id").alias('k "1"'), text.alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "8k")
+        names = write_named_csv(rows, f"{tmp_path}/written", ["part"], lambda part: f"{tmp_path}/named/{part}.csv.gz", compressed=True)
+    finally:
+        spark.conf.set(size, before)
+    assert os.listdir(f"{tmp_path}/named") == ["a.csv.gz"] and os.listdir(f"{tmp_path}/written/part=a") == []
+    with gzip.open(names[0], "rt", newline="") as file:
+        header, *cells = csv.reader(file)
+    assert header == ['k "1"', "v"] and sorted(cells) == sorted([str(r[1]), r.v] for r in rows.collect())
+    assert os.path.getsize(names[0]) < sum(len(c[1]) for c in cells) / 10
+
+
+def test_a_day_keeps_repeated_texts_small(spark, sf001):
+    state = tempfile.mkdtemp(prefix="runs-")
+    rows = jobs.daily_deliveries(spark, sf001, [DAY], state).where("export_type = 'Journal' and folder = 'updates'").collect()
+    (attempt,) = os.listdir(os.path.join(state, "files"))
+    name = os.path.join(state, "files", attempt, "scholarly_activities", "updates", f"records_journal_{DAY}_01.csv.gz")
+    with gzip.open(name, "rt", encoding="utf-8", newline="") as file:
+        header, *cells = csv.reader(file)
+    assert [len(cells)] == [r.row_count for r in rows] and "abstract" not in header and "description" in header
+    assert os.path.getsize(name) < sum(len(c) for row in cells for c in row) / 4
