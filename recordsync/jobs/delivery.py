@@ -24,7 +24,7 @@ SUMMARY_SCHEMA = "scope string, status string, type string, count bigint"
 
 
 def _save(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -82,7 +82,7 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
                   partition_by="export_type")
             collab = ex.collaborators(authors, all_keys, main)
             write_routed_csv(_save(spark, collab, os.path.join(run_dir, "results", "collaborators")),
-                             os.path.join(run_dir, "csv", "collaborators"), "changetype")
+                             os.path.join(run_dir, "csv", "collaborators"), "changetype", "gzip")
     elif scope == CUSTOM:
         rows = _save(spark, ex.custom_export_input(activity_rows(cat, tenant)),
                      os.path.join(run_dir, "custom_sections"))
@@ -108,7 +108,7 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
               os.path.join(run_dir, "samples"), partition_by="export_type")
         collab = ex.grant_collaborators(people, saved.select("uuid_output"), grants)
         write_routed_csv(_save(spark, collab, os.path.join(run_dir, "results", "grant_collaborators")),
-                         os.path.join(run_dir, "csv", "grant_collaborators"), "changetype")
+                         os.path.join(run_dir, "csv", "grant_collaborators"), "changetype", "gzip")
     deletes = ch.tombstones(ch.last_events(ch.with_scope(cat.change_log, scope)))
     write_deletes_csv(deletes, os.path.join(run_dir, "deletes"))
     summaries.append(deletes.groupBy("scope").agg(F.count(F.lit(1)).alias("count")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import recordsync.jobs as jobs
 from recordsync.config import GRANTS
-from recordsync.jobs.exports import run_summary_rows
+from recordsync.jobs.exports import deliver, run_summary_rows
 from recordsync.jobs.enrichment import grant_participant_rows
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators.changes import with_arrival_date
@@ -184,3 +184,18 @@ def test_a_day_keeps_repeated_texts_small(spark, sf001):
         header, *cells = csv.reader(file)
     assert [len(cells)] == [r.row_count for r in rows] and "abstract" not in header and "description" in header
     assert os.path.getsize(name) < sum(len(c) for row in cells for c in row) / 4
+
+
+def test_routed_files_keep_repeated_texts_small(spark, tmp_path):
+    """One made-up text stands in the row of every faculty member."""
+    text = " ".join(str(k * k) for k in range(500))
+    template = [("Faculty ID", None), ("Description", None), ("changeType", None)]
+    rows = spark.range(0, 400, 1, 4).select(F.col("id").cast("string").alias("faculty_id"), F.lit(text).alias("description"),
+                                            F.when(F.col("id") < 300, "CREATE").otherwise("UPDATE").alias("changetype"))
+    deliver(spark, rows, template, str(tmp_path), "made_up")
+    for route, ids in (("new", range(300)), ("updates", range(300, 400))):
+        files = [f"{tmp_path}/csv/made_up/{route}/{f}" for f in os.listdir(f"{tmp_path}/csv/made_up/{route}") if f.startswith("part-")]
+        cells = [list(csv.reader(gzip.open(f, "rt", newline=""))) for f in files]
+        assert all(header == ["faculty_id", "description"] and found for header, *found in cells)
+        assert sorted(int(row[0]) for _, *found in cells for row in found) == list(ids) and {row[1] for _, *found in cells for row in found} == {text}
+        assert sum(map(os.path.getsize, files)) < len(ids) * len(text) / 10
