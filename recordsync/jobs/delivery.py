@@ -8,13 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, SCHOLARLY, SCOPES,
-                               Tenant)
-from recordsync.jobs.changes import new_run_dir
-from recordsync.jobs.enrichment import activity_rows, grant_participant_rows
-from recordsync.jobs.exports import deliver, research_input, type_slug, write_enriched_research_outputs
+from recordsync.config import (ACTIVITY_EXPORT_TYPES, CUSTOM, DEFAULT_TENANT, RESEARCH_EXPORT_TYPES,
+                               SCHOLARLY, SCOPES, Tenant)
+from recordsync.functions.text import blank, term
+from recordsync.jobs.changes import compacted, new_run_dir
+from recordsync.jobs.enrichment import (activity_rows, activity_subtype, changed_research_outputs, grant_pairs,
+                                        grant_participant_rows, research_output_author_rows, research_output_main)
+from recordsync.jobs.exports import deliver, type_slug, write_enriched_research_outputs
 from recordsync.jobs.grants import grant_rows
 from recordsync.operators import changes as ch
+from recordsync.operators import grants as gr
+from recordsync.operators.identity import resolve_persons
+from recordsync.operators.participants import explode_participants
+from recordsync.plans import enrich as en
 from recordsync.plans import exports as ex
 from recordsync.plans.enrich import storage_ready
 from recordsync.sources.csv_files import write_deletes_csv, write_routed_csv
@@ -119,51 +125,76 @@ def deliver_scope(spark: SparkSession, tables_dir: str, scope: str = SCHOLARLY,
     return _save(spark, out, os.path.join(run_dir, "summary")).orderBy("scope", "status", "type")
 
 
-def _export_keys(research: DataFrame, custom: DataFrame, grants: DataFrame) -> DataFrame:
-    """``export_type, uuid_output, faculty_id, changetype`` of the rows that the templates give."""
-    columns = [ex.text("uuid").alias("uuid_output"), ex.text("faculty_id").alias("faculty_id"), F.col("changeType").alias("changetype")]
-    return (research.select("export_type", *columns)
-            .unionByName(custom.where(F.col("export_type").isNotNull()).select("export_type", *columns))
-            .unionByName(grants.select(F.lit("Award").alias("export_type"), "uuid_output", "faculty_id", "changetype")))
+def _export_keys(cat: Catalogue, resolved: DataFrame, tenant: Tenant) -> DataFrame:
+    """``export_type, uuid_output, faculty_id, changetype, now`` of the rows that the templates give with either directory.
+
+    A record's type and people decide which rows it has, so nothing else is
+    enriched.  ``resolved`` has each person's id in both directories, told
+    apart by ``now``.
+    """
+    ids = resolved.where(~blank("faculty_id")).select("person_uuid", "faculty_id", "now")
+
+    def people(records: DataFrame, listed: str) -> DataFrame:
+        rows = explode_participants(records.where("export_type is not null"), listed, tenant.locale, keep=("export_type", "uuid", "changeType"))
+        return rows.where("internal = 1").join(ids, "person_uuid").select(
+            "export_type", F.col("uuid").alias("uuid_output"), "faculty_id", F.col("changeType").alias("changetype"), "now")
+
+    named = term("type", tenant.locale)
+    research = changed_research_outputs(cat).withColumn("subtype", named).withColumn("export_type", ex.export_type_of())
+    subtype = activity_subtype(F.col("typeDiscriminator"), named)
+    activities = en.fetch_records(en.changed_keys(cat.change_log, ["Activity"]), cat.activities)
+    custom = activities.withColumn("export_type", F.when(subtype.isin(list(ACTIVITY_EXPORT_TYPES)), subtype))
+    grants = gr.grant_participant_list(gr.grant_records(grant_pairs(cat), cat.projects, cat.awards))
+    grants = grants.withColumnRenamed("grant_uuid", "uuid").withColumn("export_type", F.lit("Award"))
+    return people(research, "contributors").unionByName(people(custom, "persons")).unionByName(people(grants, "people"))
 
 
 def deliver_directory_update(cat: Catalogue, earlier_directory: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Deliver the export rows that a directory update makes possible, and list those it makes wrong.
 
-    Changed records are resolved with the directory of the last delivery and
-    with today's.  A record and faculty id found with one of them only is
-    returned as ``add`` or ``withdraw``; the added template rows are delivered.
+    The people of changed records are resolved with the directory of the last
+    delivery and with today's.  A record and faculty id found with one of them
+    only is returned as ``add`` or ``withdraw``.  Records with additions are
+    then enriched, and the added template rows are delivered.
     """
     spark = cat.spark
     run_dir = new_run_dir(spark, "directory_update")
-
-    def inputs(c: Catalogue) -> list[DataFrame]:
-        grants = ex.grant_export(grant_rows(c, tenant), grant_participant_rows(c, tenant), tenant)
-        return [research_input(c, tenant), ex.custom_export_input(activity_rows(c, tenant)), grants]
-
-    today = [_save(spark, df, os.path.join(run_dir, name)) for df, name in
-             zip(inputs(cat), ("research_outputs", "custom_sections", "grants"))]
-    before = _export_keys(*inputs(cat.replacing(directory_users=earlier_directory)))
-    both = _export_keys(*today).withColumn("now", F.lit(True)).unionByName(before.withColumn("now", F.lit(False)))
-    found = both.groupBy("export_type", "uuid_output", "faculty_id").agg(
+    cat = compacted(cat, os.path.join(run_dir, "last_events"))
+    both = resolve_persons(cat.persons, cat.directory_users).withColumn("now", F.lit(True)).unionByName(
+        resolve_persons(cat.persons, earlier_directory).withColumn("now", F.lit(False)))
+    resolved = _save(spark, both, os.path.join(run_dir, "resolved_persons"))
+    found = _export_keys(cat, resolved, tenant).groupBy("export_type", "uuid_output", "faculty_id").agg(
         F.bool_or("now").alias("now"), F.bool_and("now").alias("only_now"), F.min("changetype").alias("changetype"))
     action = F.when(F.col("only_now"), "add").when(~F.col("now"), "withdraw")
     changes = _save(spark, found.select(action.alias("action"), "export_type", "uuid_output", "faculty_id", "changetype")
                     .where(F.col("action").isNotNull()), os.path.join(run_dir, "changes"))
 
     added = changes.where(F.col("action") == "add").select("export_type", "uuid_output", "faculty_id")
-    research, custom, grants = today
-    for export_type in [r["export_type"] for r in added.select("export_type").distinct().collect()]:
-        if export_type == "Award":
-            rows, template = grants, ex.grant_template(tenant)
-        elif export_type in ACTIVITY_EXPORT_TYPES:
-            rows, template = ex.custom_export(custom, export_type, tenant), ex.custom_templates(tenant)[export_type]
-        else:
-            template = ex.research_templates(tenant, export_type)[export_type]
-            rows = ex.research_export(research, export_type, tenant, template)
+    types = {r["export_type"] for r in added.select("export_type").distinct().collect()}
+    today = resolved.where("now").drop("now")
+
+    def with_additions(records: DataFrame) -> DataFrame:
+        return records.join(added.select(F.col("uuid_output").alias("uuid")), "uuid", "left_semi")
+
+    def deliver_added(rows: DataFrame, template: list, export_type: str) -> None:
         keys = added.where(F.col("export_type") == export_type).drop("export_type")
         new = rows.join(keys, ["uuid_output", "faculty_id"], "left_semi").select(*rows.columns)
         deliver(spark, new, template, run_dir, type_slug(export_type))
+
+    if research_types := types.intersection(RESEARCH_EXPORT_TYPES.values()):
+        records = with_additions(changed_research_outputs(cat))
+        research = _save(spark, ex.research_export_input(research_output_main(cat, tenant, records), research_output_author_rows(cat, tenant, records, today)),
+                         os.path.join(run_dir, "research_outputs"))
+        for export_type in research_types:
+            template = ex.research_templates(tenant, export_type)[export_type]
+            deliver_added(ex.research_export(research, export_type, tenant, template), template, export_type)
+    if custom_types := types.intersection(ACTIVITY_EXPORT_TYPES):
+        changed = cat.replacing(activities=with_additions(cat.activities))
+        custom = _save(spark, ex.custom_export_input(activity_rows(changed, tenant, today)), os.path.join(run_dir, "custom_sections"))
+        for export_type in custom_types:
+            deliver_added(ex.custom_export(custom, export_type, tenant), ex.custom_templates(tenant)[export_type], export_type)
+    if "Award" in types:
+        deliver_added(ex.grant_export(grant_rows(cat, tenant), grant_participant_rows(cat, tenant, today), tenant), ex.grant_template(tenant), "Award")
     return changes
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import recordsync.jobs as jobs
 from recordsync.config import GRANTS
+from recordsync.jobs.delivery import deliver_directory_update
 from recordsync.jobs.exports import deliver, run_summary_rows
 from recordsync.jobs.enrichment import grant_participant_rows
 from recordsync.jobs.grants import grant_rows
@@ -199,3 +200,13 @@ def test_routed_files_keep_repeated_texts_small(spark, tmp_path):
         assert all(header == ["faculty_id", "description"] and found for header, *found in cells)
         assert sorted(int(row[0]) for _, *found in cells for row in found) == list(ids) and {row[1] for _, *found in cells for row in found} == {text}
         assert sum(map(os.path.getsize, files)) < len(ids) * len(text) / 10
+
+
+def test_directory_update_enriches_only_records_with_additions(spark, sf0001):
+    cat = Catalogue(spark, sf0001)
+    changes = deliver_directory_update(cat, cat.directory_users.where("seq % 5 != 0"))
+    run_dir = os.path.dirname(os.path.dirname(changes.inputFiles()[0]))
+    added = {r.uuid_output for r in changes.where("action = 'add'").collect()}
+    enriched = {r.uuid for r in spark.read.parquet(f"{run_dir}/research_outputs").collect()}
+    every = {r.uuid for r in cat.research_outputs.select("uuid").collect()}
+    assert enriched == added & every != set() and enriched < every
