@@ -14,14 +14,19 @@ N_FEATURES = 1 << 16
 #: Words whose features a worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
 MARKS = re.compile(r"\W+$")
+ASCII_MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum() and c != "_")
 #: Longer runs without white space count by their parts, not as words.
 LONGEST_WORD = 30
 #: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def place(feature: str) -> int:
-    return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % N_FEATURES
+def place(feature: str, start: int = 0) -> int:
+    """Where a feature is hashed to; ``start`` is the checksum of what stands before it."""
+    return zlib.crc32(feature.encode("utf-8", "surrogatepass"), start) % N_FEATURES
+
+
+FIRST_LETTERS, WHOLE_WORD = zlib.crc32(b"w:"), zlib.crc32(b"v:")
 
 
 @lru_cache(maxsize=4096)
@@ -35,15 +40,20 @@ def word_features(word: str) -> tuple[int, ...]:
     Long runs and scripts without spaces give all their overlapping parts of
     two and four characters instead.
     """
-    marks = "" if word[-1:].isalnum() else (MARKS.search(word) or [""])[0]
-    written = written_place("A" if word.isupper() and len(word) > 2 else "a", marks[:3])
     low = word.lower()
+    if word.isascii():
+        whole = low.rstrip(ASCII_MARKS)
+        marks = low[len(whole):]
+    else:
+        marks = "" if word[-1:].isalnum() else (MARKS.search(word) or [""])[0]
+        whole = low[:len(word) - len(marks)]
+    written = written_place("A" if word.isupper() and len(word) > 2 else "a", marks[:3])
     if len(word) > LONGEST_WORD or not word.isascii() and UNSPACED.search(word):
         parts = {low[k:k + n] for n in (2, 4) for k in range(max(1, len(low) - n + 1))}
         return *{place("g:" + part) for part in parts}, written
-    whole = low[:len(word) - len(marks)] or low
-    first = place("w:" + low[:5])
-    return (first, place("v:" + whole), written) if len(whole) > 5 else (first, written)
+    whole = whole or low
+    first = place(low[:5], FIRST_LETTERS)
+    return (first, place(whole, WHOLE_WORD), written) if len(whole) > 5 else (first, written)
 
 
 class KnownWords(dict):
@@ -66,8 +76,12 @@ def text_features(text: str | None) -> np.ndarray:
     distinct = set(words)
     if len(_known) > REMEMBERED_WORDS:
         _known.clear()
-    ratio = place(f"r:{10 * len(distinct) // max(1, len(words))}")
-    found = np.sort(np.frombuffer(b"".join(map(_known.__getitem__, distinct)) + ratio.to_bytes(2, "little"), "<u2"))
+    return distinct_places(np.frombuffer(b"".join(map(_known.__getitem__, distinct)), "<u2"), len(distinct), len(words))
+
+
+def distinct_places(found: np.ndarray, n_distinct: int, n_words: int) -> np.ndarray:
+    """The places of a text's words and of how often they repeat, in order and without repeats."""
+    found = np.sort(np.append(found, np.uint16(place(f"r:{10 * n_distinct // max(1, n_words)}"))))
     return found[np.append(True, found[1:] != found[:-1])]
 
 

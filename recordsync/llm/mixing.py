@@ -8,19 +8,61 @@ target.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recordsync.llm.batches import map_rows
-from recordsync.llm.features import fit_softmax, predict, text_features
+from recordsync.llm.features import distinct_places, fit_softmax, predict, word_features
 from recordsync.llm.tables import run_folder, spare_name, table, written
-from recordsync.llm.tokens import counter, default_tokenizer, tokenizer_definition
+from recordsync.llm.tokens import TokenCounter, counter, default_tokenizer, tokenizer_definition
 
 #: Shares of all tokens by domain.
 TARGETS = {"clean": 0.9, "poor": 0.05, "toxic": 0.05}
+#: Characters of texts that a task reads together.
+READ_CHARS = 32 << 20
+
+
+def read_texts(texts: list[str], counter: TokenCounter) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's number of tokens and its features; a word is looked at once, however many of the texts hold it."""
+    split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+    coded, ends = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    tokens = np.fromiter(counter.count_words(words), np.int64, len(words))
+    packed, sizes = array("H"), array("q")
+    for found in map(word_features, words):
+        packed.extend(found)
+        sizes.append(len(found))
+    flat, sizes = np.array(packed, "<u2"), np.array(sizes, np.int64)
+    starts = np.cumsum(sizes) - sizes
+    # Most words have up to three places; those of long runs are looked up one by one.
+    places, long = np.stack([flat[starts], flat[starts + 1], flat[starts + sizes - 1]], axis=1), sizes > 3
+    empty = words.index("") if "" in words else -1
+    for text, start, end in zip(texts, ends[:-1].tolist(), ends[1:].tolist()):
+        held = np.sort(codes[start:end])
+        held = held[held != empty]
+        distinct = held[np.diff(held, prepend=-1) > 0]
+        found = [places[distinct].ravel(), *(flat[starts[k]:starts[k] + sizes[k]] for k in distinct[long[distinct]])]
+        n_tokens = int(tokens[held].sum()) if counter.goes_by_word(text) else counter.count(text)
+        yield n_tokens, distinct_places(np.concatenate(found), len(distinct), len(held))
+
+
+def in_chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows whose second value is a text, in lists of bounded size."""
+    chunk, held = [], 0
+    for row in rows:
+        chunk.append(row)
+        held += len(row[1] or "")
+        if held > READ_CHARS:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -40,9 +82,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     definition = tokenizer_definition(tokenizer)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        count = counter(definition).count
-        for doc_id, text, text_hash in rows:
-            yield doc_id, text_hash, count(text) if text else 0, text_features(text).tobytes()
+        for chunk in in_chunks(rows):
+            read = read_texts([text or "" for _, text, _ in chunk], counter(definition))
+            for (doc_id, _, text_hash), (n_tokens, places) in zip(chunk, read):
+                yield doc_id, text_hash, n_tokens, places.tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")))
     rows = written(map_rows(texts, describe, "doc_id long, text_hash long, n_tokens long, words binary", lambda row: 100 + len(row[3])), f"{folder}/features")

@@ -330,3 +330,15 @@ def test_mixture_counts_the_tokens_that_packing_makes(spark, labelled_corpus):
     mixed = mixing.mix_documents(docs, mixing.label_domains(labelled_corpus[1]), {"clean": 0.9, "toxic": 0.1}, run_folder(spark, "t"))
     whole = encoder(tokenizer_definition(default_tokenizer())).tokenizer
     assert {r.doc_id: r.n_tokens for r in mixed.collect()} == {k: len(whole.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
+
+
+def test_texts_read_together_share_the_work_on_their_words(monkeypatch):
+    """Odd white space, marks and scripts, made up for the test, count as in each text by itself."""
+    texts = ["The cat, the CAT...", " It's\u00a0na\u00efve\tthe\x1ccat\u3000x~y ~ ", "\u4f60\u597d\u4e16\u754c" * 20 + " the", "", "a<|endoftext|>b \u0130x \u03a3\u0391\u03a3.", "z" * 70]
+    words = TokenCounter(tokenizer_definition(default_tokenizer()))
+    looked_at = []
+    monkeypatch.setattr(mixing, "word_features", lambda word: looked_at.append(word) or features.word_features(word))
+    found = [(n, places.tolist()) for n, places in mixing.read_texts(texts * 3, words)]
+    assert found == 3 * [(len(words.tokenizer.encode(t, add_special_tokens=False).ids), features.text_features(t).tolist()) for t in texts]
+    assert sorted(set(looked_at) - {""}) == sorted({w for t in texts for w in t.split()}) and len(looked_at) == len(set(looked_at))
+    assert [words.encode(t) for t in texts] == [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
