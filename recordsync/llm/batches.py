@@ -47,3 +47,16 @@ def map_rows(df: DataFrame, rows_of: Callable[[Iterator[tuple]], Iterable[tuple]
             yield to_batch(out, ddl)
 
     return df.mapInArrow(run, ddl)
+
+
+def in_chunks(rows: Iterator[tuple], chars: int) -> Iterator[list[tuple]]:
+    """Rows whose second value is a text, in lists that end once their texts have more than so many characters."""
+    chunk, held = [], 0
+    for row in rows:
+        chunk.append(row)
+        held += len(row[1] or "")
+        if held > chars:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk

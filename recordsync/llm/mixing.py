@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from recordsync.llm.batches import map_rows
+from recordsync.llm.batches import in_chunks, map_rows
 from recordsync.llm.features import distinct_places, fit_softmax, predict, word_features
 from recordsync.llm.tables import run_folder, spare_name, table, written
 from recordsync.llm.tokens import TokenCounter, counter, default_tokenizer, tokenizer_definition
@@ -52,19 +52,6 @@ def read_texts(texts: list[str], counter: TokenCounter) -> Iterator[tuple[int, n
         yield n_tokens, distinct_places(np.concatenate(found), len(distinct), len(held))
 
 
-def in_chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows whose second value is a text, in lists of bounded size."""
-    chunk, held = [], 0
-    for row in rows:
-        chunk.append(row)
-        held += len(row[1] or "")
-        if held > READ_CHARS:
-            yield chunk
-            chunk, held = [], 0
-    if chunk:
-        yield chunk
-
-
 def label_domains(labels: DataFrame) -> DataFrame:
     """``doc_id, domain`` from quality and toxicity labels."""
     domain = F.when(F.col("toxic") > 0, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") > 0, "clean")
@@ -82,7 +69,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     definition = tokenizer_definition(tokenizer)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in in_chunks(rows):
+        for chunk in in_chunks(rows, READ_CHARS):
             read = read_texts([text or "" for _, text, _ in chunk], counter(definition))
             for (doc_id, _, text_hash), (n_tokens, places) in zip(chunk, read):
                 yield doc_id, text_hash, n_tokens, places.tobytes()

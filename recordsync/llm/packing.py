@@ -39,9 +39,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     end = end_id.to_bytes(4, "little")
 
     def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = encoder(definition).encode
-        for doc_id, text in rows:
-            ids = encode(text or "") + end
+        for doc_id, ids in encoder(definition).encode_rows(rows):
+            ids += end
             start, n = 0, len(ids) // 4
             for length in piece_lengths(n, sequence_length):
                 yield doc_id, start, length, n, ids[4 * start:4 * (start + length)]

@@ -63,10 +63,10 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         coder, out = encoder(definition), None
         width = 2 if max(coder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         offsets, tokens = [0], 0
-        for doc_id, text in rows:
+        for doc_id, ids in coder.encode_rows(rows):
             if out is None:
                 name, out = open_output(folder, ".records")
-            ids = coder.encode(text) + end
+            ids += end
             data = frame(struct.pack("<?q", doc_id is not None, doc_id or 0)
                          + (np.frombuffer(ids, "<u4").astype("<u2").tobytes() if width == 2 else ids))
             out.write(data)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordsync.llm import cotraining, features, mixing, near_duplicates, packing, quality_rules, records, surrogates
+from recordsync.llm import cotraining, features, mixing, near_duplicates, packing, quality_rules, records, surrogates, tokens
 from recordsync.llm.tables import run_folder
 from recordsync.llm.tokens import TokenCounter, WordEncoder, default_tokenizer, encoder, tokenizer_definition
 
@@ -214,6 +214,27 @@ def test_long_runs_are_counted_but_not_remembered():
         assert len(coder.known) <= known + 2
 
 
+def test_rows_are_encoded_together_and_each_word_once(monkeypatch):
+    """Texts made for the test; runs of letters reach the model once, whatever their case and closing marks."""
+    coder, looked_up, spelled = WordEncoder(tokenizer_definition(default_tokenizer())), [], []
+    word_ids, run_ids = coder.word_ids, coder._run_ids
+    monkeypatch.setattr(coder, "word_ids", lambda words: looked_up.extend(words) or word_ids(words))
+    monkeypatch.setattr(coder, "_run_ids", lambda runs: spelled.extend(runs) or run_ids(runs))
+    texts = ["The fox, the FOX. ", None, "", " the fox\x1cthe fox", *200 * ["Fox the\tNa\u00efve fox, 12 don't 12"]]
+    found = list(coder.encode_rows(enumerate(texts)))
+    assert [k for k, _ in found] == list(range(len(texts)))
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in found] == [coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(looked_up) == len(set(looked_up)) and len(spelled) == len(set(spelled)) == len({"", "the", "fox", "na\u00efve"})
+
+
+def test_forgotten_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    coder = WordEncoder(tokenizer_definition(default_tokenizer()))
+    for text in ("one two three four 1 2 3 4", "two five", "one 2 5 six", "two two 7"):
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(coder.known_runs) <= 3 and len(coder.known) <= 3
+
+
 def test_packing_and_records_hold_every_token_once(spark, odd_docs):
     tokenizer = default_tokenizer()
     whole = encoder(tokenizer_definition(tokenizer)).tokenizer
